@@ -11,13 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skillscope.sources.tables import VOCABULARY_LIMIT, collect_vocabulary
+from skillscope.sources.tables import VOCABULARY_LIMIT, bounded_count, collect_vocabulary
 
 
 def bounded_broadcast(df: DataFrame, limit: int = VOCABULARY_LIMIT) -> DataFrame:
     """Broadcast a table after proving it has at most ``limit`` rows."""
-    n = df.limit(limit + 1).count()
-    if n > limit:
+    if bounded_count(df, limit) > limit:
         raise ValueError(f"table has more than {limit} rows; refusing to broadcast it")
     return F.broadcast(df)
 

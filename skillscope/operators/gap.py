@@ -21,7 +21,8 @@ from skillscope.functions.text import strip
 from skillscope.functions.vocab import bounded_broadcast, catalog_first_rows, collect_vocabulary
 from skillscope.operators.market import role_summary, skill_demand
 from skillscope.operators.roles import clean_roles, join_roles
-from skillscope.operators.skills import candidate_skill_keys, parse_candidate_skills, skill_keys
+from skillscope.operators.skills import candidate_skill_keys, catalog_keys, parse_candidate_skills
+from skillscope.session import ensure_checkpoint_dir
 
 AREAS = ["Frontend", "Backend", "Database", "Cloud", "Tools", "Soft Skills"]
 DEFAULT_AREA = "Tools"
@@ -66,6 +67,7 @@ class GapInputs:
         self.catalog = catalog
         self.aliases = aliases
         self.top_n = top_n
+        self._demand: DataFrame | None = None
 
     def people(self) -> DataFrame:
         """candidate_id, stripped role and its lower-case key."""
@@ -80,10 +82,20 @@ class GapInputs:
         return keys.select(F.col("role_key").alias("role"), "role_key")
 
     def demand(self) -> DataFrame:
-        """Required skills per candidate role key, with the canonical key of each skill."""
-        d = skill_demand(self.current, self.role_keys(), self.catalog, self.top_n)
-        d = d.withColumnRenamed("role", "role_key")
-        return skill_keys(d, self.aliases, self.catalog, "skill")
+        """Required skills per candidate role key, with the canonical key of each skill.
+
+        At most ``top_n`` rows per distinct role, so it is written once to the
+        checkpoint folder and shared by every branch of a report.
+        """
+        if self._demand is None:
+            ensure_checkpoint_dir(self.current.sparkSession)
+            d = skill_demand(self.current, self.role_keys(), self.catalog, self.top_n)
+            d = d.withColumnRenamed("role", "role_key")
+            self._demand = d.join(self.required_keys(), "skill", "left").checkpoint()
+        return self._demand
+
+    def required_keys(self) -> DataFrame:
+        return bounded_broadcast(catalog_keys(self.catalog, self.aliases))
 
     def held(self) -> DataFrame:
         return candidate_skill_keys(self.candidates, self.aliases, self.catalog) \
@@ -306,8 +318,8 @@ def role_fit(inputs: GapInputs, target_roles: DataFrame) -> DataFrame:
     equi-join on the canonical key.
     """
     roles = clean_roles(target_roles)
-    demand = skill_keys(skill_demand(inputs.current, roles, inputs.catalog, inputs.top_n),
-                        inputs.aliases, inputs.catalog, "skill")
+    demand = (skill_demand(inputs.current, roles, inputs.catalog, inputs.top_n)
+              .join(inputs.required_keys(), "skill", "left").checkpoint())
     totals = demand.groupBy("role").agg(F.count(F.lit(1)).alias("n_required"),
                                         F.sum(weight_of(F.col("priority"))).alias("w_total"))
     role_names = [r["role"] for r in collect_vocabulary(totals.select("role"), ["role"])]
@@ -365,7 +377,7 @@ def skill_supply_demand(inputs: GapInputs, posting_counts: DataFrame) -> DataFra
     ``posting_counts`` is (skill, n_postings) over current postings.
     """
     skills = inputs.catalog.select("skill").distinct()
-    keyed = skill_keys(skills, inputs.aliases, inputs.catalog, "skill")
+    keyed = inputs.required_keys()
     holders = (inputs.held().join(keyed, "key")
                .groupBy("skill").agg(F.countDistinct("candidate_id").alias("n_candidates")))
     all_c = inputs.candidates.count()
@@ -413,10 +425,10 @@ def posting_matches(inputs: GapInputs, top_n: int = 10) -> DataFrame:
     # are not filtered here, because that filter would be pushed below the
     # tagging projection with the matcher inlined.
     groups = (top_k(by_role, ["role_key", "skills"], [F.col("job_id").asc()], top_n, "_jr")
-              .groupBy("role_key", "skills").agg(F.collect_list("job_id").alias("job_ids")))
-    group_keys = skill_keys(groups.select("role_key", "skills",
-                                          F.explode("skills").alias("skill")),
-                            inputs.aliases, inputs.catalog, "skill")
+              .groupBy("role_key", "skills").agg(F.collect_list("job_id").alias("job_ids"))
+              .checkpoint())
+    group_keys = (groups.select("role_key", "skills", F.explode("skills").alias("skill"))
+                  .join(inputs.required_keys(), "skill"))
     people = inputs.people().where(F.col("role_key").isNotNull()).select("candidate_id", "role_key")
     held = inputs.held().join(people, "candidate_id")
     overlap = (held.join(group_keys, ["role_key", "key"])

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillscope.functions.text import strip
+from skillscope.sources.tables import bounded_count
 
 SMALL_ROLE_SET = 5_000
 GRAM = 3
@@ -72,7 +73,7 @@ def match_title_keys(title_keys: DataFrame, role_keys: DataFrame,
 
     ``title_keys`` and ``role_keys`` hold distinct lower-case texts.
     """
-    n_roles = role_keys.limit(small_role_set + 1).count()
+    n_roles = bounded_count(role_keys, small_role_set)
     if n_roles <= small_role_set:
         return _match_broadcast(title_keys, role_keys)
     return _match_blocked(title_keys, role_keys)
@@ -86,7 +87,7 @@ def join_roles(df: DataFrame, roles: DataFrame, key_col: str = "title_key",
     pass that reads ``df``. Many roles are matched on the distinct keys of
     ``df`` with n-gram blocking and the pairs equi-joined back.
     """
-    n_roles = roles.limit(small_role_set + 1).count()
+    n_roles = bounded_count(roles, small_role_set)
     if n_roles <= small_role_set:
         return (df.join(F.broadcast(roles.select("role", "role_key")),
                         F.col(key_col).contains(F.col("role_key")))

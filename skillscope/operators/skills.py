@@ -189,3 +189,15 @@ def skill_keys(skills: DataFrame, aliases: DataFrame, catalog: DataFrame,
     lookup = canonical_lookup(distinct_skills, aliases, catalog).select(
         F.col("item").alias(skill_col), F.lower("canonical").alias("key"))
     return skills.join(lookup, skill_col, "left")
+
+
+def catalog_keys(catalog: DataFrame, aliases: DataFrame) -> DataFrame:
+    """(skill, key) for every catalog skill: its lower-cased canonical name.
+
+    Bounded by the catalog, so it can be broadcast to key required-skill
+    tables without reading those tables twice.
+    """
+    names = catalog.select(F.col("skill").alias("item")).distinct()
+    return canonical_lookup(names, aliases, catalog).select(
+        F.col("item").alias("skill"), F.lower("canonical").alias("key"))
+

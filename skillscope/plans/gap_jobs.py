@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skillscope.operators import gap, skills
 from skillscope.operators.postings import current_postings
+from skillscope.plans import reports
+from skillscope.session import work_path
 from skillscope.sources.tables import Tables
 
 
@@ -81,3 +83,8 @@ def skill_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     from skillscope.operators.analysis import skill_posting_counts
     inputs = gap_inputs(spark, data_dir)
     return gap.skill_supply_demand(inputs, skill_posting_counts(inputs.current, inputs.catalog))
+
+
+def candidate_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap view for every candidate; detail tables go to a new work folder."""
+    return reports.candidate_report(gap_inputs(spark, data_dir), work_path(spark, "gap-report"))

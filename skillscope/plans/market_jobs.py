@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillscope.operators import market, postings, roles, skills
+from skillscope.plans import reports
+from skillscope.session import work_path
 from skillscope.sources.tables import Tables
 
 
@@ -126,3 +128,10 @@ def role_demand_all_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     t, current = _inputs(spark, data_dir)
     title_roles = roles.clean_roles(current.select("title").where(F.col("title") != ""), "title")
     return market.skill_demand(current, title_roles, t.skill_catalog, small_role_set=0)
+
+
+def market_report_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market view for every target role; detail tables go to a new work folder."""
+    t, current = _inputs(spark, data_dir)
+    return reports.market_report(current, _target_roles(t), t.skill_catalog,
+                                 work_path(spark, "market-report"))

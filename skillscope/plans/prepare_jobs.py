@@ -6,8 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skillscope.operators import prepare, profiling
 from skillscope.operators.postings import current_postings
+from skillscope.session import work_path
+from skillscope.sources.csv_files import read_csv_folder, write_csv_folder
 from skillscope.sources.tables import Tables
 
+PREPARED_DDL = (
+    "job_id bigint, title string, description string, pay_period string, work_type string, "
+    "job_location string, applies double, remote_allowed double, views double, level string, "
+    "sponsored double, compensation double, job_domain string, company_id bigint, "
+    "ben_pack_id bigint, listed_at timestamp_ntz, scraped_at timestamp_ntz, "
+    "cleaned_description string, extracted_skills array<string>"
+)
+
 
 def text_rules(t: Tables) -> prepare.TextRules:
     return prepare.TextRules.from_tables(t.stop_words, t.term_rewrites, t.short_skills)
@@ -18,6 +28,35 @@ def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.prepare_postings(t.job_postings, text_rules(t))
 
 
+def write_prepared(feed: DataFrame, rules: prepare.TextRules, out_dir: str) -> DataFrame:
+    """Write the cleaned table (replacing earlier output) and its row counts; return it.
+
+    ``out_dir/postings`` holds the cleaned rows and ``out_dir/counts`` one row
+    with the raw, repeated and kept row counts.
+    """
+    spark = feed.sparkSession
+    table = f"{out_dir.rstrip('/')}/postings"
+    prepare.prepare_postings(feed, rules).write.mode("overwrite").parquet(table)
+    written = spark.read.parquet(table)
+    raw_rows, kept_rows = feed.count(), written.count()
+    counts = spark.createDataFrame([(raw_rows, raw_rows - kept_rows, kept_rows)],
+                                   "raw_rows bigint, repeated_rows bigint, kept_rows bigint")
+    counts.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/counts")
+    return written
+
+
+def prepare_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return write_prepared(t.job_postings, text_rules(t), work_path(spark, "prepared"))
+
+
+def export_postings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cleaned postings as headed CSV and return the folder read back."""
+    out = work_path(spark, "postings-csv")
+    write_csv_folder(prepared(spark, data_dir), out)
+    return read_csv_folder(spark, out, PREPARED_DDL, missing_tokens=[])
+
+
 def rewrite_term_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return prepare.rewrite_term_variants(t.job_postings, prepare.TextRules.from_tables(
