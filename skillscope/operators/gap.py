@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from skillscope.functions.ranking import top_k
 from skillscope.functions.text import strip
 from skillscope.functions.vocab import bounded_broadcast, catalog_first_rows, collect_vocabulary
-from skillscope.operators.market import role_summary, skill_demand
+from skillscope.operators.market import demand_from_counts, role_summary, skill_demand
 from skillscope.operators.roles import clean_roles, join_roles
 from skillscope.operators.skills import candidate_skill_keys, catalog_keys, parse_candidate_skills
 from skillscope.session import ensure_checkpoint_dir
@@ -61,13 +61,14 @@ class GapInputs:
     """Shared building blocks of the gap jobs, built lazily from the input tables."""
 
     def __init__(self, candidates: DataFrame, current: DataFrame, catalog: DataFrame,
-                 aliases: DataFrame, top_n: int = 10):
+                 aliases: DataFrame, top_n: int = 10, title_counts: DataFrame | None = None):
         self.candidates = candidates
         self.current = current
         self.catalog = catalog
         self.aliases = aliases
         self.top_n = top_n
         self._demand: DataFrame | None = None
+        self.title_counts = title_counts
 
     def people(self) -> DataFrame:
         """candidate_id, stripped role and its lower-case key."""
@@ -89,7 +90,10 @@ class GapInputs:
         """
         if self._demand is None:
             ensure_checkpoint_dir(self.current.sparkSession)
-            d = skill_demand(self.current, self.role_keys(), self.catalog, self.top_n)
+            if self.title_counts is not None:
+                d = demand_from_counts(self.title_counts, self.role_keys(), self.catalog, self.top_n)
+            else:
+                d = skill_demand(self.current, self.role_keys(), self.catalog, self.top_n)
             d = d.withColumnRenamed("role", "role_key")
             self._demand = d.join(self.required_keys(), "skill", "left").checkpoint()
         return self._demand

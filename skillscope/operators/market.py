@@ -52,8 +52,14 @@ def title_skill_counts(current: DataFrame, catalog: DataFrame) -> DataFrame:
 def skill_demand(current: DataFrame, roles: DataFrame, catalog: DataFrame, top_n: int = 10,
                  small_role_set: int | None = None) -> DataFrame:
     """Per role: the ``top_n`` catalog skills named by most matching postings, with priority."""
-    kwargs = {} if small_role_set is None else {"small_role_set": small_role_set}
     per_title = title_skill_counts(current, catalog)
+    return demand_from_counts(per_title, roles, catalog, top_n, small_role_set)
+
+
+def demand_from_counts(per_title: DataFrame, roles: DataFrame, catalog: DataFrame,
+                       top_n: int = 10, small_role_set: int | None = None) -> DataFrame:
+    """Skill demand per role from (title_key, skill, n_postings) counts."""
+    kwargs = {} if small_role_set is None else {"small_role_set": small_role_set}
     per_role = (join_roles(per_title, roles, "title_key", **kwargs)
                 .groupBy("role", "skill").agg(F.sum("n_postings").alias("n_postings")))
     return rank_demand(per_role, "role", catalog, top_n)

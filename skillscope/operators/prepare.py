@@ -69,7 +69,11 @@ def drop_exact_repeats(feed: DataFrame) -> DataFrame:
 
 def prepare_postings(feed: DataFrame, rules: TextRules) -> DataFrame:
     """The cleaned postings table: 17 typed columns plus cleaned text and its tags."""
-    rows = drop_exact_repeats(feed)
+    return prepare_rows(drop_exact_repeats(feed), rules)
+
+
+def prepare_rows(rows: DataFrame, rules: TextRules) -> DataFrame:
+    """Clean rows one by one (no de-duplication): trim, parse pay, fill, add text columns."""
     exprs = []
     for c in POSTING_COLUMNS:
         if c == "compensation":

@@ -10,6 +10,7 @@ behind a row-count bound, to build literal expressions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 POSTING_COLUMNS = [
     "job_id", "title", "description", "pay_period", "work_type", "job_location",
@@ -26,6 +27,22 @@ POSTINGS_DDL = (
 
 CANDIDATES_DDL = "candidate_id bigint, role string, skills_raw string"
 
+_TYPES = {"bigint": T.LongType(), "string": T.StringType(), "double": T.DoubleType(),
+          "timestamp_ntz": T.TimestampNTZType(), "int": T.IntegerType()}
+
+
+def schema_of(ddl: str) -> T.StructType:
+    """StructType of a flat 'name type, ...' list (no session needed)."""
+    fields = []
+    for part in ddl.split(","):
+        name, type_name = part.split()
+        fields.append(T.StructField(name, _TYPES[type_name], True))
+    return T.StructType(fields)
+
+
+POSTINGS_SCHEMA = schema_of(POSTINGS_DDL)
+CANDIDATES_SCHEMA = schema_of(CANDIDATES_DDL)
+
 # Largest vocabulary the driver accepts when it builds literal expressions.
 VOCABULARY_LIMIT = 20_000
 
