@@ -91,12 +91,12 @@ def join_roles(df: DataFrame, roles: DataFrame, key_col: str = "title_key",
     if n_roles <= small_role_set:
         return (df.join(F.broadcast(roles.select("role", "role_key")),
                         F.col(key_col).contains(F.col("role_key")))
-                .drop("role_key"))
+                .select(*df.columns, "role"))
     keys = df.select(F.col(key_col).alias("title_key")).distinct()
     pairs = _match_blocked(keys, roles.select("role_key").distinct())
     mapping = pairs.join(roles.select("role", "role_key"), "role_key").select(
         F.col("title_key").alias(key_col), "role")
-    return df.join(mapping, key_col)
+    return df.join(mapping, key_col).select(*df.columns, "role")
 
 
 def title_roles(current: DataFrame, roles: DataFrame, small_role_set: int = SMALL_ROLE_SET) -> DataFrame:
