@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skillscope.operators import analysis, duplicates, graph
+from skillscope.operators import analysis, duplicates, gap, graph, learning
 from skillscope.operators.postings import current_postings
 from skillscope.sources.tables import Tables
 
@@ -56,3 +56,23 @@ def skill_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def skill_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     t, cur = _current(spark, data_dir)
     return graph.skill_rank(cur, t.skill_catalog)
+
+
+def predict_missing_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, cur = _current(spark, data_dir)
+    return learning.predict_missing_pay(cur, t.skill_catalog)
+
+
+def infer_missing_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.infer_missing_level(_current(spark, data_dir)[1])
+
+
+def posting_skill_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, cur = _current(spark, data_dir)
+    return learning.posting_skill_clusters(cur, t.skill_catalog)
+
+
+def recommend_skills_for_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, cur = _current(spark, data_dir)
+    inputs = gap.GapInputs(t.candidates, cur, t.skill_catalog, t.skill_aliases)
+    return learning.recommend_skills(inputs)
