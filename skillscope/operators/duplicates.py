@@ -5,17 +5,24 @@ length, so the shuffle carries 40 bytes per posting instead of the text.
 
 Near copies use MinHash with banding (locality-sensitive hashing) on sets of
 5-word shingles: descriptions are first collapsed to one row per distinct
-text, so a large family of exact copies costs one signature. Candidate pairs
+text, so a large family of exact copies costs one signature. Shingles are
+hashed in the JVM; the 48 MinHash functions run as one numpy matrix operation
+per text in an Arrow-batched pandas UDF. Candidate pairs
 from shared bands are verified with the exact Jaccard of their shingle sets,
 and only verified pairs are expanded back to job_id pairs.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
 from skillscope.functions.text import PLACEHOLDER, WHITESPACE_CLASS
+from skillscope.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 BANDS = 12
@@ -57,12 +64,36 @@ def shingle_hashes(words: Column, k: int = SHINGLE_WORDS) -> Column:
     return F.when(m >= 1, F.array_distinct(joined))
 
 
-def minhash_bands(shingles: Column, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> Column:
-    """One hash per band, each over ``rows`` MinHash values of the shingle set."""
-    def seeded(seed: int):
-        return lambda h: F.xxhash64(h, F.lit(seed))
-    mins = [F.array_min(F.transform(shingles, seeded(i))) for i in range(bands * rows)]
-    return F.array(*[F.xxhash64(F.lit(b), *mins[b * rows:(b + 1) * rows]) for b in range(bands)])
+def minhash_band_udf(bands: int = BANDS, rows: int = ROWS_PER_BAND, seed: int = 20240611):
+    """A pandas UDF mapping shingle-hash sets to one MinHash key per band.
+
+    Each of bands*rows hash functions is x -> mix(a*x + b) over wrapping 64-bit
+    integers; a band's key folds its ``rows`` minima into one integer. The
+    function is built here (not at module level) so that it is shipped to the
+    executors by value and needs no installed package there.
+    """
+    rng = np.random.default_rng(seed)
+    a = rng.integers(1, 2**63 - 1, size=bands * rows, dtype=np.int64).astype(np.uint64) | np.uint64(1)
+    b = rng.integers(0, 2**63 - 1, size=bands * rows, dtype=np.int64).astype(np.uint64)
+    weights = np.array([(0x9E3779B97F4A7C15 * (i + 1)) % 2**64 for i in range(rows)], dtype=np.uint64)
+    offsets = np.arange(bands, dtype=np.uint64)
+
+    def keys_of(shingles) -> list:
+        x = np.asarray(shingles, dtype=np.int64).astype(np.uint64)
+        with np.errstate(over="ignore"):
+            h = x[None, :] * a[:, None] + b[:, None]
+            h ^= h >> np.uint64(29)
+            h *= np.uint64(0xBF58476D1CE4E5B9)
+            h ^= h >> np.uint64(32)
+            sig = h.min(axis=1).reshape(bands, rows)
+            keys = (sig * weights[None, :]).sum(axis=1) + offsets
+        return keys.view(np.int64).tolist()
+
+    @pandas_udf(T.ArrayType(T.LongType()))
+    def band_keys(shingles: pd.Series) -> pd.Series:
+        return pd.Series([keys_of(s) for s in shingles])
+
+    return band_keys
 
 
 def near_duplicate_postings(current: DataFrame, threshold: float = 0.7) -> DataFrame:
@@ -74,9 +105,12 @@ def near_duplicate_postings(current: DataFrame, threshold: float = 0.7) -> DataF
     words = (docs.groupBy("digest").agg(F.min("d").alias("d"))
              .select("digest", words_of(F.col("d")).alias("w"))
              .where(F.size("w") >= SHINGLE_WORDS))
-    texts = words.select("digest", shingle_hashes(F.col("w")).alias("sh"))
+    # Shingle sets feed the signatures, the verification and the membership
+    # join; write them once.
+    ensure_checkpoint_dir(current.sparkSession)
+    texts = words.select("digest", shingle_hashes(F.col("w")).alias("sh")).checkpoint()
     members = docs.select("digest", "job_id").join(texts.select("digest"), "digest")
-    banded = texts.select("digest", F.posexplode(minhash_bands(F.col("sh"))).alias("band", "bucket"))
+    banded = texts.select("digest", F.posexplode(minhash_band_udf()(F.col("sh"))).alias("band", "bucket"))
     left = banded.select(F.col("digest").alias("da"), "band", "bucket")
     right = banded.select(F.col("digest").alias("db"), "band", "bucket")
     candidates = (left.join(right, ["band", "bucket"]).where(F.col("da") < F.col("db"))

@@ -68,6 +68,7 @@ class GapInputs:
         self.aliases = aliases
         self.top_n = top_n
         self._demand: DataFrame | None = None
+        self._gap: DataFrame | None = None
         self.title_counts = title_counts
 
     def people(self) -> DataFrame:
@@ -106,7 +107,16 @@ class GapInputs:
             .withColumn("_held", F.lit(True))
 
     def gap(self) -> DataFrame:
-        """candidate_id, role, role_key, rank, skill, priority, status ('have' or 'missing')."""
+        """candidate_id, role, role_key, rank, skill, priority, status ('have' or 'missing').
+
+        At most ``top_n`` rows per candidate; written once to the checkpoint
+        folder so the scores and every detail table read the same rows.
+        """
+        if self._gap is None:
+            self._gap = self._gap_rows().checkpoint()
+        return self._gap
+
+    def _gap_rows(self) -> DataFrame:
         req = self.demand()
         rows = self.people().where(F.col("role_key").isNotNull()).join(req, "role_key")
         rows = rows.join(self.held(), ["candidate_id", "key"], "left")
@@ -435,12 +445,20 @@ def posting_matches(inputs: GapInputs, top_n: int = 10) -> DataFrame:
                   .join(inputs.required_keys(), "skill"))
     people = inputs.people().where(F.col("role_key").isNotNull()).select("candidate_id", "role_key")
     held = inputs.held().join(people, "candidate_id")
+    # A held key matches at most one named skill row of a group, so a plain
+    # count is the number of named skills the candidate holds.
     overlap = (held.join(group_keys, ["role_key", "key"])
                .groupBy("candidate_id", "role_key", "skills")
-               .agg(F.countDistinct("skill").alias("overlap")))
-    pairs = (overlap.join(groups, ["role_key", "skills"])
-             .select("candidate_id", "overlap", F.size("skills").alias("n_named"),
-                     F.explode("job_ids").alias("job_id")))
+               .agg(F.count(F.lit(1)).alias("overlap")))
+    # Only a candidate's first top_n groups by (overlap desc, smallest job_id)
+    # can hold its top_n postings: each earlier group contributes at least one
+    # posting that ranks before any posting of a later group.
+    scored = (overlap.join(groups, ["role_key", "skills"])
+              .withColumn("_first_job", F.array_min("job_ids")))
+    best_groups = top_k(scored, ["candidate_id"],
+                        [F.col("overlap").desc(), F.col("_first_job").asc()], top_n, "_gr")
+    pairs = best_groups.select("candidate_id", "overlap", F.size("skills").alias("n_named"),
+                               F.explode("job_ids").alias("job_id"))
     ranked = top_k(pairs, ["candidate_id"], [F.col("overlap").desc(), F.col("job_id").asc()], top_n)
     return ranked.select("candidate_id", "rank", "job_id", F.col("overlap").cast("int").alias("overlap"),
                          F.col("n_named").cast("int").alias("n_named"),

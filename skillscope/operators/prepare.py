@@ -48,7 +48,10 @@ def rewrite_terms(text: str | Column, rules: TextRules) -> Column:
     out = F.lower(F.coalesce(col_of(text), F.lit("")))
     before, after = WORD_EDGE
     for term, replacement in rules.rewrites:
-        out = F.regexp_replace(out, before + regex_quote(term) + after, replacement_quote(replacement))
+        # The byte search skips the regex scan for texts that cannot match.
+        replaced = F.regexp_replace(out, before + regex_quote(term) + after,
+                                    replacement_quote(replacement))
+        out = F.when(out.contains(term), replaced).otherwise(out)
     return out
 
 

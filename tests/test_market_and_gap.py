@@ -151,3 +151,28 @@ def test_gap_laws_and_roadmap(case):
             want.append(("Ongoing", k - 8))
         want += [("Projects", 0), ("Interview Prep", 0)]
         assert steps == want, cid
+
+
+def test_posting_matches_brute_force(case):
+    d, t, cur = case
+    sk = brute.catalog_skills(d)
+    aliases = dict(zip(brute.table(d, "skill_aliases").alias, brute.table(d, "skill_aliases").skill))
+    posts = [(p["job_id"], p["title"].lower(), brute.tags(p["description"], sk))
+             for p in brute.current_postings(d)]
+    want = set()
+    for c in brute.table(d, "candidates").to_dict("records"):
+        role = None if brute.isnull(c["role"]) else c["role"].strip(brute.WS)
+        if not role:
+            continue
+        held = {brute.canonical(i, aliases, sk).lower() for i in brute.parse_items(c["skills_raw"])}
+        scored = []
+        for jid, title, tg in posts:
+            if role.lower() in title:
+                ov = sum(1 for s in tg if brute.canonical(s, aliases, sk).lower() in held)
+                if ov >= 1:
+                    scored.append((-ov, jid, len(tg)))
+        for rank, (neg, jid, n) in enumerate(sorted(scored)[:10], start=1):
+            want.add((c["candidate_id"], rank, jid, -neg, n))
+    inputs = gap.GapInputs(t.candidates, cur, t.skill_catalog, t.skill_aliases)
+    got = {tuple(r)[:5] for r in gap.posting_matches(inputs).collect()}
+    assert got == want
