@@ -163,18 +163,53 @@ def pay_by_role_and_level(current: DataFrame, roles: DataFrame) -> DataFrame:
 
 
 def exact_percentiles(df: DataFrame, keys: list[str], value: str, qs: list[float]) -> DataFrame:
-    """Exact linear-interpolation percentiles of ``value`` per group.
+    """Exact linear-interpolation percentiles of ``value`` per group, fully distributed.
 
-    Values are first counted per (group, value) with map-side combining, and
-    the percentile aggregate is fed those counts as frequencies, so its buffer
-    holds distinct values rather than every row.
+    Percentile q of n sorted values sits at 0-based position (n - 1) * q,
+    between ranks floor and ceil. Values are counted per (group, value) with
+    map-side combining and range-partitioned by (group, value), so a large
+    group spans many partitions. Each row's rank range comes from a running
+    count within its partition plus the counts of the group in earlier
+    partitions (a table of partitions x groups). The target ranks are then
+    joined to the rows whose range covers them. No task holds a whole group.
+
+    Returns keys, n and one column ``_q{i}`` per requested percentile.
     """
-    counted = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(
-        F.count(F.lit(1)).alias("_freq"))
-    agg = counted.groupBy(*keys).agg(
-        F.sum("_freq").alias("n"),
-        F.percentile(F.col(value), F.array(*[F.lit(q) for q in qs]), F.col("_freq")).alias("_p"))
-    return agg.select(*keys, "n", *[F.col("_p")[i].alias(f"_q{i}") for i in range(len(qs))])
+    counted = (df.where(F.col(value).isNotNull()).groupBy(*keys, value)
+               .agg(F.count(F.lit(1)).alias("_freq")))
+    ranged = (counted.repartitionByRange(*keys, value)
+              .withColumn("_pid", F.spark_partition_id()))
+    in_part = ranged.withColumn("_cum", F.sum("_freq").over(
+        Window.partitionBy("_pid", *keys).orderBy(value)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    part_totals = ranged.groupBy("_pid", *keys).agg(F.sum("_freq").alias("_tot"))
+    offsets = part_totals.select(
+        "_pid", *keys, "_tot",
+        F.coalesce(F.sum("_tot").over(Window.partitionBy(*keys).orderBy("_pid")
+                                      .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_off"))
+    sizes = offsets.groupBy(*keys).agg(F.sum("_tot").alias("n"))
+    rows = (in_part.join(offsets.drop("_tot"), ["_pid", *keys])
+            .select(*keys, value, (F.col("_off") + F.col("_cum") - F.col("_freq")).alias("_lo_rank"),
+                    (F.col("_off") + F.col("_cum") - 1).alias("_hi_rank")))
+    targets = sizes.select(*keys, "n", F.posexplode(F.array(*[F.lit(float(q)) for q in qs]))
+                           .alias("_qi", "_q"))
+    targets = targets.withColumn("_pos", (F.col("n") - 1) * F.col("_q")).select(
+        *keys, "n", "_qi", "_pos", F.floor("_pos").alias("_r0"), F.ceil("_pos").alias("_r1"))
+    ranks = targets.select(*[F.col(k).alias(f"_t{i}") for i, k in enumerate(keys)], "_qi",
+                           F.explode(F.array_distinct(F.array("_r0", "_r1"))).alias("_r"))
+    # Rows stream past the few target ranks of their group (the buffered side).
+    cond = [F.col(k).eqNullSafe(F.col(f"_t{i}")) for i, k in enumerate(keys)]
+    hit = (rows.join(ranks, [*cond, F.col("_lo_rank") <= F.col("_r"), F.col("_hi_rank") >= F.col("_r")])
+           .select(*keys, "_qi", "_r", F.col(value).alias("_v")))
+    lo = hit.select(*keys, "_qi", F.col("_r").alias("_r0"), F.col("_v").alias("_v0"))
+    hi = hit.select(*keys, "_qi", F.col("_r").alias("_r1"), F.col("_v").alias("_v1"))
+    interp = (targets.join(lo, [*keys, "_qi", "_r0"]).join(hi, [*keys, "_qi", "_r1"])
+              .select(*keys, "n", "_qi",
+                      (F.col("_v0") + (F.col("_pos") - F.col("_r0")) * (F.col("_v1") - F.col("_v0")))
+                      .alias("_val")))
+    wide = interp.groupBy(*keys, "n").pivot("_qi", list(range(len(qs)))).agg(F.first("_val"))
+    return wide.select(*keys, "n", *[F.col(str(i)).alias(f"_q{i}") for i in range(len(qs))])
 
 
 def pay_percentiles_by_role(current: DataFrame, roles: DataFrame) -> DataFrame:

@@ -47,11 +47,10 @@ def rewrite_terms(text: str | Column, rules: TextRules) -> Column:
     """Lower-case and apply each whole-word rewrite in order; null gives ''."""
     out = F.lower(F.coalesce(col_of(text), F.lit("")))
     before, after = WORD_EDGE
+    # Each rule wraps the previous expression exactly once, so the chain stays
+    # linear in the number of rules (a guard that re-reads ``out`` would not).
     for term, replacement in rules.rewrites:
-        # The byte search skips the regex scan for texts that cannot match.
-        replaced = F.regexp_replace(out, before + regex_quote(term) + after,
-                                    replacement_quote(replacement))
-        out = F.when(out.contains(term), replaced).otherwise(out)
+        out = F.regexp_replace(out, before + regex_quote(term) + after, replacement_quote(replacement))
     return out
 
 
