@@ -44,33 +44,42 @@ def skill_demand_by_month(current: DataFrame, catalog: DataFrame) -> DataFrame:
                     (F.col("n_postings") / F.col("month_postings")).alias("share")))
 
 
-def skill_pairs(current: DataFrame, catalog: DataFrame) -> DataFrame:
-    """(skill_a, skill_b, n_both): unordered pairs named by the same posting.
+def skill_counts(current: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(skill_a, skill_b, n): postings naming skill_a alone (skill_b null) or both.
 
-    Pairs are formed inside each posting's tag array (at most the catalog
-    size), then counted with map-side combining.
+    One pass over the tags: each posting emits one row per named skill and
+    one per unordered pair of named skills (pairs are formed inside the
+    posting's tag array, at most the catalog size), then all are counted with
+    map-side combining. The result is bounded by the catalog squared.
     """
     tagged = tag_postings(current.select("job_id", "description"), catalog, keep=["job_id"])
     # Tags come in catalog order, so a < b in the array means a has the lower ordinal.
-    pairs = tagged.select(F.explode(F.expr(
+    rows = tagged.select(F.explode_outer(F.expr(
+        "concat(transform(skills, s -> named_struct('a', s, 'b', CAST(NULL AS STRING))), "
         "flatten(transform(sequence(1, greatest(size(skills) - 1, 1)), i -> "
         "transform(slice(skills, i + 1, greatest(size(skills) - i, 0)), b -> "
-        "named_struct('a', skills[i - 1], 'b', b))))")).alias("p"))
-    pairs = pairs.where(F.col("p.b").isNotNull())
-    return pairs.groupBy(F.col("p.a").alias("skill_a"), F.col("p.b").alias("skill_b")) \
-        .agg(F.count(F.lit(1)).alias("n_both"))
-
-
-def skill_cooccurrence(current: DataFrame, catalog: DataFrame) -> DataFrame:
-    singles = skill_posting_counts(current, catalog)
-    a = singles.select(F.col("skill").alias("skill_a"), F.col("n_postings").alias("n_a"))
-    b = singles.select(F.col("skill").alias("skill_b"), F.col("n_postings").alias("n_b"))
-    out = skill_pairs(current, catalog).join(a, "skill_a").join(b, "skill_b")
+        "named_struct('a', skills[i - 1], 'b', b)))))")).alias("p"))
+    return (rows.where(F.col("p.a").isNotNull())
+            .groupBy(F.col("p.a").alias("skill_a"), F.col("p.b").alias("skill_b"))
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def cooccurrence_from_counts(counts: DataFrame) -> DataFrame:
+    singles = counts.where(F.col("skill_b").isNull())
+    a = singles.select("skill_a", F.col("n").alias("n_a"))
+    b = singles.select(F.col("skill_a").alias("skill_b"), F.col("n").alias("n_b"))
+    pairs = counts.where(F.col("skill_b").isNotNull()).withColumnRenamed("n", "n_both")
+    out = pairs.join(a, "skill_a").join(b, "skill_b")
     return out.select("skill_a", "skill_b", "n_both", "n_a", "n_b",
                       (F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both")))
                       .alias("jaccard"))
 
 
+def skill_cooccurrence(current: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Unordered skill pairs named by the same posting, with each skill's own count."""
+    return cooccurrence_from_counts(skill_counts(current, catalog))
+
+
 def pay_by_skill(current: DataFrame, catalog: DataFrame) -> DataFrame:
     paid = current.where(F.col("pay").isNotNull()).select("job_id", "pay_period", "pay", "description")
     rows = posting_skill_rows(paid, catalog, keep=["pay_period", "pay"])

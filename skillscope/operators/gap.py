@@ -21,7 +21,8 @@ from skillscope.functions.text import strip
 from skillscope.functions.vocab import bounded_broadcast, catalog_first_rows, collect_vocabulary
 from skillscope.operators.market import demand_from_counts, role_summary, skill_demand
 from skillscope.operators.roles import clean_roles, join_roles
-from skillscope.operators.skills import candidate_skill_keys, catalog_keys, parse_candidate_skills
+from skillscope.operators.skills import canonical_lookup, candidate_skill_keys, catalog_keys, \
+    parse_candidate_skills, tag_postings
 from skillscope.session import ensure_checkpoint_dir
 
 AREAS = ["Frontend", "Backend", "Database", "Cloud", "Tools", "Soft Skills"]
@@ -408,7 +409,6 @@ def skill_supply_demand(inputs: GapInputs, posting_counts: DataFrame) -> DataFra
 
 def unknown_candidate_skills(candidates: DataFrame, aliases: DataFrame, catalog: DataFrame) -> DataFrame:
     """Typed skills that resolve to no catalog skill, merged by lower case."""
-    from skillscope.operators.skills import canonical_lookup
     items = parse_candidate_skills(candidates)
     lookup = canonical_lookup(items.select(F.col("skill").alias("item")).distinct(), aliases, catalog)
     unknown = lookup.where(~F.col("in_catalog")).select(
@@ -428,7 +428,6 @@ def posting_matches(inputs: GapInputs, top_n: int = 10) -> DataFrame:
     interchangeable except for job_id, so each such group is cut to its
     ``top_n`` smallest job_ids before candidates are paired with it.
     """
-    from skillscope.operators.skills import tag_postings
     tagged = tag_postings(inputs.current.select("job_id", "title", "description"),
                           inputs.catalog, keep=["job_id", "title"])
     tagged = tagged.withColumn("title_key", F.lower("title"))

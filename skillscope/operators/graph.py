@@ -15,16 +15,25 @@ from pyspark.sql import functions as F
 
 from skillscope.functions.ranking import global_row_number
 from skillscope.functions.vocab import bounded_broadcast, catalog_first_rows
-from skillscope.operators.analysis import skill_cooccurrence, skill_posting_counts
+from skillscope.operators.analysis import cooccurrence_from_counts, skill_counts
 from skillscope.session import ensure_checkpoint_dir
 
 MAX_ITERATIONS = 200
 
 
-def skill_nodes(current: DataFrame, catalog: DataFrame) -> DataFrame:
-    """(skill, ordinal) for every skill named by at least one current posting."""
+def skill_graph(current: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(nodes, co-occurrence) of the skill graph, from one tagging pass.
+
+    The single and pair counts are bounded by the catalog squared and are
+    written once to the checkpoint folder; nodes are (skill, ordinal) for
+    every skill named by at least one current posting.
+    """
+    ensure_checkpoint_dir(current.sparkSession)
+    counts = skill_counts(current, catalog).checkpoint()
     ordinals = bounded_broadcast(catalog_first_rows(catalog).select("skill", "ordinal"))
-    return skill_posting_counts(current, catalog).select("skill").join(ordinals, "skill")
+    nodes = (counts.where(F.col("skill_b").isNull())
+             .select(F.col("skill_a").alias("skill")).join(ordinals, "skill"))
+    return nodes, cooccurrence_from_counts(counts)
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -53,8 +62,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def skill_clusters(current: DataFrame, catalog: DataFrame, threshold: float = 0.2) -> DataFrame:
     """Each named skill with its cluster (lowest-ordinal skill of its component) and size."""
-    nodes = skill_nodes(current, catalog)
-    edges = (skill_cooccurrence(current, catalog).where(F.col("jaccard") >= threshold)
+    nodes, co = skill_graph(current, catalog)
+    edges = (co.where(F.col("jaccard") >= threshold)
              .select(F.col("skill_a").alias("src"), F.col("skill_b").alias("dst")))
     comp = connected_components(nodes.select(F.col("skill").alias("node"),
                                              F.col("ordinal").alias("label")), edges)
@@ -75,12 +84,12 @@ def skill_rank(current: DataFrame, catalog: DataFrame, damping: float = 0.85,
     """
     spark = current.sparkSession
     ensure_checkpoint_dir(spark)
-    nodes = global_row_number(skill_nodes(current, catalog), ["ordinal"], "idx") \
+    named, co = skill_graph(current, catalog)
+    nodes = global_row_number(named, ["ordinal"], "idx") \
         .withColumn("idx", F.col("idx") - 1).checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.select("skill", F.lit(0.0).alias("score"), F.lit(0).alias("rank"))
-    co = skill_cooccurrence(current, catalog)
     idx_a = nodes.select(F.col("skill").alias("skill_a"), F.col("idx").alias("a"))
     idx_b = nodes.select(F.col("skill").alias("skill_b"), F.col("idx").alias("b"))
     w = co.join(idx_a, "skill_a").join(idx_b, "skill_b").select("a", "b", F.col("n_both").cast("double").alias("w"))

@@ -8,7 +8,7 @@ step is a projection in the same stage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillscope.functions.money import pay_strict
@@ -123,10 +123,6 @@ def corpus_skill_frequency(prepared: DataFrame, top_n: int = 15) -> DataFrame:
               .where(F.col("skill").isNotNull())
               .groupBy("skill").agg(F.count(F.lit(1)).alias("frequency")))
     ranked = counts.orderBy(F.col("frequency").desc(), F.col("skill").asc()).limit(top_n)
-    return ranked.select(
-        F.row_number().over(_rank_window()).cast("int").alias("rank"), "skill", "frequency")
-
-
-def _rank_window():
-    from pyspark.sql import Window
-    return Window.orderBy(F.col("frequency").desc(), F.col("skill").asc())
+    # At most top_n rows remain, so numbering them in one window is cheap.
+    order = Window.orderBy(F.col("frequency").desc(), F.col("skill").asc())
+    return ranked.select(F.row_number().over(order).cast("int").alias("rank"), "skill", "frequency")

@@ -6,10 +6,11 @@ followed by work on a result whose size is the number of columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skillscope.functions.ranking import global_row_number
 from skillscope.operators.market import exact_percentiles
 from skillscope.sources.tables import POSTING_COLUMNS
 
@@ -42,7 +43,7 @@ def profile_numeric(df: DataFrame, qs: tuple[float, ...] = (0.25, 0.5, 0.75)) ->
     """count, mean, sample deviation, min, exact quartiles and max per numeric column.
 
     The table is unpivoted to (column, value) so one grouped pass serves every
-    column; quartiles use frequency-weighted exact percentiles.
+    column; quartiles use the distributed exact percentiles of market.exact_percentiles.
     """
     cols = numeric_columns(df)
     long = df.select(F.explode(F.array(*[
@@ -99,10 +100,9 @@ def dataset_overview(current: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def distinct_titles(current: DataFrame) -> DataFrame:
     """Distinct titles in code point order with their posting counts."""
-    from skillscope.functions.ranking import global_row_number
     counts = current.groupBy("title").agg(F.count(F.lit(1)).alias("n_postings"))
     return global_row_number(counts, ["title"], "position").select("position", "title", "n_postings")
 
 
-def raw_and_clean_profiles(spark: SparkSession, raw: DataFrame, clean: DataFrame) -> DataFrame:
+def raw_and_clean_profiles(raw: DataFrame, clean: DataFrame) -> DataFrame:
     return profile_columns(raw.select(*POSTING_COLUMNS), "raw").unionByName(profile_columns(clean, "clean"))

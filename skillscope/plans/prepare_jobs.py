@@ -80,7 +80,7 @@ def corpus_skill_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return profiling.raw_and_clean_profiles(spark, t.job_postings, prepared(spark, data_dir))
+    return profiling.raw_and_clean_profiles(t.job_postings, prepared(spark, data_dir))
 
 
 def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

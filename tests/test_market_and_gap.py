@@ -176,3 +176,87 @@ def test_posting_matches_brute_force(case):
     inputs = gap.GapInputs(t.candidates, cur, t.skill_catalog, t.skill_aliases)
     got = {tuple(r)[:5] for r in gap.posting_matches(inputs).collect()}
     assert got == want
+
+
+def _candidate_view(d):
+    """Per candidate: stripped role, required [(rank, skill, priority)], held keys."""
+    sk = brute.catalog_skills(d)
+    order = dict(sk)
+    posts = brute.current_postings(d)
+    pt = [(p["title"], brute.tags(p["description"], sk)) for p in posts]
+    aliases = dict(zip(brute.table(d, "skill_aliases").alias, brute.table(d, "skill_aliases").skill))
+    cache, out = {}, {}
+    for c in brute.table(d, "candidates").to_dict("records"):
+        role = None if brute.isnull(c["role"]) else c["role"].strip(brute.WS)
+        key = role.lower() if role else None
+        if key and key not in cache:
+            cache[key] = brute.demand_for(key, pt, order)
+        req = [(r, s, p) for r, s, _, p in cache.get(key, [])] if key else []
+        held = {brute.canonical(i, aliases, sk).lower() for i in brute.parse_items(c["skills_raw"])}
+        have = [s for _, s, _ in req if brute.canonical(s, aliases, sk).lower() in held]
+        out[c["candidate_id"]] = (role, req, have, held)
+    return out, sk, aliases, pt, order
+
+
+def test_gap_derived_tables(case):
+    d, t, cur = case
+    view, sk, aliases, pt, order = _candidate_view(d)
+    inputs = gap.GapInputs(t.candidates, cur, t.skill_catalog, t.skill_aliases)
+    rec = {r["candidate_id"]: r for r in gap.recommendation_text(inputs).collect()}
+    areas = dict((s, a) for s, a in zip(brute.table(d, "skill_catalog").sort_values("ordinal", ascending=False).skill,
+                                        brute.table(d, "skill_catalog").sort_values("ordinal", ascending=False).area))
+    area_order = ["Frontend", "Backend", "Database", "Cloud", "Tools", "Soft Skills"]
+    grouped = {}
+    for r in gap.group_missing_by_area(inputs).collect():
+        grouped.setdefault(r["candidate_id"], []).append((r["area_order"], r["area"], r["skills"]))
+    miss_count, per_role = {}, {}
+    for cid, (role, req, have, _) in view.items():
+        missing = [s for _, s, _ in req if s not in have]
+        r = rec[cid]
+        assert r["have"] == have and r["missing"] == missing
+        kind = "no_skills_found" if not have and not missing else "all_covered" if not missing else "gap"
+        assert r["kind"] == kind
+        if kind == "gap":
+            for s in have + missing:
+                assert s in r["message"]
+        want_groups = {}
+        for s in missing:
+            a = areas.get(s, "Tools")
+            want_groups.setdefault(a, []).append(s)
+        want = sorted((area_order.index(a) + 1, a, v) for a, v in want_groups.items())
+        assert sorted(grouped.get(cid, [])) == want
+        per_role[role] = per_role.get(role, 0) + 1
+        for rank, s, _ in req:
+            if s not in have:
+                miss_count[(role, s)] = (miss_count.get((role, s), (0, rank))[0] + 1, rank)
+    most = {(r["role"], r["skill"]): r for r in gap.most_missing_skills_by_role(inputs).collect()}
+    assert set(most) == set(miss_count)
+    for (role, s), (n, _) in miss_count.items():
+        assert most[(role, s)]["n_missing"] == n and most[(role, s)]["n_candidates"] == per_role[role]
+
+
+def test_role_fit_and_best_roles(case):
+    d, t, cur = case
+    view, sk, aliases, pt, order = _candidate_view(d)
+    roles_list = brute.clean_role_list(brute.table(d, "target_roles").role)
+    demand = {r: brute.demand_for(r.lower(), pt, order) for r in roles_list}
+    demand = {r: v for r, v in demand.items() if v}
+    w = {"High": 3, "Medium": 2, "Low": 1}
+    want = {}
+    for cid, (_, _, _, held) in view.items():
+        for r, req in demand.items():
+            hv = [(s, p) for _, s, _, p in req if brute.canonical(s, aliases, sk).lower() in held]
+            want[(cid, r)] = (brute.round_half_even_pct(len(hv), len(req)),
+                              brute.round_half_even_pct(sum(w[p] for _, p in hv), sum(w[p] for *_, p in req)))
+    inputs = gap.GapInputs(t.candidates, cur, t.skill_catalog, t.skill_aliases)
+    fit = {(r["candidate_id"], r["role"]): (r["match_score"], r["readiness_score"])
+           for r in gap.role_fit(inputs, t.target_roles).collect()}
+    assert fit == want
+    best = gap.best_roles(inputs, t.target_roles).collect()
+    for r in best:
+        assert r["rank"] <= 3
+    top1 = {r["candidate_id"]: r["role"] for r in best if r["rank"] == 1}
+    for cid in view:
+        cands = sorted(((-want[(cid, r)][1], -want[(cid, r)][0], r) for r in demand))
+        if cands:
+            assert top1[cid] == cands[0][2]
