@@ -18,6 +18,12 @@ NUMERIC_TYPES = (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DoubleTyp
                  T.DecimalType)
 
 
+def type_name(dt: T.DataType) -> str:
+    """SQL type name; timestamps are reported as 'timestamp' with or without zone."""
+    name = dt.simpleString()
+    return "timestamp" if name in ("timestamp", "timestamp_ntz") else name
+
+
 def profile_columns(df: DataFrame, stage: str) -> DataFrame:
     """Per column: position, name, type, non-null count, table rows and width."""
     fields = df.schema.fields
@@ -25,7 +31,7 @@ def profile_columns(df: DataFrame, stage: str) -> DataFrame:
                  *[F.count(F.col(f"`{f.name}`")).alias(f"_nn{i}") for i, f in enumerate(fields)])
     stacked = agg.select("_rows", F.explode(F.array(*[
         F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),
-                 F.lit(f.dataType.simpleString()).alias("data_type"),
+                 F.lit(type_name(f.dataType)).alias("data_type"),
                  F.col(f"_nn{i}").alias("non_null"))
         for i, f in enumerate(fields)])).alias("c"))
     return stacked.select(

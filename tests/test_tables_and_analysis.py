@@ -189,3 +189,22 @@ def test_global_row_number(spark):
     got = sorted((r["pos"], r["t"], r["v"]) for r in ranked)
     want = [(i + 1, t, v) for i, (t, v) in enumerate(sorted((r["t"], r["v"]) for r in df.collect()))]
     assert got == want
+
+
+def test_profile_columns_and_exact_duplicates(spark, case):
+    d, t, cur = case
+    jp = brute.table(d, "job_postings")
+    prof = {r["column_name"]: r for r in profiling.profile_columns(t.job_postings, "raw").collect()}
+    assert [prof[c]["position"] for c in jp.columns] == list(range(1, 18))
+    for c in jp.columns:
+        assert prof[c]["non_null"] == int(jp[c].notna().sum()) and prof[c]["n_rows"] == len(jp)
+    assert prof["listed_at"]["data_type"] == "timestamp" and prof["views"]["data_type"] == "double"
+    groups = {}
+    for r in cur.select("job_id", "description", "company_id").collect():
+        if r["description"] not in ("", "Not Specified"):
+            groups.setdefault(r["description"], []).append(r)
+    want = {min(x["job_id"] for x in g): (len(g), len({x["company_id"] for x in g} - {None}))
+            for g in groups.values() if len(g) >= 2}
+    got = {r["group_job_id"]: (r["n_postings"], r["n_companies"])
+           for r in duplicates.duplicate_descriptions(cur).collect()}
+    assert got == want
