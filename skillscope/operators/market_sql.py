@@ -172,7 +172,35 @@ SELECT role, count(*) AS num_postings, count(*) FILTER (WHERE remote_allowed = 1
 FROM rp GROUP BY role
 """
 
+# Catalog skills at their first ordinal, and each current posting's named skills.
+_TAGS = f"""
+sk AS (SELECT skill, min(ordinal) AS ordinal FROM skill_catalog GROUP BY skill),
+tg AS (SELECT cp.job_id, sk.skill, sk.ordinal FROM cp JOIN sk
+       ON contains(lower(cp.description), lower(sk.skill))
+      AND regexp_matches(lower(cp.description),
+                         '(^|[^a-z0-9])' || regexp_escape(lower(sk.skill)) || '([^a-z0-9]|$)'))
+"""
+
+TAG_SKILLS_BOUNDARY_SQL = f"""
+WITH cp AS ({CURRENT_POSTINGS_SQL}), {_TAGS}
+SELECT cp.job_id, coalesce(list(tg.skill ORDER BY tg.ordinal) FILTER (WHERE tg.skill IS NOT NULL),
+                           []::VARCHAR[]) AS skills,
+       CAST(count(tg.skill) AS INTEGER) AS n_skills
+FROM cp LEFT JOIN tg USING (job_id) GROUP BY cp.job_id
+"""
+
+ROLE_SKILL_DEMAND_SQL = f"""{_BASE}, {_TAGS},
+c AS (SELECT rp.role, tg.skill, tg.ordinal, count(*) AS n FROM rp JOIN tg USING (job_id) GROUP BY ALL),
+k AS (SELECT *, row_number() OVER (PARTITION BY role ORDER BY n DESC, ordinal) AS rank FROM c)
+SELECT role, CAST(rank AS INTEGER) AS rank, skill, n AS n_postings,
+       CASE WHEN n / max(n) OVER (PARTITION BY role) >= 0.66 THEN 'High'
+            WHEN n / max(n) OVER (PARTITION BY role) >= 0.33 THEN 'Medium' ELSE 'Low' END AS priority
+FROM k WHERE rank <= 10
+"""
+
 REFERENCE_SQL = {
+    "tag_skills_boundary": TAG_SKILLS_BOUNDARY_SQL,
+    "role_skill_demand": ROLE_SKILL_DEMAND_SQL,
     "current_postings": CURRENT_POSTINGS_SQL,
     "validate_postings": VALIDATE_POSTINGS_SQL,
     "compare_pay_parsers": COMPARE_PAY_PARSERS_SQL,

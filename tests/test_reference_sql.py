@@ -26,10 +26,14 @@ JOBS = {
     "pay_by_role_and_level": market_jobs.pay_by_role_and_level,
     "pay_percentiles_by_role": market_jobs.pay_percentiles_by_role,
     "remote_and_engagement_by_role": market_jobs.remote_and_engagement_by_role,
+    "tag_skills_boundary": market_jobs.tag_skills_boundary,
+    "role_skill_demand": market_jobs.role_skill_demand,
 }
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if hasattr(v, "isoformat"):
