@@ -5,8 +5,11 @@ import math
 import duckdb
 import pytest
 
-from skillscope.operators.market_sql import REFERENCE_SQL
-from skillscope.plans import market_jobs, prepare_jobs
+from skillscope.operators.gap_sql import REFERENCE_SQL as GAP_SQL
+from skillscope.operators.market_sql import REFERENCE_SQL as MARKET_SQL
+from skillscope.plans import gap_jobs, market_jobs, prepare_jobs
+
+REFERENCE_SQL = {**MARKET_SQL, **GAP_SQL}
 
 JOBS = {
     "current_postings": market_jobs.current_postings,
@@ -28,6 +31,11 @@ JOBS = {
     "remote_and_engagement_by_role": market_jobs.remote_and_engagement_by_role,
     "tag_skills_boundary": market_jobs.tag_skills_boundary,
     "role_skill_demand": market_jobs.role_skill_demand,
+    "parse_candidate_skills": gap_jobs.parse_candidate_skills,
+    "canonicalize_skills": gap_jobs.canonicalize_skills,
+    "skill_gap": gap_jobs.skill_gap,
+    "match_score": gap_jobs.match_score,
+    "readiness_score": gap_jobs.readiness_score,
 }
 
 
@@ -49,7 +57,7 @@ def _key(row):
 def duck(request, data_root):
     d = f"{data_root}/{request.param}"
     con = duckdb.connect()
-    for name in ["job_postings", "target_roles", "skill_catalog"]:
+    for name in ["job_postings", "target_roles", "skill_catalog", "candidates", "skill_aliases"]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{d}/{name}.parquet')")
     return d, con
 
