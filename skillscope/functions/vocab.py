@@ -8,7 +8,7 @@ fails loudly instead of being shipped to every task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillscope.sources.tables import VOCABULARY_LIMIT, bounded_count, collect_vocabulary
@@ -44,3 +44,25 @@ def rewrite_rules(term_rewrites: DataFrame) -> list[tuple[str, str]]:
 
 def short_list(short_skills: DataFrame) -> list[tuple[str, str]]:
     return [(r["term"], r["label"]) for r in collect_vocabulary(short_skills, ["ord"])]
+
+
+def first_rows(catalog: DataFrame) -> list:
+    """Each skill's catalog row with the lowest ordinal, in ordinal order (driver copy)."""
+    rows = collect_vocabulary(catalog.select("ordinal", "skill", "category", "area"), ["ordinal"])
+    seen, out = set(), []
+    for r in rows:
+        if r["skill"] not in seen:
+            seen.add(r["skill"])
+            out.append(r)
+    return out
+
+
+def literal_map(pairs: list[tuple]) -> Column:
+    """A map literal from (key, value) pairs; lookups use ``try_element_at``."""
+    if not pairs:
+        return F.create_map().cast("map<string,string>")
+    return F.create_map(*[F.lit(x) for kv in pairs for x in kv])
+
+
+def lookup(mapping: Column, key: Column) -> Column:
+    return F.try_element_at(mapping, key)

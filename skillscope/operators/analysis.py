@@ -7,10 +7,11 @@ named skill), so the text is matched once per posting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillscope.functions.text import PLACEHOLDER
+from skillscope.functions.vocab import catalog_skills
 from skillscope.operators.market import exact_percentiles, rank_demand
 from skillscope.operators.skills import posting_skill_rows, tag_postings
 
@@ -102,3 +103,29 @@ def frequent_skills(current: DataFrame, catalog: DataFrame, support: float = 0.0
     counts = skill_posting_counts(current, catalog)
     return (counts.where(F.col("n_postings") >= F.lit(support * n))
             .select("skill", F.col("n_postings").cast("double").alias("count_est")))
+
+
+def skill_demand_trend(current: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Month-over-month change of each skill's share of that month's postings.
+
+    Per skill, months are ordered and compared with the previous listing
+    month present in the data (a window per skill, bounded by the months).
+    A skill absent in a month has share 0 there.
+    """
+    monthly = skill_demand_by_month(current, catalog)
+    months = monthly.select("month", "month_postings").distinct()
+    # Every month row expanded over the catalog's skills (a bounded list).
+    names = [s for s, _ in catalog_skills(catalog)]
+    grid = months.select("month", "month_postings",
+                         F.explode(F.array(*[F.lit(n) for n in names])).alias("skill"))
+    full = (grid.join(monthly.select("month", "skill", "n_postings"), ["month", "skill"], "left")
+            .withColumn("n_postings", F.coalesce("n_postings", F.lit(0)).cast("long"))
+            .withColumn("share", F.col("n_postings") / F.col("month_postings")))
+    # Skills named in no month at all are left out.
+    named = monthly.select("skill").distinct()
+    full = full.join(named, "skill", "left_semi")
+    w = Window.partitionBy("skill").orderBy("month")
+    return full.select(
+        "month", "skill", "n_postings", "share",
+        F.lag("share").over(w).alias("previous_share"),
+        (F.col("share") - F.lag("share").over(w)).alias("change"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from skillscope.functions.ranking import top_k
 from skillscope.functions.text import strip
-from skillscope.functions.vocab import bounded_broadcast, catalog_first_rows, collect_vocabulary
+from skillscope.functions.vocab import bounded_broadcast, collect_vocabulary, first_rows, literal_map, lookup
 from skillscope.operators.market import demand_from_counts, role_summary, skill_demand
 from skillscope.operators.roles import clean_roles, join_roles
 from skillscope.operators.skills import canonical_lookup, candidate_skill_keys, catalog_keys, \
@@ -167,18 +167,13 @@ def readiness_score(inputs: GapInputs) -> DataFrame:
     return inputs.scores().select("candidate_id", "score", "level", "kind")
 
 
-def area_table(catalog: DataFrame) -> DataFrame:
-    """skill -> (area, area_order) from each skill's first catalog row."""
-    order = F.array_position(F.array(*[F.lit(a) for a in AREAS]), F.col("area")).cast("int")
-    return catalog_first_rows(catalog).select("skill", "area", order.alias("area_order"))
-
-
 def with_area(df: DataFrame, catalog: DataFrame) -> DataFrame:
-    areas = bounded_broadcast(area_table(catalog))
-    default_order = AREAS.index(DEFAULT_AREA) + 1
-    return (df.join(areas, "skill", "left")
-            .withColumn("area", F.coalesce("area", F.lit(DEFAULT_AREA)))
-            .withColumn("area_order", F.coalesce("area_order", F.lit(default_order)).cast("int")))
+    """Add area (from the skill's first catalog row, else Tools) and its display order."""
+    areas = literal_map([(r["skill"], r["area"]) for r in first_rows(catalog)])
+    area = F.coalesce(lookup(areas, F.col("skill")), F.lit(DEFAULT_AREA))
+    order = F.coalesce(F.array_position(F.array(*[F.lit(a) for a in AREAS]), area),
+                       F.lit(AREAS.index(DEFAULT_AREA) + 1)).cast("int")
+    return df.withColumn("area", area).withColumn("area_order", order)
 
 
 def group_missing_by_area(inputs: GapInputs) -> DataFrame:

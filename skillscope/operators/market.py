@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skillscope.functions.ranking import top_k
 from skillscope.functions.text import PLACEHOLDER, strip
-from skillscope.functions.vocab import bounded_broadcast, catalog_first_rows
+from skillscope.functions.vocab import first_rows, literal_map, lookup
 from skillscope.operators.roles import join_roles, role_postings
 from skillscope.operators.skills import posting_skill_rows
 
@@ -34,8 +34,8 @@ def priority_of(ratio: F.Column) -> F.Column:
 
 def rank_demand(counts: DataFrame, group: str, catalog: DataFrame, top_n: int = 10) -> DataFrame:
     """Top ``top_n`` skills per group by count (ties by first catalog ordinal) with priority."""
-    ordinals = bounded_broadcast(catalog_first_rows(catalog).select("skill", "ordinal"))
-    ranked = top_k(counts.join(ordinals, "skill"), [group],
+    ordinal = literal_map([(r["skill"], r["ordinal"]) for r in first_rows(catalog)])
+    ranked = top_k(counts.withColumn("ordinal", lookup(ordinal, F.col("skill"))), [group],
                    [F.col("n_postings").desc(), F.col("ordinal").asc()], top_n)
     ratio = F.try_divide(F.col("n_postings"), F.max("n_postings").over(Window.partitionBy(group)))
     return ranked.select(group, "rank", "skill", "n_postings",
@@ -251,3 +251,18 @@ def approx_pay_quantiles(current: DataFrame, roles: DataFrame, accuracy: int = 1
         F.percentile_approx("pay", [0.25, 0.5, 0.75, 0.9], accuracy).alias("_q"))
     return agg.select("role", "n", *[F.col("_q")[i].alias(n) for i, n in
                                      enumerate(["q25", "q50", "q75", "q90"])])
+
+
+def role_pay_by_period(current: DataFrame, roles: DataFrame) -> DataFrame:
+    """Per role and pay period: count, mean, exact median, lowest and highest pay.
+
+    Hourly and yearly figures are never mixed in one statistic.
+    """
+    rp = role_postings(current.where(F.col("pay").isNotNull()), roles, ["job_id", "pay_period", "pay"])
+    stats = rp.groupBy("role", "pay_period").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("pay").alias("mean_pay"),
+        F.min("pay").alias("lowest_pay"), F.max("pay").alias("highest_pay"))
+    med = exact_percentiles(rp, ["role", "pay_period"], "pay", [0.5]).drop("n")
+    return (stats.join(med, ["role", "pay_period"])
+            .select("role", "pay_period", "n", "mean_pay", F.col("_q0").alias("median_pay"),
+                    "lowest_pay", "highest_pay"))

@@ -198,7 +198,14 @@ SELECT role, CAST(rank AS INTEGER) AS rank, skill, n AS n_postings,
 FROM k WHERE rank <= 10
 """
 
+ROLE_PAY_BY_PERIOD_SQL = f"""{_BASE}
+SELECT role, pay_period, count(*) AS n, avg(pay) AS mean_pay, quantile_cont(pay, 0.5) AS median_pay,
+       min(pay) AS lowest_pay, max(pay) AS highest_pay
+FROM rp WHERE pay IS NOT NULL GROUP BY ALL
+"""
+
 REFERENCE_SQL = {
+    "role_pay_by_period": ROLE_PAY_BY_PERIOD_SQL,
     "tag_skills_boundary": TAG_SKILLS_BOUNDARY_SQL,
     "role_skill_demand": ROLE_SKILL_DEMAND_SQL,
     "current_postings": CURRENT_POSTINGS_SQL,

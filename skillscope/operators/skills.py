@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillscope.functions.text import col_of, regex_quote, strip
-from skillscope.functions.vocab import bounded_broadcast, catalog_skills
+from skillscope.functions.vocab import catalog_skills, first_rows, literal_map, lookup
+from skillscope.sources.tables import collect_vocabulary
 
 ASCII_ALNUM_BOUNDARY = ("(?<![a-z0-9])", "(?![a-z0-9])")
 ALNUM_RUN = re.compile(r"[a-z0-9]+")
@@ -129,27 +130,23 @@ def canonical_lookup(items: DataFrame, aliases: DataFrame, catalog: DataFrame,
 
     Order of resolution: alias equal to the lower-cased stripped item, alias
     equal to that text without '.', '-' and '_', catalog skill with the same
-    compacted lower-case form (lowest ordinal), else the stripped item.
+    compacted lower-case form (lowest ordinal), else the stripped item. The
+    vocabularies are small and size-checked, so they become map literals and
+    the lookup is one projection (no join, no shuffle).
     """
-    alias_raw = bounded_broadcast(aliases.select(F.col("alias").alias("_raw"),
-                                                 F.col("skill").alias("_by_raw")))
-    alias_compact = bounded_broadcast(aliases.select(F.col("alias").alias("_cmp"),
-                                                     F.col("skill").alias("_by_cmp")))
-    by_key = (catalog.select(_compact(F.lower("skill")).alias("_cmp"), "ordinal", "skill")
-              .groupBy("_cmp").agg(F.min_by("skill", "ordinal").alias("_by_cat")))
-    catalog_names = catalog.select(F.col("skill").alias("_cat_name")).distinct()
-
-    keyed = items.select(
-        "*",
-        strip(F.lower(F.col(item_col))).alias("_raw"))
-    keyed = keyed.withColumn("_cmp", _compact(F.col("_raw")))
-    out = (keyed.join(alias_raw, "_raw", "left")
-           .join(alias_compact, "_cmp", "left")
-           .join(bounded_broadcast(by_key), "_cmp", "left"))
-    out = out.withColumn("canonical", F.coalesce("_by_raw", "_by_cmp", "_by_cat", strip(F.col(item_col))))
-    out = out.join(bounded_broadcast(catalog_names), out["canonical"] == F.col("_cat_name"), "left")
-    return (out.withColumn("in_catalog", F.col("_cat_name").isNotNull())
-            .drop("_raw", "_cmp", "_by_raw", "_by_cmp", "_by_cat", "_cat_name"))
+    alias_rows = collect_vocabulary(aliases.select("alias", "skill"), ["alias"])
+    by_alias = literal_map([(r["alias"], r["skill"]) for r in alias_rows])
+    compact_keys: dict[str, str] = {}
+    for r in first_rows(catalog):
+        compact_keys.setdefault(re.sub(r"[._\-]", "", r["skill"].lower()), r["skill"])
+    by_compact = literal_map(sorted(compact_keys.items()))
+    names = sorted({r["skill"] for r in first_rows(catalog)})
+    raw = strip(F.lower(F.col(item_col)))
+    compact = _compact(raw)
+    canonical = F.coalesce(lookup(by_alias, raw), lookup(by_alias, compact),
+                           lookup(by_compact, compact), strip(F.col(item_col)))
+    return (items.withColumn("canonical", canonical)
+            .withColumn("in_catalog", F.coalesce(F.col("canonical").isin(names), F.lit(False))))
 
 
 def parse_candidate_skills(candidates: DataFrame) -> DataFrame:

@@ -76,3 +76,8 @@ def recommend_skills_for_candidate(spark: SparkSession, data_dir: str) -> DataFr
     t, cur = _current(spark, data_dir)
     inputs = gap.GapInputs(t.candidates, cur, t.skill_catalog, t.skill_aliases)
     return learning.recommend_skills(inputs)
+
+
+def skill_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, cur = _current(spark, data_dir)
+    return analysis.skill_demand_trend(cur, t.skill_catalog)

@@ -135,3 +135,8 @@ def market_report_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     t, current = _inputs(spark, data_dir)
     return reports.market_report(current, _target_roles(t), t.skill_catalog,
                                  work_path(spark, "market-report"))
+
+
+def role_pay_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, current = _inputs(spark, data_dir)
+    return market.role_pay_by_period(current, _target_roles(t))

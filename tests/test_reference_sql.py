@@ -31,6 +31,7 @@ JOBS = {
     "remote_and_engagement_by_role": market_jobs.remote_and_engagement_by_role,
     "tag_skills_boundary": market_jobs.tag_skills_boundary,
     "role_skill_demand": market_jobs.role_skill_demand,
+    "role_pay_by_period": market_jobs.role_pay_by_period,
     "parse_candidate_skills": gap_jobs.parse_candidate_skills,
     "canonicalize_skills": gap_jobs.canonicalize_skills,
     "skill_gap": gap_jobs.skill_gap,

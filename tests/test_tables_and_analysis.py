@@ -208,3 +208,32 @@ def test_profile_columns_and_exact_duplicates(spark, case):
     got = {r["group_job_id"]: (r["n_postings"], r["n_companies"])
            for r in duplicates.duplicate_descriptions(cur).collect()}
     assert got == want
+
+
+def test_skill_demand_trend(case):
+    d, t, cur = case
+    sk = brute.catalog_skills(d)
+    posts = brute.current_postings(d)
+    month_n, counts = {}, {}
+    for p in posts:
+        m = p["listed_at"].strftime("%Y-%m")
+        month_n[m] = month_n.get(m, 0) + 1
+        for s in brute.tags(p["description"], sk):
+            counts[(m, s)] = counts.get((m, s), 0) + 1
+    months = sorted(month_n)
+    named = {s for _, s in counts}
+    want = {}
+    for s in named:
+        prev = None
+        for m in months:
+            share = counts.get((m, s), 0) / month_n[m]
+            want[(m, s)] = (counts.get((m, s), 0), share, prev, None if prev is None else share - prev)
+            prev = share
+    got = {(r["month"], r["skill"]): (r["n_postings"], r["share"], r["previous_share"], r["change"])
+           for r in analysis.skill_demand_trend(cur, t.skill_catalog).collect()}
+    assert set(got) == set(want)
+    for k, (n, share, prev, change) in want.items():
+        g = got[k]
+        assert g[0] == n and g[1] == pytest.approx(share)
+        assert (g[2] is None) == (prev is None) and (prev is None or g[2] == pytest.approx(prev))
+        assert (g[3] is None) == (change is None) and (change is None or g[3] == pytest.approx(change))
