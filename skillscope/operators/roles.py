@@ -1,18 +1,17 @@
 """Matching postings to roles by title text.
 
 A role is a search text; a posting belongs to a role when its normalized title,
-lower-cased, contains the lower-cased role literally. Matching runs on distinct
-lower-cased titles, never on postings, and the result (title key, role key) is
-equi-joined back to postings.
-
-Two exact strategies:
+lower-cased, contains the lower-cased role literally. Two exact strategies:
 
 * few roles (counted, at most ``SMALL_ROLE_SET``): broadcast the roles and test
-  ``contains`` against every distinct title (a broadcast nested-loop join);
-* many roles (for example every title taken as a role): block on n-grams. A
-  title containing a role contains each of the role's n-grams (n = 3, or the
-  role's length when shorter), so each role is probed only under its rarest
-  n-gram and candidates are verified with ``contains``. No cross product.
+  ``contains`` against each row's title key in the same pass that reads the
+  rows (a broadcast nested-loop join with the role list as the small side);
+* many roles (for example every title taken as a role): match the distinct
+  title keys by n-gram blocking, then equi-join the (title, role) pairs back.
+  A title containing a role contains each of the role's n-grams (n = 3, or
+  the role's length when shorter), so each role is probed only under its
+  rarest n-gram and candidates are verified with ``contains``. No cross
+  product.
 """
 
 from __future__ import annotations
@@ -62,23 +61,6 @@ def _match_blocked(title_keys: DataFrame, role_keys: DataFrame) -> DataFrame:
             .select("title_key", "role_key"))
 
 
-def _match_broadcast(title_keys: DataFrame, role_keys: DataFrame) -> DataFrame:
-    return (title_keys.join(F.broadcast(role_keys), F.col("title_key").contains(F.col("role_key")))
-            .select("title_key", "role_key"))
-
-
-def match_title_keys(title_keys: DataFrame, role_keys: DataFrame,
-                     small_role_set: int = SMALL_ROLE_SET) -> DataFrame:
-    """(title_key, role_key) pairs where the title contains the role.
-
-    ``title_keys`` and ``role_keys`` hold distinct lower-case texts.
-    """
-    n_roles = bounded_count(role_keys, small_role_set)
-    if n_roles <= small_role_set:
-        return _match_broadcast(title_keys, role_keys)
-    return _match_blocked(title_keys, role_keys)
-
-
 def join_roles(df: DataFrame, roles: DataFrame, key_col: str = "title_key",
                small_role_set: int = SMALL_ROLE_SET) -> DataFrame:
     """Pair each row of ``df`` with every role its lower-case ``key_col`` contains.
@@ -99,14 +81,6 @@ def join_roles(df: DataFrame, roles: DataFrame, key_col: str = "title_key",
     return df.join(mapping, key_col).select(*df.columns, "role")
 
 
-def title_roles(current: DataFrame, roles: DataFrame, small_role_set: int = SMALL_ROLE_SET) -> DataFrame:
-    """(title_key, role) for every distinct current title and every role it matches."""
-    title_keys = current.select(F.lower("title").alias("title_key")).distinct()
-    role_keys = roles.select("role_key").distinct()
-    pairs = match_title_keys(title_keys, role_keys, small_role_set)
-    return pairs.join(roles.select("role", "role_key"), "role_key").select("title_key", "role")
-
-
 def role_postings(current: DataFrame, roles: DataFrame, columns: list[str] | None = None,
                   small_role_set: int = SMALL_ROLE_SET) -> DataFrame:
     """One row per role and matching current posting, with the requested posting columns."""

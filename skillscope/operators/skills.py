@@ -173,21 +173,12 @@ def candidate_skill_keys(candidates: DataFrame, aliases: DataFrame, catalog: Dat
     rather than with the number of candidates.
     """
     items = parse_candidate_skills(candidates)
-    lookup = canonical_lookup(items.select(F.col("skill").alias("item")).distinct(), aliases, catalog)
-    return (items.join(lookup.select(F.col("item").alias("skill"),
-                                     F.lower("canonical").alias("key")), "skill")
+    resolved = canonical_lookup(items.select(F.col("skill").alias("item")).distinct(), aliases, catalog)
+    return (items.join(resolved.select(F.col("item").alias("skill"),
+                                       F.lower("canonical").alias("key")), "skill")
             .select("candidate_id", "key").distinct())
 
 
-def skill_keys(skills: DataFrame, aliases: DataFrame, catalog: DataFrame,
-               skill_col: str = "skill") -> DataFrame:
-    """Add ``key``, the lower-cased canonical name, to a table with a skill column."""
-    distinct_skills = skills.select(F.col(skill_col).alias("item")).distinct()
-    lookup = canonical_lookup(distinct_skills, aliases, catalog).select(
-        F.col("item").alias(skill_col), F.lower("canonical").alias("key"))
-    return skills.join(lookup, skill_col, "left")
-
-
 def catalog_keys(catalog: DataFrame, aliases: DataFrame) -> DataFrame:
     """(skill, key) for every catalog skill: its lower-cased canonical name.
 
