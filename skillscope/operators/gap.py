@@ -343,6 +343,7 @@ def role_fit(inputs: GapInputs, target_roles: DataFrame) -> DataFrame:
             F.lit(0).alias("readiness_score"), F.lit("Beginner").alias("readiness_level"))
     grid = inputs.candidates.select(
         "candidate_id", F.explode(F.array(*[F.lit(r) for r in role_names])).alias("role"))
+    # One row per role in the size-checked role list above.
     out = (grid.join(F.broadcast(totals), "role")
            .join(hits, ["candidate_id", "role"], "left"))
     score = percent(F.coalesce("w_have", F.lit(0)), F.col("w_total"))

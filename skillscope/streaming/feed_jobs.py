@@ -161,6 +161,7 @@ def batch_alerts(rows: DataFrame, roles: DataFrame) -> DataFrame:
     """(role, job_id, first_scraped_at, listed_at) for the earliest matching rows of a batch."""
     keyed = rows.select("job_id", "scraped_at", "listed_at",
                         F.lower(strip("title")).alias("title_key")).where(F.col("title_key").isNotNull())
+    # The role list is size-checked by the caller (bounded_broadcast) before the stream starts.
     matched = keyed.join(F.broadcast(roles.select("role", "role_key")),
                          F.col("title_key").contains(F.col("role_key")))
     first = matched.groupBy("role", "job_id").agg(
