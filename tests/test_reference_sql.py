@@ -5,11 +5,12 @@ import math
 import duckdb
 import pytest
 
+from skillscope.operators.analysis_sql import REFERENCE_SQL as ANALYSIS_SQL
 from skillscope.operators.gap_sql import REFERENCE_SQL as GAP_SQL
 from skillscope.operators.market_sql import REFERENCE_SQL as MARKET_SQL
-from skillscope.plans import gap_jobs, market_jobs, prepare_jobs
+from skillscope.plans import analysis_jobs, gap_jobs, market_jobs, prepare_jobs
 
-REFERENCE_SQL = {**MARKET_SQL, **GAP_SQL}
+REFERENCE_SQL = {**MARKET_SQL, **GAP_SQL, **ANALYSIS_SQL}
 
 JOBS = {
     "current_postings": market_jobs.current_postings,
@@ -37,6 +38,13 @@ JOBS = {
     "skill_gap": gap_jobs.skill_gap,
     "match_score": gap_jobs.match_score,
     "readiness_score": gap_jobs.readiness_score,
+    "skill_demand_by_domain": analysis_jobs.skill_demand_by_domain,
+    "skill_demand_by_month": analysis_jobs.skill_demand_by_month,
+    "skill_cooccurrence": analysis_jobs.skill_cooccurrence,
+    "pay_by_skill": analysis_jobs.pay_by_skill,
+    "approx_frequent_skills": analysis_jobs.approx_frequent_skills,
+    "duplicate_descriptions": analysis_jobs.duplicate_descriptions,
+    "role_demand_all_titles": market_jobs.role_demand_all_titles,
 }
 
 
