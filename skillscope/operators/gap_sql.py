@@ -89,7 +89,74 @@ SELECT candidate_id, score,
 FROM scores
 """
 
+MOST_MISSING_SKILLS_BY_ROLE_SQL = _GAP_BASE + """,
+m AS (SELECT role, skill, count(*) AS n_missing, min(rank) AS drank FROM gap WHERE NOT has GROUP BY ALL),
+pr AS (SELECT role, count(*) AS n_candidates FROM people GROUP BY role)
+SELECT m.role, CAST(row_number() OVER (PARTITION BY m.role ORDER BY n_missing DESC, drank) AS INTEGER) AS rank,
+       skill, n_missing, n_candidates, n_missing / n_candidates AS missing_share
+FROM m JOIN pr USING (role)
+"""
+
+READINESS_DISTRIBUTION_BY_ROLE_SQL = _GAP_BASE + """,
+lv AS (SELECT people.role, s.score, s.match_score,
+              CASE WHEN s.score >= 85 THEN 'Job Ready' WHEN s.score >= 65 THEN 'Advanced'
+                   WHEN s.score >= 40 THEN 'Intermediate' ELSE 'Beginner' END AS level
+       FROM scores s JOIN people USING (candidate_id))
+SELECT role, level, count(*) AS n_candidates, avg(score) AS avg_readiness, avg(match_score) AS avg_match
+FROM lv GROUP BY ALL
+"""
+
+UNKNOWN_CANDIDATE_SKILLS_SQL = f"""
+WITH p AS ({PARSE_CANDIDATE_SKILLS_SQL}), c AS ({CANONICALIZE_SKILLS_SQL})
+SELECT lower(c.canonical) AS skill_key, count(DISTINCT p.candidate_id) AS n_candidates,
+       count(*) AS n_items, min(p.skill) AS example
+FROM p JOIN c ON c.item = p.skill WHERE NOT c.in_catalog GROUP BY lower(c.canonical)
+"""
+
+SKILL_SUPPLY_DEMAND_SQL = _GAP_BASE + f""",
+names AS (SELECT DISTINCT skill FROM skill_catalog),
+nk AS (SELECT skill, lower({_canonical('names.skill')}) AS key FROM names),
+sup AS (SELECT nk.skill, count(DISTINCT held.candidate_id) AS n FROM nk JOIN held USING (key) GROUP BY nk.skill),
+dem AS (SELECT skill, count(*) AS n FROM tg GROUP BY skill)
+SELECT names.skill, coalesce(sup.n, 0) AS n_candidates, coalesce(dem.n, 0) AS n_postings,
+       coalesce(sup.n, 0) / (SELECT count(*) FROM candidates) AS candidate_share,
+       coalesce(dem.n, 0) / (SELECT count(*) FROM cp) AS posting_share,
+       coalesce(dem.n, 0) / (SELECT count(*) FROM cp) - coalesce(sup.n, 0) / (SELECT count(*) FROM candidates) AS gap
+FROM names LEFT JOIN sup USING (skill) LEFT JOIN dem USING (skill)
+"""
+
+CANDIDATE_ROLE_FIT_SQL = _GAP_BASE + f""",
+tr AS (SELECT DISTINCT {_strip('role')} AS role, lower({_strip('role')}) AS role_key
+       FROM target_roles WHERE {_strip('role')} <> ''),
+tc AS (SELECT tr.role, tg.skill, tg.ordinal, count(*) AS n
+       FROM tr JOIN cp ON contains(lower(cp.title), tr.role_key) JOIN tg USING (job_id) GROUP BY ALL),
+tk AS (SELECT *, row_number() OVER (PARTITION BY role ORDER BY n DESC, ordinal) AS rank FROM tc),
+td AS (SELECT role, skill,
+              CASE WHEN n / max(n) OVER (PARTITION BY role) >= 0.66 THEN 3
+                   WHEN n / max(n) OVER (PARTITION BY role) >= 0.33 THEN 2 ELSE 1 END AS w,
+              lower({_canonical('tk.skill')}) AS key
+       FROM tk WHERE rank <= 10),
+grid AS (SELECT c.candidate_id, td.role, td.w, td.key FROM candidates c, td),
+fit AS (SELECT grid.candidate_id, grid.role, count(*) AS n_req, count(held.key) AS n_have,
+               sum(grid.w) AS w_total, coalesce(sum(grid.w) FILTER (WHERE held.key IS NOT NULL), 0) AS w_have
+        FROM grid LEFT JOIN held ON held.candidate_id = grid.candidate_id AND held.key = grid.key
+        GROUP BY ALL)
+SELECT candidate_id, role,
+       CAST(round_even(n_have / n_req * 100, 0) AS INTEGER) AS match_score,
+       CAST(round_even(w_have / w_total * 100, 0) AS INTEGER) AS readiness_score,
+       CASE WHEN round_even(w_have / w_total * 100, 0) >= 85 THEN 'Job Ready'
+            WHEN round_even(w_have / w_total * 100, 0) >= 65 THEN 'Advanced'
+            WHEN round_even(w_have / w_total * 100, 0) >= 40 THEN 'Intermediate' ELSE 'Beginner' END
+         AS readiness_level
+FROM fit
+"""
+
 REFERENCE_SQL = {
+    "most_missing_skills_by_role": MOST_MISSING_SKILLS_BY_ROLE_SQL,
+    "readiness_distribution_by_role": READINESS_DISTRIBUTION_BY_ROLE_SQL,
+    "unknown_candidate_skills": UNKNOWN_CANDIDATE_SKILLS_SQL,
+    "skill_supply_demand": SKILL_SUPPLY_DEMAND_SQL,
+    "candidate_role_fit": CANDIDATE_ROLE_FIT_SQL,
     "parse_candidate_skills": PARSE_CANDIDATE_SKILLS_SQL,
     "canonicalize_skills": CANONICALIZE_SKILLS_SQL,
     "skill_gap": SKILL_GAP_SQL,

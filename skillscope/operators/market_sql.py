@@ -204,7 +204,26 @@ SELECT role, pay_period, count(*) AS n, avg(pay) AS mean_pay, quantile_cont(pay,
 FROM rp WHERE pay IS NOT NULL GROUP BY ALL
 """
 
+CLASSIFY_SKILL_AREA_SQL = f"""
+WITH d AS ({ROLE_SKILL_DEMAND_SQL}),
+a AS (SELECT skill, arg_min(area, ordinal) AS area FROM skill_catalog GROUP BY skill)
+SELECT d.role, d.skill, coalesce(a.area, 'Tools') AS area,
+       CAST(list_position(['Frontend', 'Backend', 'Database', 'Cloud', 'Tools', 'Soft Skills'],
+                          coalesce(a.area, 'Tools')) AS INTEGER) AS area_order
+FROM d LEFT JOIN a USING (skill)
+"""
+
+_NUMERIC = ["job_id", "applies", "remote_allowed", "views", "sponsored", "company_id", "ben_pack_id"]
+PROFILE_NUMERIC_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS n, avg({c}::DOUBLE) AS mean, "
+    f"CASE WHEN count({c}) >= 2 THEN stddev_samp({c}::DOUBLE) END AS std, min({c})::DOUBLE AS min, "
+    f"quantile_cont({c}::DOUBLE, 0.25) AS p25, quantile_cont({c}::DOUBLE, 0.5) AS p50, "
+    f"quantile_cont({c}::DOUBLE, 0.75) AS p75, max({c})::DOUBLE AS max FROM job_postings"
+    for c in _NUMERIC)
+
 REFERENCE_SQL = {
+    "classify_skill_area": CLASSIFY_SKILL_AREA_SQL,
+    "profile_numeric": PROFILE_NUMERIC_SQL,
     "role_pay_by_period": ROLE_PAY_BY_PERIOD_SQL,
     "tag_skills_boundary": TAG_SKILLS_BOUNDARY_SQL,
     "role_skill_demand": ROLE_SKILL_DEMAND_SQL,
