@@ -151,7 +151,31 @@ SELECT candidate_id, role,
 FROM fit
 """
 
+BEST_ROLES_FOR_CANDIDATE_SQL = f"""
+WITH fit AS ({CANDIDATE_ROLE_FIT_SQL.replace(chr(10) + "WITH ", chr(10) + "WITH ", 1)}),
+own AS (SELECT candidate_id, {_strip('role')} AS own FROM candidates),
+r AS (SELECT fit.*, row_number() OVER (PARTITION BY candidate_id
+                                        ORDER BY readiness_score DESC, match_score DESC, role) AS rank
+      FROM fit)
+SELECT r.candidate_id, CAST(rank AS INTEGER) AS rank, role, readiness_score, match_score,
+       coalesce(role = own.own, false) AS chosen
+FROM r JOIN own USING (candidate_id) WHERE rank <= 3
+"""
+
+GROUP_MISSING_BY_AREA_SQL = _GAP_BASE + """,
+a AS (SELECT skill, arg_min(area, ordinal) AS area FROM skill_catalog GROUP BY skill),
+m AS (SELECT gap.candidate_id, gap.rank, gap.skill, coalesce(a.area, 'Tools') AS area
+      FROM gap LEFT JOIN a USING (skill) WHERE NOT gap.has)
+SELECT candidate_id,
+       CAST(list_position(['Frontend', 'Backend', 'Database', 'Cloud', 'Tools', 'Soft Skills'], area)
+            AS INTEGER) AS area_order,
+       area, list(skill ORDER BY rank) AS skills
+FROM m GROUP BY candidate_id, area
+"""
+
 REFERENCE_SQL = {
+    "best_roles_for_candidate": BEST_ROLES_FOR_CANDIDATE_SQL,
+    "group_missing_by_area": GROUP_MISSING_BY_AREA_SQL,
     "most_missing_skills_by_role": MOST_MISSING_SKILLS_BY_ROLE_SQL,
     "readiness_distribution_by_role": READINESS_DISTRIBUTION_BY_ROLE_SQL,
     "unknown_candidate_skills": UNKNOWN_CANDIDATE_SKILLS_SQL,

@@ -221,7 +221,28 @@ PROFILE_NUMERIC_SQL = "\nUNION ALL\n".join(
     f"quantile_cont({c}::DOUBLE, 0.75) AS p75, max({c})::DOUBLE AS max FROM job_postings"
     for c in _NUMERIC)
 
+MARKET_REPORT_BY_ROLE_SQL = f"""
+WITH s AS ({ROLE_SUMMARY_SQL}), p AS ({SALARY_STATS_SQL}), d AS ({ROLE_SKILL_DEMAND_SQL}),
+k AS (SELECT role, CAST(count(*) AS INTEGER) AS n, arg_min(skill, rank) AS top FROM d GROUP BY role)
+SELECT s.role, s.num_postings, s.avg_pay, p.highest_pay, p.lowest_pay, s.common_work_type,
+       s.common_level, s.common_location, coalesce(k.n, 0) AS n_required_skills, k.top AS top_skill
+FROM s JOIN p USING (role) LEFT JOIN k USING (role)
+"""
+
+_COLUMNS = ["job_id", "title", "description", "pay_period", "work_type", "job_location", "applies",
+            "remote_allowed", "views", "level", "sponsored", "compensation", "job_domain",
+            "company_id", "ben_pack_id", "listed_at", "scraped_at"]
+MISSING_VALUE_REPORT_SQL = "WITH m AS (" + "\nUNION ALL\n".join(
+    f"SELECT {i + 1} AS pos, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS missing, "
+    f"count(*) AS n FROM job_postings" for i, c in enumerate(_COLUMNS)) + """)
+SELECT CAST(row_number() OVER (ORDER BY round_even(missing / n * 100 * 100, 0) / 100 DESC, pos) AS INTEGER)
+         AS rank, column_name, missing, round_even(missing / n * 100 * 100, 0) / 100 AS percent
+FROM m WHERE missing > 0
+"""
+
 REFERENCE_SQL = {
+    "market_report_by_role": MARKET_REPORT_BY_ROLE_SQL,
+    "missing_value_report": MISSING_VALUE_REPORT_SQL,
     "classify_skill_area": CLASSIFY_SKILL_AREA_SQL,
     "profile_numeric": PROFILE_NUMERIC_SQL,
     "role_pay_by_period": ROLE_PAY_BY_PERIOD_SQL,
