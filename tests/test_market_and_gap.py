@@ -260,3 +260,43 @@ def test_role_fit_and_best_roles(case):
         cands = sorted(((-want[(cid, r)][1], -want[(cid, r)][0], r) for r in demand))
         if cands:
             assert top1[cid] == cands[0][2]
+
+
+def test_approximate_queries_within_bounds(case):
+    d, t, cur = case
+    posts = brute.current_postings(d)
+    target = roles.clean_roles(t.target_roles)
+    role_list = brute.clean_role_list(brute.table(d, "target_roles").role)
+    est = {r["role"]: r for r in market.distinct_company_estimate(cur, target).collect()}
+    quant = {r["role"]: r for r in market.approx_pay_quantiles(cur, target).collect()}
+    for role in role_list:
+        mine = [p for p in posts if role.lower() in p["title"].lower()]
+        if not mine:
+            assert role not in est
+            continue
+        exact = len({int(p["company_id"]) for p in mine if not brute.isnull(p["company_id"])})
+        got = est[role]["companies_est"]
+        assert abs(got - exact) <= (1 if exact < 100 else 0.05 * exact)
+        assert est[role]["num_postings"] == len(mine)
+        pays = sorted(p["pay"] for p in mine if p["pay"] is not None)
+        if not pays:
+            continue
+        n = len(pays)
+        assert quant[role]["n"] == n
+        for q, col in [(0.25, "q25"), (0.5, "q50"), (0.75, "q75"), (0.9, "q90")]:
+            target_rank = -(-q * n // 1)
+            ranks = [i + 1 for i, v in enumerate(pays) if v == quant[role][col]]
+            assert ranks and min(abs(r - target_rank) for r in ranks) <= max(0.01 * n, 1)
+    from skillscope.operators import analysis
+    freq = {r["skill"]: r["count_est"] for r in analysis.frequent_skills(cur, t.skill_catalog).collect()}
+    sk = brute.catalog_skills(d)
+    counts = {}
+    for p in posts:
+        for s in brute.tags(p["description"], sk):
+            counts[s] = counts.get(s, 0) + 1
+    n = len(posts)
+    for s, c in counts.items():
+        if c >= 0.01 * n:
+            assert s in freq and abs(freq[s] - c) <= 0.001 * n
+        if c < 0.009 * n:
+            assert s not in freq
