@@ -237,3 +237,15 @@ def test_skill_demand_trend(case):
         assert g[0] == n and g[1] == pytest.approx(share)
         assert (g[2] is None) == (prev is None) and (prev is None or g[2] == pytest.approx(prev))
         assert (g[3] is None) == (change is None) and (change is None or g[3] == pytest.approx(change))
+
+
+def test_export_reads_back_prepared_rows(spark, sf001):
+    from skillscope.plans import prepare_jobs
+    prepared = prepare_jobs.prepared(spark, sf001)
+    back = prepare_jobs.export_postings_csv(spark, sf001)
+    assert back.columns == prepared.columns
+    strings = [f.name for f in prepared.schema.fields if f.dataType.simpleString() == "string"]
+    expected = prepared.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if c in strings else F.col(c)
+                                 for c in prepared.columns])
+    assert expected.exceptAll(back).count() == 0 and back.exceptAll(expected).count() == 0
+    assert back.count() == prepared.count() > 0
