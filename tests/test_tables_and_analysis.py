@@ -249,3 +249,32 @@ def test_export_reads_back_prepared_rows(spark, sf001):
                                  for c in prepared.columns])
     assert expected.exceptAll(back).count() == 0 and back.exceptAll(expected).count() == 0
     assert back.count() == prepared.count() > 0
+
+
+def test_text_pipeline_brute_force(spark, case):
+    d, t, _ = case
+    from skillscope.plans import prepare_jobs
+    rewrites = brute.table(d, "term_rewrites").sort_values("ord")
+    stop = set(brute.table(d, "stop_words").word)
+    short = brute.table(d, "short_skills").sort_values("ord")
+
+    def clean(text):
+        s = "" if brute.isnull(text) else text.lower()
+        for term, rep in zip(rewrites.term, rewrites.replacement):
+            s = re.sub(r"(?<!\w)" + re.escape(term) + r"(?!\w)", lambda m, r=rep: r, s)
+        rewritten = s
+        s = re.sub(r"[^a-z0-9.\s]", " ", s)
+        cleaned = " ".join(w for w in s.split() if w not in stop)
+        labels = [lab for term, lab in zip(short.term, short.label) if term in cleaned]
+        return rewritten, cleaned, labels
+
+    want = {}
+    for text in brute.table(d, "job_postings").description:
+        key = None if brute.isnull(text) else text.strip(brute.WS)
+        want[key] = clean(key)
+    got_rw = {r["description"]: r["rewritten"] for r in prepare_jobs.rewrite_term_variants(spark, d).collect()}
+    got_cl = {r["description"]: r["cleaned"] for r in prepare_jobs.clean_descriptions(spark, d).collect()}
+    got_tg = {r["description"]: r["skills"] for r in prepare_jobs.tag_skills_substring(spark, d).collect()}
+    assert set(got_rw) == set(want) == set(got_cl) == set(got_tg)
+    for k, (rw, cl, tg) in want.items():
+        assert got_rw[k] == rw and got_cl[k] == cl and got_tg[k] == tg, k
