@@ -300,3 +300,35 @@ def test_approximate_queries_within_bounds(case):
             assert s in freq and abs(freq[s] - c) <= 0.001 * n
         if c < 0.009 * n:
             assert s not in freq
+
+
+def test_report_status_and_briefings(case):
+    d, t, cur = case
+    view, sk, aliases, pt, order = _candidate_view(d)
+    titles = [title.lower() for title, _ in pt]
+    raw = {c["candidate_id"]: c for c in brute.table(d, "candidates").to_dict("records")}
+    inputs = gap.GapInputs(t.candidates, cur, t.skill_catalog, t.skill_aliases)
+    report = {r["candidate_id"]: r for r in gap.gap_report(inputs).collect()}
+    brief = {r["candidate_id"]: r for r in gap.coaching_briefings(inputs).collect()}
+    assert set(report) == set(view)
+    for cid, (role, req, have, _) in view.items():
+        if not role or not any(role.lower() in x for x in titles):
+            status = "no_postings"
+        elif not brute.parse_items(raw[cid]["skills_raw"]):
+            status = "no_candidate_skills"
+        elif not req:
+            status = "no_required_skills"
+        else:
+            status = "ok"
+        r = report[cid]
+        assert r["status"] == status, cid
+        assert (r["recommendation"] is not None) == (status == "ok")
+        assert (cid in brief) == (status == "ok")
+        if status == "ok":
+            b = brief[cid]
+            assert b["required"] == [s for _, s, _ in req]
+            assert b["readiness_level"] == r["readiness_level"]
+            missing = [s for _, s, _ in req if s not in have]
+            listed = ", ".join(b["missing_by_area"])
+            assert all(s in listed for s in missing)
+            assert role in b["prompt"] and b["readiness_level"] in b["prompt"]
