@@ -34,12 +34,14 @@ def with_counts(docs: DataFrame) -> DataFrame:
     # Every step that is used more than once is a column of its own, so that it is computed once.
     words = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
         "doc_id", "text", F.array_remove(F.split("text", SPACE), "").alias("words"))
-    windows = F.transform(F.sequence(F.lit(0), F.size("words") - WINDOW), lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(WINDOW)]))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     counted = words.select(
         "doc_id", "text", F.size("words").cast("long").alias("n_words"), F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.char_length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"), lines.alias("lines"),
-        F.when(F.size("words") >= WINDOW, windows).otherwise(F.array().cast("array<long>")).alias("windows"))
+        F.transform("words", lambda word: F.xxhash64(word)).alias("windows"))
+    for step in (1, 2, 4):  # hashes of one word become those of two, four and eight
+        counted = counted.withColumn("windows", F.transform("windows", lambda h, i: F.xxhash64(h, F.get("windows", i + step))))
+    counted = counted.withColumn("windows", F.slice("windows", F.lit(1), F.greatest(F.lit(0), F.size("windows") - WINDOW + 1)))
     by_hash = F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
     ordered = counted.withColumn("n_dup_lines", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long")).withColumn(
         "by_hash", F.when(F.size(F.array_distinct("windows")) < F.size("windows"), by_hash)).drop("lines", "windows")

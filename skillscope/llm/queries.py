@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillscope.llm import byte_bpe, chat_format, language_id, quality_classifier, quality_rules, url_rules
+from skillscope.llm import byte_bpe, chat_format, decontaminate, language_id, license_scan, quality_classifier, quality_rules, shingle_join, url_rules
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,3 +76,18 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
                        F.char_length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
                        F.char_length("formatted").cast("long").alias("formatted_chars"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place in the documents that holds a benchmark item, exactly or with a few edits."""
+    return decontaminate.find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license notice in the documents, with its coverage and place."""
+    return license_scan.find_licenses(table(spark, data_dir, "documents"))
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return shingle_join.join_similar(table(spark, data_dir, "documents"))
