@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillscope.llm import byte_bpe, chat_format, decontaminate, language_id, license_scan, quality_classifier, quality_rules, shingle_join, url_rules
+from skillscope.llm import (
+    byte_bpe, chat_format, decontaminate, language_id, license_scan, quality_classifier, quality_rules, shingle_join, suffix_dedup, url_rules,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -91,3 +93,9 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return shingle_join.join_similar(table(spark, data_dir, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that earlier documents hold."""
+    return suffix_dedup.without_repeats(table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
