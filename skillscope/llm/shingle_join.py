@@ -12,7 +12,6 @@ shingle differs. All that meet are verified on their full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +22,8 @@ from skillscope.llm.shingles import RATIO, mixed, shingle_set
 from skillscope.llm.tables import connected_components, rows_with_ids, written
 
 PERCENT = 75
-SAMPLE_ROWS = 3000
-COMMON_SHARE = 0.002   # of sampled documents that hold a common shingle
+SAMPLE_ROWS = 6000
+COMMON_ROWS = 5           # of the sample that hold a common shingle
 BLOCK_BYTES = 48 << 20  # of sets compared in one task
 KEY_BITS = np.uint64((1 << 48) - 1)  # equal keys by chance only add candidates
 
@@ -48,38 +47,45 @@ def salted(values: np.ndarray, band: int, kind: int, segment: np.ndarray | int =
     return mixed(values + mixed(place * RATIO)) & KEY_BITS
 
 
-def index_keys(shingles: np.ndarray, common: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """Keys of a set such that any two sets of at least ``percent`` similarity share one.
+def held(values: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Which values are in the sorted array ``among``."""
+    if not len(among):
+        return np.zeros(len(values), bool)
+    return among[np.minimum(np.searchsorted(among, values), len(among) - 1)] == values
 
-    Why none is missed: similar sets of one size band differ in at most ``most`` shingles, so
-    at least n - most of their n segments are equal. If one of those holds a rare shingle, its
-    key is shared. If not, both sets have n - most segments without rare shingles and both also index
+
+def index_keys(shingles: np.ndarray, common: np.ndarray, percent: int = PERCENT) -> Iterator[tuple[int, int, np.ndarray]]:
+    """(kind, least, keys) of a set: similar sets share ``least`` keys or more of one kind of both.
+
+    Why no pair is missed: similar sets of one size band differ in at most ``most`` shingles, so
+    at least n - most of their n segments are equal. Those with a rare shingle are keys of
+    both, all but the ``idle`` others. Where that leaves none for sure, both sets also index
     the large segments. One of these differs by at most one shingle and is shared up to
     one deletion, unless it is nearly empty in both; then both index each shingle.
     """
-    size, keys = len(shingles), []
+    size = len(shingles)
     if not size:
-        return shingles
-    rare = ~np.isin(shingles, common)
+        return
+    rare = ~held(shingles, common)
     partner = 100 * size // percent
     own = size.bit_length()
     for band in (own, own + 1)[:1 + (partner >= 1 << own)]:
         top = (1 << band) - 1
         worst, most = most_differences(2 * top, percent), most_differences(size + min(top, partner), percent)
-        n = worst + worst // 16 + 3
+        n = worst + worst // 4 + 3
         segment = ((shingles >> np.uint64(20)) % np.uint64(n)).astype(np.int64)
-        useful = np.flatnonzero(np.bincount(segment, weights=rare, minlength=n))
-        keys.append(salted(segment_sums(shingles, segment, n)[useful], band, 0, useful))
-        if n - len(useful) < n - most:
+        useful = np.flatnonzero(np.bincount(segment[rare], minlength=n))
+        idle = n - len(useful)
+        yield band * 4, max(1, n - most - idle), salted(segment_sums(shingles, segment, n)[useful], band, 0, useful)
+        if idle < n - most:
             continue
         n = worst // 2 + 1
         segment = ((shingles >> np.uint64(12)) % np.uint64(n)).astype(np.int64)
         counts, sums = np.bincount(segment, minlength=n), segment_sums(shingles, segment, n)
         filled, several = np.flatnonzero(counts), counts[segment] > 1
-        keys += [salted(sums[filled], band, 1, filled), salted(sums[segment[several]] - shingles[several], band, 1, segment[several])]
+        yield band * 4 + 1, 1, np.unique(np.concatenate((salted(sums[filled], band, 1, filled), salted(sums[segment[several]] - shingles[several], band, 1, segment[several]))))
         if (counts < 2).any():
-            keys.append(salted(shingles, band, 2))
-    return np.unique(np.concatenate(keys))
+            yield band * 4 + 2, -(-percent * size // 100), salted(shingles, band, 2)
 
 
 def groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -107,17 +113,17 @@ def groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return group
 
 
-def key_batches(rows: Iterator[tuple[int, np.ndarray]], name: str, size: int = 200_000) -> Iterator[pa.RecordBatch]:
-    """Rows (doc_id, value) for every value of every document, in batches of about ``size`` rows."""
-    ids, values, waiting = [], [], 0
-    for doc_id, found in chain(rows, [(None, None)]):
-        if found is not None:
-            ids.append(np.full(len(found), doc_id, np.int64))
-            values.append(found.view(np.int64))
-            waiting += len(found)
-        if waiting >= size or found is None and ids:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(values))], ["doc_id", name])
-            ids, values, waiting = [], [], 0
+def batched(rows: Iterator[tuple[np.ndarray, ...]], names: list[str], size: int = 200_000) -> Iterator[pa.RecordBatch]:
+    """Column pieces joined to batches of about ``size`` rows."""
+    waiting, n = [], 0
+    for row in rows:
+        waiting.append(row)
+        n += len(row[0])
+        if n >= size:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*waiting)], names)
+            waiting, n = [], 0
+    if n:
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*waiting)], names)
 
 
 def texts_of(batches) -> Iterator[tuple[int, str | None]]:
@@ -139,23 +145,39 @@ def set_table(docs: DataFrame) -> DataFrame:
 def common_shingles(docs: DataFrame, total: int) -> np.ndarray:
     """Sorted shingles that many documents of a bounded sample hold. They steer the cost, not the result."""
     def shingles(batches):
-        return key_batches(((doc_id, shingle_set(text)) for doc_id, text in texts_of(batches)), "shingle")
+        return batched(((shingle_set(text).view(np.int64),) for _, text in texts_of(batches)), ["shingle"])
 
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < min(1.0, SAMPLE_ROWS / max(1, total)) * 1_000_000)
-    counted = sample.mapInArrow(shingles, "doc_id long, shingle long").groupBy("shingle").count().where(F.col("count") >= max(4, int(COMMON_SHARE * SAMPLE_ROWS)))
+    counted = sample.mapInArrow(shingles, "shingle long").groupBy("shingle").count().where(F.col("count") >= COMMON_ROWS)
     return np.sort(np.array([r["shingle"] for r in counted.select("shingle").collect()], np.int64).view(np.uint64))
 
 
 def families(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
-    """(node, component): documents that share a key directly or through others, before verification."""
+    """(node, component): groups of documents that hold every similar pair, before verification.
+
+    Documents that share enough keys with the first document under these keys come
+    together at once. After that, a document joins every other group that shares enough keys with it.
+    The work follows the number of keys, not of pairs.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(common)
 
     def keys(batches):
-        return key_batches(((doc_id, index_keys(shingle_set(text), sent.value, percent)) for doc_id, text in texts_of(batches)), "key")
-
-    first = F.min("doc_id").over(Window.partitionBy("key"))
-    met = docs.mapInArrow(keys, "doc_id long, key long").select(first.alias("a"), F.col("doc_id").alias("b")).where("a <> b")
-    return connected_components(met)
+        rows = ((keys.view(np.int64), np.full(len(keys), doc_id, np.int64), np.full(len(keys), least * 1024 + kind, np.int64))
+                for doc_id, text in texts_of(batches) for kind, least, keys in index_keys(shingle_set(text), sent.value, percent))
+        return batched(rows, ["key", "doc_id", "demand"])
+
+    same = Window.partitionBy("key")
+    met = written(docs.mapInArrow(keys, "key long, doc_id long, demand long").select(
+        "key", "doc_id", "demand", F.min("doc_id").over(same).alias("first"), F.max("doc_id").over(same).alias("last")).where("first <> last").drop("last"), "keys")
+    enough = F.count("*") >= F.floor(F.col("demand") / 1024)
+    near = met.where("doc_id <> first").groupBy("first", "doc_id", "demand").agg(enough.alias("enough")).where("enough").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
+    near = written(near, "near")
+    group = connected_components(near)
+    grouped = met.join(group, met["doc_id"] == group["node"], "left").select("key", "doc_id", "demand", F.coalesce("component", "doc_id").alias("group"))
+    others = grouped.groupBy("key").agg(F.collect_set("group").alias("groups")).where(F.size("groups") > 1)
+    across = grouped.join(others, "key").select("doc_id", "demand", "group", F.explode("groups").alias("other")).where("group <> other").groupBy(
+        "doc_id", "demand", "other").agg(enough.alias("enough")).where("enough").select(F.col("other").alias("a"), F.col("doc_id").alias("b"))
+    return connected_components(near.unionByName(across))
 
 
 def verified_links(docs: DataFrame, family: DataFrame, percent: int, block_bytes: int) -> DataFrame:

@@ -27,6 +27,18 @@ def byte_codes() -> np.ndarray:
 CODES = byte_codes()
 
 
+POWERS: list[np.ndarray] = []
+
+
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first n powers of an odd number and of its inverse modulo 2**64, kept for the next call."""
+    if not POWERS or len(POWERS[0]) < n:
+        size = max(n, 1 << 16)
+        inverse = np.uint64(pow(int(RATIO), -1, 1 << 64))
+        POWERS[:] = [np.cumprod(np.full(size, base)) for base in (RATIO, inverse)]
+    return POWERS[0][:n], POWERS[1][:n]
+
+
 def word_hashes(text: str) -> np.ndarray:
     """One hash per word; words are what stands between spaces and the control characters 9 to 13."""
     raw = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
@@ -38,20 +50,14 @@ def word_hashes(text: str) -> np.ndarray:
         codes = CODES[raw[start:end]]
         edges = np.flatnonzero(np.diff(np.concatenate(([False], codes != 0, [False]))))
         begins, ends = edges[::2], edges[1::2]
-        # Sum of code times a power that falls by one per byte, made independent of the word's place.
-        place = np.cumprod(np.full(len(codes) + 1, RATIO | np.uint64(1)))
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes * place[:-1])))
-        longest = int((ends - begins).max()) if len(begins) else 0
-        if longest:
-            back = np.cumprod(np.full(len(codes) + 1, INVERSE))
-            found.append(mixed((sums[ends] - sums[begins]) * back[begins] + (ends - begins).astype(np.uint64)))
+        # Sums of code times power of place, divided by the power of the word's first place.
+        place, back = powers(len(codes))
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes * place)))
+        found.append(mixed((sums[ends] - sums[begins]) * back[begins] + (ends - begins).astype(np.uint64)))
         start = end
     return np.concatenate(found)
 
 
-INVERSE = np.uint64(pow(int(RATIO) | 1, -1, 1 << 64))
-
-
 def shingle_set(text: str | None) -> np.ndarray:
     """Sorted distinct hashes of all runs of five words; of the whole text if it has fewer; none without words."""
     words = word_hashes(text or "")
@@ -60,5 +66,6 @@ def shingle_set(text: str | None) -> np.ndarray:
     n = max(1, len(words) - WORDS + 1)
     total = np.full(n, min(len(words), WORDS), np.uint64)
     for i in range(min(len(words), WORDS)):
-        total = mixed(total * RATIO + words[i:i + n])
-    return np.unique(total)
+        total = total * RATIO + words[i:i + n]
+    total = np.sort(mixed(total))
+    return total[np.concatenate(([True], total[1:] != total[:-1]))]
