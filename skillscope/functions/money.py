@@ -24,5 +24,7 @@ def pay_strict(c: str | Column) -> Column:
 
 
 def pay_lenient(c: str | Column) -> Column:
-    s = F.regexp_replace(col_of(c), r"[^0-9.]", "")
-    return F.when(s.rlike(PLAIN_DECIMAL), s.try_cast("double"))
+    value = col_of(c)
+    s = F.regexp_replace(value.cast("string"), r"[^0-9.]", "")
+    # Pay that is a number already stays as it is.
+    return F.when(F.typeof(value) != "string", value.try_cast("double")).when(s.rlike(PLAIN_DECIMAL), s.try_cast("double"))

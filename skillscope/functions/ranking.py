@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skillscope.session import written
+
 
 def top_k(df: DataFrame, partition_by: list[str], order_by: list[Column], k: int | None,
           rank_col: str = "rank") -> DataFrame:
@@ -26,13 +28,16 @@ def global_row_number(df: DataFrame, order_by: list[str], rank_col: str = "posit
     Rows are range-partitioned and sorted within their partition, so
     ``monotonically_increasing_id`` counts them in order inside each partition.
     A partition's offset is the running total of the sizes of the partitions
-    before it; that table has one row per partition and is broadcast.
+    before it; that table has one row per partition and is broadcast. The rows
+    are written once with their place, because a second range partitioning of the same rows
+    may draw other boundaries.
     """
     ranged = (df.repartitionByRange(*order_by)
               .sortWithinPartitions(*order_by)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
+    ranged = written(ranged, "ranked")
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_pid",

@@ -2,8 +2,8 @@
 
 Vocabularies (skill catalog, aliases, stop words, rewrites, short list) are
 fixed-size configuration. They are joined with ``broadcast`` or turned into
-literal expressions only after a row-count check, so a mistakenly large table
-fails loudly instead of being shipped to every task.
+literal expressions only after a row-count check, so a large table is never
+shipped to every task.
 """
 
 from __future__ import annotations
@@ -15,10 +15,8 @@ from skillscope.sources.tables import VOCABULARY_LIMIT, bounded_count, collect_v
 
 
 def bounded_broadcast(df: DataFrame, limit: int = VOCABULARY_LIMIT) -> DataFrame:
-    """Broadcast a table after proving it has at most ``limit`` rows."""
-    if bounded_count(df, limit) > limit:
-        raise ValueError(f"table has more than {limit} rows; refusing to broadcast it")
-    return F.broadcast(df)
+    """Ask for a broadcast of a table of at most ``limit`` rows; a larger one is joined by a shuffle."""
+    return F.broadcast(df) if bounded_count(df, limit) <= limit else df
 
 
 def catalog_skills(catalog: DataFrame) -> list[tuple[str, int]]:

@@ -18,8 +18,6 @@ from skillscope.functions.vocab import bounded_broadcast, catalog_first_rows
 from skillscope.operators.analysis import cooccurrence_from_counts, skill_counts
 from skillscope.session import ensure_checkpoint_dir
 
-MAX_ITERATIONS = 200
-
 
 def skill_graph(current: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(nodes, co-occurrence) of the skill graph, from one tagging pass.
@@ -47,7 +45,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"),
                                                               F.col("src").alias("dst")))
     labels = nodes.select("node", "label").checkpoint()
-    for _ in range(MAX_ITERATIONS):
+    while True:
         offered = (both.join(labels.withColumnRenamed("node", "src"), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("_offer")))
         updated = (labels.join(offered, "node", "left")
@@ -57,7 +55,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         labels = updated.select("node", "label")
         if updated.where(F.col("_changed")).limit(1).count() == 0:
             return labels
-    raise RuntimeError("connected components did not converge")
 
 
 def skill_clusters(current: DataFrame, catalog: DataFrame, threshold: float = 0.2) -> DataFrame:

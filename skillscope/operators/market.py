@@ -20,6 +20,7 @@ from skillscope.functions.text import PLACEHOLDER, strip
 from skillscope.functions.vocab import first_rows, literal_map, lookup
 from skillscope.operators.roles import join_roles, role_postings
 from skillscope.operators.skills import posting_skill_rows
+from skillscope.session import written
 
 NOT_AVAILABLE = "Not available"
 HIGH, MEDIUM = 0.66, 0.33
@@ -177,8 +178,9 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, qs: list[float
     """
     counted = (df.where(F.col(value).isNotNull()).groupBy(*keys, value)
                .agg(F.count(F.lit(1)).alias("_freq")))
-    ranged = (counted.repartitionByRange(*keys, value)
-              .withColumn("_pid", F.spark_partition_id()))
+    # Written once: a second range partitioning might draw other boundaries.
+    ranged = written(counted.repartitionByRange(*keys, value)
+                     .withColumn("_pid", F.spark_partition_id()), "ranges")
     in_part = ranged.withColumn("_cum", F.sum("_freq").over(
         Window.partitionBy("_pid", *keys).orderBy(value)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)))

@@ -112,7 +112,10 @@ def posting_skill_rows(current: DataFrame, catalog: DataFrame,
 def substring_tags(cleaned: str | Column, terms: list[tuple[str, str]]) -> Column:
     """Labels of short-list terms found anywhere in the cleaned text, in list order."""
     text = col_of(cleaned)
-    hits = [F.when(text.contains(term), F.lit(label)) for term, label in terms]
+    by_label: dict[str, Column] = {}
+    for term, label in terms:
+        by_label[label] = by_label[label] | text.contains(term) if label in by_label else text.contains(term)
+    hits = [F.when(found, F.lit(label)) for label, found in by_label.items()]
     if not hits:
         return F.array().cast("array<string>")
     return F.coalesce(F.array_compact(F.array(*hits)), F.array().cast("array<string>"))

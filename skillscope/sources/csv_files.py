@@ -24,6 +24,8 @@ MISSING_TOKENS = [
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 ]
 
+NUMBER = r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|[iI]nf(inity)?)\s*$"
+
 CSV_READ_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -47,10 +49,6 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def _as_text_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-
-
 def typed_from_text(df: DataFrame, schema: T.StructType,
                     missing_tokens: list[str] | None = None) -> DataFrame:
     """Null the missing tokens and cast each text column to its declared type."""
@@ -66,6 +64,11 @@ def typed_from_text(df: DataFrame, schema: T.StructType,
             exprs.append(value.alias(f.name))
         elif isinstance(f.dataType, T.ArrayType):
             exprs.append(F.from_json(value, f.dataType).alias(f.name))
+        elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            exprs.append(F.when(value.rlike(NUMBER), value.try_cast(f.dataType)).alias(f.name))
+        elif isinstance(f.dataType, (T.LongType, T.IntegerType)):
+            # Tools that keep a column with gaps as decimals write ids as 2048113.0.
+            exprs.append(F.regexp_replace(value, r"^(\s*[+-]?\d+)\.0*\s*$", "$1").try_cast(f.dataType).alias(f.name))
         else:
             exprs.append(value.try_cast(f.dataType).alias(f.name))
     return df.select(*exprs)
@@ -75,12 +78,21 @@ def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType | str =
                     missing_tokens: list[str] | None = None) -> DataFrame:
     """Read a folder of headed CSV files into a table with the declared schema.
 
+    Columns are found by their header name: they may come in any order, those not
+    declared are ignored, and those missing are null. All files of a folder must share one header.
+
     ``missing_tokens`` defaults to ``MISSING_TOKENS``; pass [] to null only
     empty fields (a read-back of our own export).
     """
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
-    raw = spark.read.options(**CSV_READ_OPTIONS).schema(_as_text_schema(schema)).csv(path)
+    reader = spark.read.options(**CSV_READ_OPTIONS)
+    header = reader.csv(path).columns
+    text = T.StructType([T.StructField(name, T.StringType(), True) for name in header])
+    # enforceSchema=false compares every file's header with the expected one.
+    raw = reader.option("enforceSchema", "false").schema(text).csv(path)
+    absent = {f.name: F.lit(None).cast("string") for f in schema.fields if f.name not in header}
+    raw = raw.withColumns(absent) if absent else raw
     return typed_from_text(raw, schema, missing_tokens)
 
 

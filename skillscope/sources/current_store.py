@@ -12,9 +12,8 @@ order and any batch may be applied twice without changing the result.
 Each merge writes a new version folder ``v<number>`` and is committed by the
 ``_SUCCESS`` marker Spark writes last; readers take the highest committed
 version, so a merge interrupted by a lost executor or driver leaves the
-previous version in force and can simply be rerun. Streaming jobs name the
-version after the micro-batch id, so a replayed micro-batch rewrites the same
-version.
+previous version in force and can simply be rerun. A replayed micro-batch is
+merged again, which changes nothing.
 """
 
 from __future__ import annotations
@@ -31,8 +30,8 @@ STORE_SCHEMA = schema_of(POSTINGS_DDL + ", first_scraped_at timestamp_ntz")
 VERSION = re.compile(r"^v(\d{12})$")
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed version numbers under ``path`` (through the Hadoop file system)."""
+def _versions(spark: SparkSession, path: str, committed: bool = True) -> list[int]:
+    """Version numbers under ``path`` (through the Hadoop file system), by default only committed ones."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -42,7 +41,7 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     found = []
     for status in fs.listStatus(p):
         m = VERSION.match(status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if m and (not committed or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
             found.append(int(m.group(1)))
     return sorted(found)
 
@@ -79,19 +78,14 @@ class CurrentStore:
         """The stored table in the current-postings schema."""
         return normalize_current(self.raw())
 
-    def merge(self, batch: DataFrame, version: int | None = None) -> int:
-        """Merge raw feed rows into the store; returns the written version number."""
-        previous = self.version()
-        target = version if version is not None else (previous or 0) + 1
-        if previous is not None and target <= previous and version is not None:
-            # A replayed micro-batch: merge into the version before it.
-            base_v = max((v for v in _versions(self.spark, self.path) if v < target), default=None)
-        else:
-            base_v = previous
-        base = (self.spark.read.schema(STORE_SCHEMA).parquet(f"{self.path}/v{base_v:012d}")
-                if base_v is not None else self.spark.createDataFrame([], STORE_SCHEMA))
+    def merge(self, batch: DataFrame) -> int:
+        """Merge raw feed rows into the store; returns the written version number.
+
+        The new version always follows all others, whichever stream or job
+        the batch comes from. A batch merged a second time changes nothing.
+        """
         incoming = batch.select(*POSTING_COLUMNS, F.col("scraped_at").alias("first_scraped_at"))
-        merged = latest_rows(base.unionByName(incoming))
-        merged.write.mode("overwrite").parquet(f"{self.path}/v{target:012d}")
+        merged = latest_rows(self.raw().unionByName(incoming))
+        target = max(_versions(self.spark, self.path, committed=False), default=0) + 1
+        merged.write.parquet(f"{self.path}/v{target:012d}")
         return target
-

@@ -44,42 +44,26 @@ POSTINGS_SCHEMA = schema_of(POSTINGS_DDL)
 CANDIDATES_SCHEMA = schema_of(CANDIDATES_DDL)
 
 # Largest vocabulary the driver accepts when it builds literal expressions.
-VOCABULARY_LIMIT = 20_000
+VOCABULARY_LIMIT = 100_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-# Results of size checks and vocabulary reads, keyed by the plan's semantic
-# hash, so one session reads each small table once.
-_MEMO: dict[tuple, object] = {}
-
-
-def memo_key(df: DataFrame, *extra) -> tuple:
-    return (id(df.sparkSession), df.semanticHash(), *extra)
-
-
 def collect_vocabulary(df: DataFrame, order_by: list[str] | None = None,
                        limit: int = VOCABULARY_LIMIT) -> list:
     """Bring a small configuration table to the driver, refusing anything large."""
     ordered = df.orderBy(*order_by) if order_by else df
-    key = memo_key(ordered, "collect", limit)
-    if key in _MEMO:
-        return _MEMO[key]
     rows = ordered.limit(limit + 1).collect()
     if len(rows) > limit:
         raise ValueError(f"vocabulary has more than {limit} rows; expected a small table")
-    _MEMO[key] = rows
     return rows
 
 
 def bounded_count(df: DataFrame, limit: int) -> int:
     """Row count of ``df`` capped at ``limit + 1`` (enough to prove a bound)."""
-    key = memo_key(df, "count", limit)
-    if key not in _MEMO:
-        _MEMO[key] = df.limit(limit + 1).count()
-    return _MEMO[key]
+    return df.limit(limit + 1).count()
 
 
 class Tables:

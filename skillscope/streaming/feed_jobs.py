@@ -11,7 +11,7 @@ Outputs are written so that a replayed micro-batch cannot double rows:
 
 * ``stream_current_postings``, ``stream_role_skill_demand`` and
   ``stream_daily_listings`` merge each micro-batch into a ``CurrentStore``
-  version named after the batch id (an idempotent merge by job_id);
+  (an idempotent merge by job_id);
 * ``stream_prepare_postings`` appends through the file sink, whose commit log
   is exactly-once, after a stateful de-duplication of exact repeats;
 * ``stream_role_alerts`` and ``stream_candidate_readiness`` write one folder
@@ -61,7 +61,7 @@ def stream_current_postings(spark: SparkSession, source_dir: str, store_dir: str
     """Keep ``store_dir`` equal to the current postings of all feed rows seen."""
     store = CurrentStore(spark, store_dir)
     writer = (read_feed(spark, source_dir).writeStream
-              .foreachBatch(lambda df, batch_id: store.merge(df, batch_id))
+              .foreachBatch(lambda df, batch_id: store.merge(df))
               .option("checkpointLocation", checkpoint_dir))
     return _run(writer, trigger)
 
@@ -109,7 +109,7 @@ def stream_role_skill_demand(spark: SparkSession, source_dir: str, store_dir: st
     roles = clean_roles(target_roles)
 
     def apply(df: DataFrame, batch_id: int):
-        store.merge(df, batch_id)
+        store.merge(df)
         demand = market.skill_demand(store.current(), roles, catalog, top_n)
         demand.write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
 
@@ -147,7 +147,7 @@ def stream_daily_listings(spark: SparkSession, source_dir: str, store_dir: str,
     store = CurrentStore(spark, store_dir)
 
     def apply(df: DataFrame, batch_id: int):
-        store.merge(df, batch_id)
+        store.merge(df)
         daily_listings(store.raw()).write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
 
     writer = (read_feed(spark, source_dir).writeStream.foreachBatch(apply)
