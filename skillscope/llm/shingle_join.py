@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillscope.llm.shingles import RATIO, mixed, shingle_set
-from skillscope.llm.tables import connected_components, rows_with_ids, written
+from skillscope.llm.tables import connected_components, rows_with_ids
+from skillscope.session import written
 
 PERCENT = 75
 SAMPLE_ROWS = 6000

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillscope.llm.shingles import RATIO, mixed
-from skillscope.llm.tables import BROADCAST_IDS, rows_with_ids, written
+from skillscope.llm.tables import BROADCAST_IDS, rows_with_ids
+from skillscope.session import written
 
 PASSAGE = 50
 ANCHOR = 25
