@@ -45,8 +45,8 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = "allow", shares: in
     """Verdict on the url of every page: (page_id, host, path, rule, verdict).
 
     ``rules`` has host, path and verdict. A rule fits its host and all subdomains of it
-    if the URL's path starts with the rule's path; the longest fitting rule wins. Without
-    one, ``rule`` is null and the verdict is ``default``. A null url, or one without ``://``, has an
+    if the URL's path starts with the rule's path; the longest fitting rule wins, of equally
+    long ones that with the longer path. Without one, ``rule`` is null and the verdict is ``default``. A null url, or one without ``://``, has an
     empty host and path. Repeated pages stay.
 
     URLs are dealt by hash over ``shares`` sorted sweeps (the session's number of
