@@ -16,14 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skillscope.functions.ranking import top_k
+from skillscope.functions.ranking import global_row_number, top_k
 from skillscope.functions.text import strip
 from skillscope.functions.vocab import bounded_broadcast, collect_vocabulary, first_rows, literal_map, lookup
 from skillscope.operators.market import demand_from_counts, role_summary, skill_demand
 from skillscope.operators.roles import clean_roles, join_roles
 from skillscope.operators.skills import canonical_lookup, candidate_skill_keys, catalog_keys, \
     parse_candidate_skills, tag_postings
-from skillscope.session import ensure_checkpoint_dir
+from skillscope.session import ensure_checkpoint_dir, written
 
 AREAS = ["Frontend", "Backend", "Database", "Cloud", "Tools", "Soft Skills"]
 DEFAULT_AREA = "Tools"
@@ -382,6 +382,21 @@ def readiness_distribution_by_role(inputs: GapInputs) -> DataFrame:
         F.avg("match_score").alias("avg_match"))
 
 
+def candidate_cohort_gaps(inputs: GapInputs) -> DataFrame:
+    """Per desired role and readiness level: the required skills its candidates lack, largest cohorts first.
+
+    Cohorts are numbered over their own small table, one row for each role and level in which someone misses a skill.
+    """
+    scores = written(inputs.scores().select("candidate_id", "role", "level", "missing"), "cohorts")
+    sizes = scores.groupBy("role", "level").agg(F.count(F.lit(1)).alias("n_candidates"))
+    gaps = (scores.select("role", "level", F.explode("missing").alias("skill"))
+            .groupBy("role", "level", "skill").agg(F.count(F.lit(1)).alias("n_missing")))
+    cohorts = sizes.join(gaps.select("role", "level").distinct(), ["role", "level"]).withColumn("_smaller", -F.col("n_candidates"))
+    ranked = global_row_number(cohorts, ["_smaller", "role", "level"], "cohort_rank")
+    return gaps.join(ranked, ["role", "level"]).select(
+        "cohort_rank", "role", "level", "n_candidates", "skill", "n_missing", (F.col("n_missing") / F.col("n_candidates")).alias("missing_share"))
+
+
 def skill_supply_demand(inputs: GapInputs, posting_counts: DataFrame) -> DataFrame:
     """Per catalog skill: candidates holding it against current postings naming it.
 

@@ -12,7 +12,7 @@ title.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillscope.functions.ranking import top_k
@@ -237,12 +237,16 @@ def remote_and_engagement_by_role(current: DataFrame, roles: DataFrame) -> DataF
         F.try_divide(F.col("total_applies"), F.col("total_views")).alias("applies_per_view"))
 
 
-def distinct_company_estimate(current: DataFrame, roles: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per role: exact posting count and a HyperLogLog++ estimate of distinct companies."""
+def distinct_company_estimate(current: DataFrame, roles: DataFrame, log_registers: int = 14) -> DataFrame:
+    """Per role: exact posting count and a sketch's estimate of distinct companies.
+
+    The sketch lists the hashes of its first few hundred values, so small counts
+    are exact but for a collision; larger ones are within about 1 %.
+    """
     rp = role_postings(current, roles, ["job_id", "company_id"])
     return rp.groupBy("role").agg(
         F.count(F.lit(1)).alias("num_postings"),
-        F.approx_count_distinct("company_id", rsd).cast("double").alias("companies_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("company_id", log_registers)).cast("double").alias("companies_est"))
 
 
 def approx_pay_quantiles(current: DataFrame, roles: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -268,3 +272,30 @@ def role_pay_by_period(current: DataFrame, roles: DataFrame) -> DataFrame:
     return (stats.join(med, ["role", "pay_period"])
             .select("role", "pay_period", "n", "mean_pay", F.col("_q0").alias("median_pay"),
                     "lowest_pay", "highest_pay"))
+
+
+PERIODS_A_YEAR = {"YEARLY": 1, "MONTHLY": 12, "BIWEEKLY": 26, "WEEKLY": 52, "HOURLY": 52 * 40}
+MISLABELLED_HOURLY = 10_000  # hourly pay from here on is a yearly figure under the wrong label
+
+
+def annual_pay(pay: Column, period: Column) -> Column:
+    """Pay brought to a year by its period, ignoring case; null for any other period."""
+    period = F.upper(period)
+    rate = F.create_map(*[F.lit(x) for pair in PERIODS_A_YEAR.items() for x in pair])[period]
+    return F.when((period == "HOURLY") & (pay >= MISLABELLED_HOURLY), pay).otherwise(pay * rate)
+
+
+def role_pay_annualized(current: DataFrame, roles: DataFrame) -> DataFrame:
+    """Per role (all of them): mean, exact median, lowest and highest yearly pay.
+
+    ``n_no_period`` counts postings whose pay cannot be brought to a year; they enter no other column.
+    """
+    paid = current.where(F.col("pay").isNotNull()).withColumn("annual", annual_pay(F.col("pay"), F.col("pay_period")))
+    rp = role_postings(paid, roles, ["job_id", "annual"])
+    stats = rp.groupBy("role").agg(
+        F.count("annual").alias("n_annualized"), F.count_if(F.col("annual").isNull()).alias("n_no_period"),
+        F.avg("annual").alias("mean_pay"), F.min("annual").alias("lowest_pay"), F.max("annual").alias("highest_pay"))
+    median = exact_percentiles(rp, ["role"], "annual", [0.5]).select("role", F.col("_q0").alias("median_pay"))
+    return (_role_frame(roles).join(stats, "role", "left").join(median, "role", "left")
+            .select("role", *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in ("n_annualized", "n_no_period")],
+                    "mean_pay", "median_pay", "lowest_pay", "highest_pay"))

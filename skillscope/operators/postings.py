@@ -60,8 +60,29 @@ def current_postings(feed: DataFrame) -> DataFrame:
     return normalize_current(latest_scrape(feed.select(*POSTING_COLUMNS)))
 
 
-def validate_postings(feed: DataFrame) -> DataFrame:
-    """Rows the market and gap jobs cannot use fully, counted per job_id, scrape and reason."""
+def posting_history(feed: DataFrame) -> DataFrame:
+    """Every version of each posting with the time it was in force.
+
+    A scrape opens a new version when anything but the view and application counters
+    differs from the scrape before. ``valid_to`` is null for the version in force now. All steps
+    share one shuffle and sort by job_id.
+    """
+    scrapes = Window.partitionBy("job_id").orderBy("scraped_at", *[F.col(c).asc_nulls_first() for c in TIE_BREAK])
+    # Of scrapes at the same time, the first in tie-break order counts.
+    chosen = (feed.select(*POSTING_COLUMNS).withColumn("_before", F.lag("scraped_at").over(scrapes))
+              .where(F.col("_before").isNull() | (F.col("_before") < F.col("scraped_at"))))
+    kept = [c for c in CURRENT_COLUMNS if c not in ("job_id", "scraped_at", "applies", "views")]
+    in_time = Window.partitionBy("job_id").orderBy("scraped_at")
+    state = F.struct(*kept)
+    rows = normalize_current(chosen).withColumn("_same", F.coalesce(state.eqNullSafe(F.lag(state).over(in_time)), F.lit(False)))
+    numbered = rows.withColumn("version", F.sum(F.when(F.col("_same"), 0).otherwise(1)).over(in_time).cast("int"))
+    sizes = numbered.withColumn("n_scrapes", F.count(F.lit(1)).over(Window.partitionBy("job_id", "version")))
+    return sizes.where(~F.col("_same")).select(
+        "job_id", "version", F.col("scraped_at").alias("valid_from"), F.lead("scraped_at").over(in_time).alias("valid_to"), *kept, "n_scrapes")
+
+
+def with_reasons(feed: DataFrame) -> DataFrame:
+    """The feed with ``reasons``: why the market and gap jobs cannot use a row fully; empty for clean rows."""
     comp = strip("compensation")
     bad_pay = comp.isNotNull() & (comp != "") & pay_strict("compensation").isNull()
     no_desc = is_blank("description")
@@ -71,8 +92,18 @@ def validate_postings(feed: DataFrame) -> DataFrame:
         F.when(no_desc, F.lit("no_description")),
         F.when(no_title, F.lit("no_title")),
     ))
-    return (feed.select("job_id", "scraped_at", reasons.alias("reasons"))
-            .where(F.size("reasons") > 0)
+    return feed.withColumn("reasons", reasons)
+
+
+def validate_postings(feed: DataFrame, out_dir: str) -> DataFrame:
+    """Keep flagged rows apart from clean ones; return the flags per job_id, scrape and reason.
+
+    One pass writes whole rows to the new folder ``out_dir``, the flagged ones under ``flagged=true`` with
+    their reasons and the clean ones under ``flagged=false``.
+    """
+    judged = with_reasons(feed).withColumn("flagged", F.size("reasons") > 0)
+    judged.write.partitionBy("flagged").parquet(out_dir)
+    return (feed.sparkSession.read.schema(judged.schema).parquet(out_dir).where("flagged")
             .select("job_id", "scraped_at", F.explode("reasons").alias("reason"))
             .groupBy("job_id", "scraped_at", "reason")
             .agg(F.count(F.lit(1)).alias("n_rows")))

@@ -88,3 +88,7 @@ def skill_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap view for every candidate; detail tables go to a new work folder."""
     return reports.candidate_report(gap_inputs(spark, data_dir), work_path(spark, "gap-report"))
+
+
+def candidate_cohort_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gap.candidate_cohort_gaps(gap_inputs(spark, data_dir))

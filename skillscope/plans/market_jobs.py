@@ -31,7 +31,8 @@ def current_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return postings.validate_postings(Tables(spark, data_dir).job_postings)
+    """Flag counts; the flagged and the clean rows go to a new work folder."""
+    return postings.validate_postings(Tables(spark, data_dir).job_postings, work_path(spark, "validated-postings"))
 
 
 def compare_pay_parsers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +138,15 @@ def market_report_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
                                  work_path(spark, "market-report"))
 
 
+def role_pay_annualized(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, current = _inputs(spark, data_dir)
+    return market.role_pay_annualized(current, _target_roles(t))
+
+
+def posting_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return postings.posting_history(Tables(spark, data_dir).job_postings)
+
+
 def role_pay_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     t, current = _inputs(spark, data_dir)
     return market.role_pay_by_period(current, _target_roles(t))

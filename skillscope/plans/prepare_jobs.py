@@ -29,19 +29,19 @@ def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_prepared(feed: DataFrame, rules: prepare.TextRules, out_dir: str) -> DataFrame:
-    """Write the cleaned table (replacing earlier output) and its row counts; return it.
+    """Write the cleaned table and its row counts; return it.
 
-    ``out_dir/postings`` holds the cleaned rows and ``out_dir/counts`` one row
+    The output folder must be new. ``out_dir/postings`` holds the cleaned rows and ``out_dir/counts`` one row
     with the raw, repeated and kept row counts.
     """
     spark = feed.sparkSession
     table = f"{out_dir.rstrip('/')}/postings"
-    prepare.prepare_postings(feed, rules).write.mode("overwrite").parquet(table)
+    prepare.prepare_postings(feed, rules).write.parquet(table)
     written = spark.read.parquet(table)
     raw_rows, kept_rows = feed.count(), written.count()
     counts = spark.createDataFrame([(raw_rows, raw_rows - kept_rows, kept_rows)],
                                    "raw_rows bigint, repeated_rows bigint, kept_rows bigint")
-    counts.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/counts")
+    counts.write.parquet(f"{out_dir.rstrip('/')}/counts")
     return written
 
 

@@ -2,8 +2,7 @@
 
 ``market_report`` answers the market view for every target role in one run;
 ``candidate_report`` answers the gap view for every candidate. Detail tables
-are written as Parquet under an output folder (one sub-folder per table,
-replaced on each run); the returned DataFrame is the per-role or
+are written as Parquet under a new output folder (one sub-folder per table); the returned DataFrame is the per-role or
 per-candidate summary.
 """
 
@@ -13,17 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillscope.operators import gap, market
+from skillscope.session import written
 
 
 def _write(df: DataFrame, out_dir: str, name: str) -> str:
     path = f"{out_dir.rstrip('/')}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return path
 
 
 def market_report(current: DataFrame, roles: DataFrame, catalog: DataFrame, out_dir: str) -> DataFrame:
-    """Write the distribution, domain, company, skill and sample tables; return the summary."""
+    """Write the distribution, domain, company, skill and sample tables; return the summary.
+
+    The current postings are written once, so every table reads only its own columns of them.
+    """
     spark = current.sparkSession
+    current = written(current, "current-postings")
     demand = market.role_skill_demand(current, roles, catalog)
     tables = {
         "work_type_distribution": market.work_type_distribution(current, roles),

@@ -97,7 +97,7 @@ def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType | str =
 
 
 def write_csv_folder(df: DataFrame, path: str) -> None:
-    """Write a headed CSV folder, replacing earlier output; arrays become JSON text."""
+    """Write a new headed CSV folder; arrays become JSON text."""
     exprs = []
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
@@ -105,4 +105,4 @@ def write_csv_folder(df: DataFrame, path: str) -> None:
             exprs.append(F.to_json(c).alias(f.name))
         else:
             exprs.append(c)
-    df.select(*exprs).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    df.select(*exprs).write.options(**CSV_WRITE_OPTIONS).csv(path)

@@ -172,15 +172,22 @@ def batch_alerts(rows: DataFrame, roles: DataFrame) -> DataFrame:
 
 def stream_role_alerts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                        target_roles: DataFrame, trigger: dict | None = None):
-    """Write each (role, job_id) alert once: the first micro-batch in which it matches."""
+    """Write each (role, job_id) alert once, in the first micro-batch in which it matches.
+
+    When an older scrape of it arrives later, a row marked ``correction`` follows with the earlier
+    time; it is no new alert. ``first_alerts`` reads both.
+    """
     roles = clean_roles(target_roles)
     bounded_broadcast(roles)
 
     def apply(df: DataFrame, batch_id: int):
-        fresh = batch_alerts(df, roles)
+        fresh = batch_alerts(df, roles).withColumn("correction", F.lit(False))
         earlier = previous_alerts(spark, out_dir, batch_id)
         if earlier is not None:
-            fresh = fresh.join(earlier.select("role", "job_id"), ["role", "job_id"], "left_anti")
+            known = earlier.groupBy("role", "job_id").agg(F.min(F.struct("first_scraped_at", "listed_at")).alias("_known"))
+            fresh = (fresh.drop("correction").join(known, ["role", "job_id"], "left")
+                     .where(F.col("_known").isNull() | (F.struct("first_scraped_at", "listed_at") < F.col("_known")))
+                     .withColumn("correction", F.col("_known").isNotNull()).drop("_known"))
         fresh.write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
 
     writer = (read_feed(spark, source_dir).writeStream.foreachBatch(apply)
@@ -188,6 +195,12 @@ def stream_role_alerts(spark: SparkSession, source_dir: str, out_dir: str, check
     return _run(writer, trigger)
 
 
+def first_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per alert so far, with its earliest scrape."""
+    first = all_batches(spark, out_dir).groupBy("role", "job_id").agg(F.min(F.struct("first_scraped_at", "listed_at")).alias("_first"))
+    return first.select("role", "job_id", "_first.first_scraped_at", "_first.listed_at")
+
+
 def previous_alerts(spark: SparkSession, out_dir: str, before: int) -> DataFrame | None:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(out_dir)
@@ -235,4 +248,4 @@ def stream_candidate_readiness(spark: SparkSession, source_dir: str, out_dir: st
 
 __all__ = ["stream_current_postings", "stream_prepare_postings", "stream_role_skill_demand",
            "stream_daily_listings", "stream_role_alerts", "stream_candidate_readiness",
-           "current_from_store", "latest_batch_output", "all_batches", "daily_listings"]
+           "current_from_store", "latest_batch_output", "all_batches", "first_alerts", "daily_listings"]
