@@ -299,3 +299,26 @@ def role_pay_annualized(current: DataFrame, roles: DataFrame) -> DataFrame:
     return (_role_frame(roles).join(stats, "role", "left").join(median, "role", "left")
             .select("role", *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in ("n_annualized", "n_no_period")],
                     "mean_pay", "median_pay", "lowest_pay", "highest_pay"))
+
+
+def role_comparison(current: DataFrame, roles: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Pairs of roles that share a required skill: shared and differing skills, postings and median yearly pay.
+
+    The current postings are written once without what this report does not need. Pairs come
+    from at most ten skills per role.
+    """
+    current = written(current.select("job_id", "title", "description", "pay", "pay_period"), "compared-postings")
+    demand = written(role_skill_demand(current, roles, catalog).select("role", "rank", "skill"), "compared-skills")
+    postings = role_postings(current, roles, ["job_id"]).groupBy("role").agg(F.count(F.lit(1)).alias("postings"))
+    facts = (demand.groupBy("role").agg(F.sort_array(F.collect_list(F.struct("rank", "skill"))).alias("ranked"))
+             .select("role", F.col("ranked.skill").alias("skills"))
+             .join(postings, "role").join(role_pay_annualized(current, roles).select("role", F.col("median_pay").alias("pay")), "role"))
+    facts = written(facts, "compared-roles")
+    a, b = (facts.select(*[F.col(c).alias(f"{c}_{side}") for c in facts.columns]) for side in "ab")
+    pairs = (demand.select(F.col("role").alias("role_a"), "skill").join(demand.select(F.col("role").alias("role_b"), "skill"), "skill")
+             .where("role_a < role_b").select("role_a", "role_b").distinct())
+    shared = F.array_intersect("skills_a", "skills_b")
+    return pairs.join(a, "role_a").join(b, "role_b").select(
+        "role_a", "role_b", shared.alias("shared"), F.array_except("skills_a", "skills_b").alias("only_a"),
+        F.array_except("skills_b", "skills_a").alias("only_b"), (F.size(shared) / F.size(F.array_union("skills_a", "skills_b"))).alias("overlap"),
+        "postings_a", "postings_b", "pay_a", "pay_b")

@@ -240,7 +240,31 @@ SELECT CAST(row_number() OVER (ORDER BY round_even(missing / n * 100 * 100, 0) /
 FROM m WHERE missing > 0
 """
 
+ROLE_PAY_ANNUALIZED_SQL = f"""
+WITH c AS ({CURRENT_POSTINGS_SQL}), m AS ({MATCH_ROLES_SQL}), s AS ({ROLE_SUMMARY_SQL}),
+y AS (SELECT role, CASE upper(pay_period) WHEN 'YEARLY' THEN pay WHEN 'MONTHLY' THEN pay * 12 WHEN 'BIWEEKLY' THEN pay * 26
+                   WHEN 'WEEKLY' THEN pay * 52 WHEN 'HOURLY' THEN CASE WHEN pay >= 10000 THEN pay ELSE pay * 2080 END END AS annual
+      FROM m JOIN c USING (job_id) WHERE pay IS NOT NULL)
+SELECT s.role, count(annual) AS n_annualized, count(y.role) - count(annual) AS n_no_period, avg(annual) AS mean_pay,
+       median(annual) AS median_pay, min(annual) AS lowest_pay, max(annual) AS highest_pay
+FROM s LEFT JOIN y ON s.role = y.role GROUP BY s.role
+"""
+
+ROLE_COMPARISON_SQL = f"""
+WITH d AS ({ROLE_SKILL_DEMAND_SQL}), s AS ({ROLE_SUMMARY_SQL}), p AS ({ROLE_PAY_ANNUALIZED_SQL}),
+k AS (SELECT role, list(skill ORDER BY rank) AS skills FROM d GROUP BY role),
+f AS (SELECT role, skills, num_postings, median_pay FROM k JOIN s USING (role) JOIN p USING (role))
+SELECT a.role AS role_a, b.role AS role_b, list_filter(a.skills, lambda x: list_contains(b.skills, x)) AS shared,
+       list_filter(a.skills, lambda x: NOT list_contains(b.skills, x)) AS only_a,
+       list_filter(b.skills, lambda x: NOT list_contains(a.skills, x)) AS only_b,
+       len(shared) / (len(shared) + len(only_a) + len(only_b)) AS overlap,
+       a.num_postings AS postings_a, b.num_postings AS postings_b, a.median_pay AS pay_a, b.median_pay AS pay_b
+FROM f a JOIN f b ON a.role < b.role AND list_has_any(a.skills, b.skills)
+"""
+
 REFERENCE_SQL = {
+    "role_pay_annualized": ROLE_PAY_ANNUALIZED_SQL,
+    "role_comparison": ROLE_COMPARISON_SQL,
     "market_report_by_role": MARKET_REPORT_BY_ROLE_SQL,
     "missing_value_report": MISSING_VALUE_REPORT_SQL,
     "classify_skill_area": CLASSIFY_SKILL_AREA_SQL,

@@ -143,6 +143,11 @@ def role_pay_annualized(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.role_pay_annualized(current, _target_roles(t))
 
 
+def role_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, current = _inputs(spark, data_dir)
+    return market.role_comparison(current, _target_roles(t), t.skill_catalog)
+
+
 def posting_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return postings.posting_history(Tables(spark, data_dir).job_postings)
 

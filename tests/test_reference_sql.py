@@ -15,6 +15,8 @@ REFERENCE_SQL = {**MARKET_SQL, **GAP_SQL, **ANALYSIS_SQL}
 JOBS = {
     "current_postings": market_jobs.current_postings,
     "validate_postings": market_jobs.validate_postings,
+    "role_pay_annualized": market_jobs.role_pay_annualized,
+    "role_comparison": market_jobs.role_comparison,
     "compare_pay_parsers": market_jobs.compare_pay_parsers,
     "duplicate_row_count": prepare_jobs.duplicate_row_count,
     "dataset_overview": prepare_jobs.dataset_overview,
