@@ -7,13 +7,14 @@ named skill), so the text is matched once per posting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillscope.functions.text import PLACEHOLDER
 from skillscope.functions.vocab import catalog_skills
 from skillscope.operators.market import exact_percentiles, rank_demand
 from skillscope.operators.skills import posting_skill_rows, tag_postings
+from skillscope.session import written
 
 
 def skill_posting_counts(current: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -129,3 +130,37 @@ def skill_demand_trend(current: DataFrame, catalog: DataFrame) -> DataFrame:
         "month", "skill", "n_postings", "share",
         F.lag("share").over(w).alias("previous_share"),
         (F.col("share") - F.lag("share").over(w)).alias("change"))
+
+
+def skill_demand_forecast(current: DataFrame, catalog: DataFrame, weeks: int = 4, memory: float = 0.8) -> DataFrame:
+    """Each catalog skill's share of new postings in the last ``weeks`` weeks and the next ones, with forecasts.
+
+    The forecast is the skill's mean weekly share, where every week counts ``memory`` times as much as the one after it.
+    The last weeks are forecast from the weeks before them alone, which shows how good it is; the coming ones
+    from all. Weeks of seven days are counted back from the latest listing day; an incomplete first one is
+    left out. Without any posting there are no rows; without earlier weeks the forecast is 0.
+    """
+    tagged = tag_postings(current.select("listed_at", "description"), catalog, keep=["listed_at"])
+    # A null skill counts the day's postings. At most one row per day and skill.
+    daily = written(tagged.select(F.to_date("listed_at").alias("day"), F.explode(F.array_append("skills", F.lit(None))).alias("skill"))
+                    .groupBy("day", "skill").agg(F.count(F.lit(1)).alias("n")), "daily-demand")
+    span = daily.agg(F.max("day").alias("latest"), F.min("day").alias("earliest")).where("latest is not null").select(
+        "latest", F.floor((F.datediff("latest", "earliest") + 1) / 7).cast("int").alias("complete"))
+    weekly = daily.join(F.broadcast(span), F.col("day") <= F.col("latest")).groupBy(  # one row, the dates
+        F.floor(F.datediff("latest", "day") / 7).cast("int").alias("week"), "skill").agg(F.sum("n").alias("n"))
+    totals = weekly.where("skill is null").select("week", F.col("n").alias("total"))
+    grid = catalog.select("skill").distinct().join(F.broadcast(span)).select(
+        "skill", "latest", "complete", F.explode(F.sequence(F.lit(0), F.greatest("complete", F.lit(weeks)) - 1)).alias("week"))
+    shares = grid.join(weekly.where("skill is not null"), ["skill", "week"], "left").join(totals, "week", "left").withColumn(
+        "share", F.coalesce(F.col("n") / F.col("total"), F.lit(0.0)))
+
+    def forecast(first: int) -> Column:
+        weight = F.when((F.col("week") >= first) & (F.col("week") < F.col("complete")), F.pow(F.lit(memory), F.col("week") - first))
+        return F.coalesce(F.sum(weight * F.col("share")) / F.sum(weight), F.lit(0.0))
+
+    per_skill = shares.groupBy("skill", "latest").agg(
+        forecast(weeks).alias("_held_back"), forecast(0).alias("_coming"),
+        F.map_from_entries(F.collect_list(F.when(F.col("week") < weeks, F.struct("week", "share")))).alias("_actual"))
+    rows = per_skill.withColumn("week", F.explode(F.sequence(F.lit(-weeks), F.lit(weeks - 1))))
+    return rows.select("skill", F.date_sub("latest", F.col("week") * 7 + 6).alias("week_start"), F.try_element_at("_actual", F.col("week")).alias("actual_share"),
+                       F.when(F.col("week") >= 0, F.col("_held_back")).otherwise(F.col("_coming")).alias("predicted_share"))

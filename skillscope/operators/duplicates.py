@@ -22,7 +22,9 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from skillscope.functions.text import PLACEHOLDER, WHITESPACE_CLASS
-from skillscope.session import ensure_checkpoint_dir
+from skillscope.operators.graph import connected_components
+from skillscope.operators.roles import role_postings
+from skillscope.session import ensure_checkpoint_dir, written
 
 SHINGLE_WORDS = 5
 BANDS = 12
@@ -96,10 +98,8 @@ def minhash_band_udf(bands: int = BANDS, rows: int = ROWS_PER_BAND, seed: int =
     return band_keys
 
 
-def near_duplicate_postings(current: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """Pairs of postings whose description shingle sets have Jaccard >= threshold."""
-    docs = current.select("job_id", F.col("description").alias("d")).where(F.col("d").isNotNull())
-    docs = docs.withColumn("digest", description_digest(F.col("d")))
+def similar_texts(docs: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """From (job_id, d, digest): the digests of texts of five words or more, and their pairs (da, db, similarity)."""
     # Filter on the word count, not on the shingles: a filter on a derived
     # column is pushed below its projection with the expression inlined.
     words = (docs.groupBy("digest").agg(F.min("d").alias("d"))
@@ -107,9 +107,8 @@ def near_duplicate_postings(current: DataFrame, threshold: float = 0.7) -> DataF
              .where(F.size("w") >= SHINGLE_WORDS))
     # Shingle sets feed the signatures, the verification and the membership
     # join; write them once.
-    ensure_checkpoint_dir(current.sparkSession)
+    ensure_checkpoint_dir(docs.sparkSession)
     texts = words.select("digest", shingle_hashes(F.col("w")).alias("sh")).checkpoint()
-    members = docs.select("digest", "job_id").join(texts.select("digest"), "digest")
     banded = texts.select("digest", F.posexplode(minhash_band_udf()(F.col("sh"))).alias("band", "bucket"))
     left = banded.select(F.col("digest").alias("da"), "band", "bucket")
     right = banded.select(F.col("digest").alias("db"), "band", "bucket")
@@ -121,6 +120,41 @@ def near_duplicate_postings(current: DataFrame, threshold: float = 0.7) -> DataF
     verified = (candidates.join(sa, "da").join(sb, "db")
                 .select("da", "db", (inter / (F.size("sa") + F.size("sb") - inter)).alias("similarity"))
                 .where(F.col("similarity") >= threshold))
+    return texts.select("digest"), verified
+
+
+def described(current: DataFrame) -> DataFrame:
+    return current.select("job_id", F.col("description").alias("d")).where(F.col("d").isNotNull()).withColumn("digest", description_digest(F.col("d")))
+
+
+def openings(current: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """(job_id, title, opening): postings joined by a chain of nearly equal descriptions share an opening.
+
+    A posting whose description has under five words is an opening of its own.
+    """
+    digests, pairs = similar_texts(described(current), threshold)
+    edges = written(pairs.select(F.col("da").alias("src"), F.col("db").alias("dst")), "similar-texts")
+    ends = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
+    groups = connected_components(ends.withColumn("label", F.col("node")), edges)
+    texts = digests.join(groups, digests["digest"] == groups["node"], "left").select("digest", F.coalesce("label", "digest").alias("group"))
+    # Short descriptions are keyed by job_id, so that the many empty ones are no hot key.
+    long_text = F.size(words_of(F.col("description"))) >= SHINGLE_WORDS
+    keyed = current.select("job_id", "title", F.when(long_text, description_digest(F.col("description"))).otherwise(F.col("job_id").cast("string")).alias("digest"))
+    return keyed.join(texts, "digest", "left").select("job_id", "title", F.coalesce("group", "digest").alias("opening"))
+
+
+def role_openings(current: DataFrame, roles: DataFrame) -> DataFrame:
+    """Per role: its postings, and the different openings among them; roles without postings have zeros."""
+    matched = role_postings(openings(current), roles, ["job_id", "opening"])
+    counts = matched.groupBy("role").agg(F.count(F.lit(1)).alias("n_postings"), F.countDistinct("opening").alias("n_openings"))
+    return roles.select("role").join(counts, "role", "left").fillna(0, ["n_postings", "n_openings"])
+
+
+def near_duplicate_postings(current: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """Pairs of postings whose description shingle sets have Jaccard >= threshold."""
+    docs = described(current)
+    texts, verified = similar_texts(docs, threshold)
+    members = docs.select("digest", "job_id").join(texts, "digest")
     ma = members.select(F.col("digest").alias("da"), F.col("job_id").alias("ja"))
     mb = members.select(F.col("digest").alias("db"), F.col("job_id").alias("jb"))
     across = (verified.join(ma, "da").join(mb, "db")

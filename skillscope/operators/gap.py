@@ -22,7 +22,7 @@ from skillscope.functions.vocab import bounded_broadcast, collect_vocabulary, fi
 from skillscope.operators.market import demand_from_counts, role_summary, skill_demand
 from skillscope.operators.roles import clean_roles, join_roles
 from skillscope.operators.skills import canonical_lookup, candidate_skill_keys, catalog_keys, \
-    parse_candidate_skills, tag_postings
+    parse_candidate_skills, resume_skills, tag_postings
 from skillscope.session import ensure_checkpoint_dir, written
 
 AREAS = ["Frontend", "Backend", "Database", "Cloud", "Tools", "Soft Skills"]
@@ -421,11 +421,8 @@ def skill_supply_demand(inputs: GapInputs, posting_counts: DataFrame) -> DataFra
 def unknown_candidate_skills(candidates: DataFrame, aliases: DataFrame, catalog: DataFrame) -> DataFrame:
     """Typed skills that resolve to no catalog skill, merged by lower case."""
     items = parse_candidate_skills(candidates)
-    lookup = canonical_lookup(items.select(F.col("skill").alias("item")).distinct(), aliases, catalog)
-    unknown = lookup.where(~F.col("in_catalog")).select(
-        F.col("item").alias("skill"), F.lower("canonical").alias("skill_key"))
-    return (items.join(unknown, "skill")
-            .groupBy("skill_key").agg(
+    unknown = canonical_lookup(items, aliases, catalog, "skill").where(~F.col("in_catalog"))
+    return (unknown.groupBy(F.lower("canonical").alias("skill_key")).agg(
                 F.countDistinct("candidate_id").alias("n_candidates"),
                 F.count(F.lit(1)).alias("n_items"),
                 F.min("skill").alias("example")))
@@ -473,3 +470,66 @@ def posting_matches(inputs: GapInputs, top_n: int = 10) -> DataFrame:
     return ranked.select("candidate_id", "rank", "job_id", F.col("overlap").cast("int").alias("overlap"),
                          F.col("n_named").cast("int").alias("n_named"),
                          (F.col("overlap") / F.col("n_named")).alias("coverage"))
+
+
+def next_skill_to_learn(inputs: GapInputs) -> DataFrame:
+    """Per candidate: postings of their role that they fully qualify for, and the skill that would open the most others.
+
+    Postings that name the same skills count as one set with a number, and candidates of one role who hold the
+    same catalog skills are solved once. Whoever lacks at most one skill of a set holds one of any two
+    of its skills, so a set of several is looked up under its two rarest only. Sets of one skill need no lookup
+    for those who lack it: each role carries their numbers, at most one per catalog skill.
+    """
+    labels: dict[str, tuple[int, str]] = {}
+    keys = collect_vocabulary(catalog_keys(inputs.catalog, inputs.aliases), ["skill"])
+    ordinals = {r["skill"]: r["ordinal"] for r in first_rows(inputs.catalog)}
+    for r in keys:
+        labels[r["key"]] = min(labels.get(r["key"], (ordinals[r["skill"]], r["skill"])), (ordinals[r["skill"]], r["skill"]))
+    key_of = literal_map([(r["skill"], r["key"]) for r in keys])
+    tagged = tag_postings(inputs.current.select("title", "description"), inputs.catalog, keep=["title"])
+    by_title = tagged.groupBy(F.lower("title").alias("title_key"), "skills").agg(F.count(F.lit(1)).alias("n"))
+    needs = by_title.select("title_key", "n", F.array_sort(F.array_distinct(F.transform("skills", lambda s: lookup(key_of, s)))).alias("need"))
+    sets = written(join_roles(needs, inputs.role_keys(), "title_key").groupBy(F.col("role").alias("role_key"), "need").agg(
+        F.sum("n").alias("n")).where(F.size("need") > 0), "skill-sets")
+    # One row per catalog skill.
+    common = sets.select(F.explode("need").alias("key")).groupBy("key").count()
+    rarity = literal_map([(r["key"], r["count"]) for r in collect_vocabulary(common)])
+    by_rarity = F.array_sort(F.transform("need", lambda k: F.struct(lookup(rarity, k).alias("n"), k.alias("key"))))["key"]
+    probes = sets.withColumn("_probes", F.slice(by_rarity, 1, 2)).select("role_key", "need", "n", "_probes", F.explode("_probes").alias("key"))
+
+    held = inputs.held().where(F.col("key").isin(list(labels))).groupBy("candidate_id").agg(F.array_sort(F.collect_list("key")).alias("held"))
+    people = written(inputs.people().join(held, "candidate_id", "left").select("candidate_id", "role_key", F.coalesce("held", empty()).alias("held")), "profiles")
+    profiles = people.where(F.col("role_key").isNotNull()).select("role_key", "held").distinct()
+    met = profiles.withColumn("key", F.explode("held")).join(probes, ["role_key", "key"]).where(
+        (F.col("key") == F.col("_probes")[0]) | ~F.array_contains("held", F.col("_probes")[0]))  # once per set
+    lacking = met.select("role_key", "held", "n", F.array_except("need", "held").alias("lacking")).where(F.size("lacking") < 2)
+    totals = (lacking.groupBy("role_key", "held", F.get("lacking", F.lit(0)).alias("key")).agg(F.sum("n").alias("n"))
+              .groupBy("role_key", "held").agg(F.sum(F.when(F.col("key").isNull(), F.col("n"))).alias("n_open"),
+                                               F.map_from_entries(F.collect_list(F.when(F.col("key").isNotNull(), F.struct("key", "n")))).alias("_near")))
+    single = sets.where(F.size("need") == 1).groupBy("role_key").agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col("need")[0], F.col("n")))).alias("_single"))
+    solved = profiles.join(totals, ["role_key", "held"], "left").join(single, "role_key", "left")
+    nothing = F.create_map().cast("map<string,bigint>")
+    near, alone = F.coalesce("_near", nothing), F.coalesce("_single", nothing)
+    order = literal_map([(key, -ordinal) for key, (ordinal, _) in labels.items()])
+    zero = F.lit(0).cast("long")
+    gains = F.transform(F.array_except(F.array_union(F.map_keys(near), F.map_keys(alone)), F.col("held")), lambda k: F.struct(
+        (F.coalesce(lookup(near, k), zero) + F.coalesce(lookup(alone, k), zero)).alias("n"), lookup(order, k).alias("order"), k.alias("key")))
+    best = solved.select("role_key", "held", "n_open", F.array_max(gains).alias("best"))
+    names = literal_map([(key, skill) for key, (_, skill) in labels.items()])
+    return people.join(best, ["role_key", "held"], "left").select(
+        "candidate_id", F.coalesce("n_open", zero).alias("n_open"), lookup(names, F.col("best.key")).alias("skill"), F.coalesce("best.n", zero).alias("n_unlocked"))
+
+
+def resume_gap(inputs: GapInputs) -> DataFrame:
+    """Skills that each candidate's free text ``resume`` names, against those that their role requires.
+
+    ``inputs.candidates`` has candidate_id, role and resume; no typed skill list is read.
+    """
+    role = strip("role")
+    named = resume_skills(inputs.candidates.select("candidate_id", F.when(role != "", F.lower(role)).alias("role_key"), "resume"), inputs.catalog, inputs.aliases)
+    required = inputs.demand().groupBy("role_key").agg(sorted_skills(F.collect_list(F.struct("rank", "skill"))).alias("required"))
+    rows = named.join(required, "role_key", "left").withColumn("required", F.coalesce("required", empty()))
+    have = F.array_intersect("required", "skills")
+    return rows.select("candidate_id", "skills", have.alias("have"), F.array_except("required", "skills").alias("missing"),
+                       percent(F.size(have), F.size("required")).alias("match_score"))

@@ -17,6 +17,7 @@ regex runs only for the few terms whose tokens all occur in the posting.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,25 +63,41 @@ def boundary_tags(lowered: str | Column, skills: list[tuple[str, int]],
     """
     text = col_of(lowered)
     tokens_present = col_of(present) if present is not None else None
-    hits = []
-    for skill, _ in skills:
-        term = skill.lower()
-        toks = term_tokens(term)
-        regex = text.rlike(boundary_pattern(term))
-        if toks and tokens_present is not None:
-            guard = None
-            for tok in dict.fromkeys(toks):
-                has = F.array_contains(tokens_present, tok)
-                guard = has if guard is None else guard & has
-            cond = guard if toks == [term] else guard & regex
-        else:
-            cond = text.contains(term) & regex
-        hits.append(F.when(cond, F.lit(skill)))
+    hits = [F.when(term_named(text, skill.lower(), tokens_present), F.lit(skill)) for skill, _ in skills]
     if not hits:
         return F.array().cast("array<string>")
     return F.array_compact(F.array(*hits))
 
 
+def term_named(text: Column, term: str, tokens_present: Column | None = None) -> Column:
+    """Whether lower-cased text holds the lower-case term as a whole term."""
+    toks = term_tokens(term)
+    regex = text.rlike(boundary_pattern(term))
+    if not toks or tokens_present is None:
+        return text.contains(term) & regex
+    guard = reduce(Column.__and__, [F.array_contains(tokens_present, tok) for tok in dict.fromkeys(toks)])
+    return guard if toks == [term] else guard & regex
+
+
+def resume_skills(resumes: DataFrame, catalog: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Replace the free text column ``resume`` by ``skills``: the catalog skills that it names, in catalog order.
+
+    A skill is named by its own name or by an alias of it, as a whole term. Aliases of
+    skills outside the catalog are ignored; a null text names nothing.
+    """
+    terms = {skill: {skill.lower()} for skill, _ in catalog_skills(catalog)}
+    for row in collect_vocabulary(aliases.select("alias", "skill"), ["alias"]):
+        if row["skill"] in terms:
+            terms[row["skill"]].add(row["alias"].lower())
+    vocabulary = sorted({t for names in terms.values() for name in names for t in term_tokens(name)})
+    keep = [c for c in resumes.columns if c != "resume"]
+    lowered = resumes.select(*keep, F.lower(F.coalesce("resume", F.lit(""))).alias("_text"))
+    indexed = lowered.select(*keep, "_text", text_tokens(F.col("_text"), vocabulary).alias("_tok"))
+    hits = [F.when(reduce(Column.__or__, [term_named(F.col("_text"), name, F.col("_tok")) for name in sorted(names)]), F.lit(skill))
+            for skill, names in terms.items()]
+    return indexed.select(*keep, F.array_compact(F.array(*hits).cast("array<string>")).alias("skills"))
+
+
 def tag_postings(postings: DataFrame, catalog: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Add ``skills`` (array in catalog order) to postings from their description."""
     skills = catalog_skills(catalog)
@@ -171,15 +188,11 @@ def canonicalize_skills(candidates: DataFrame, aliases: DataFrame, catalog: Data
 def candidate_skill_keys(candidates: DataFrame, aliases: DataFrame, catalog: DataFrame) -> DataFrame:
     """Distinct (candidate_id, key) where key is the lower-cased canonical name of a held item.
 
-    Canonical names are resolved once per distinct item, then joined back, so
-    the alias and catalog lookups scale with the vocabulary of typed items
-    rather than with the number of candidates.
+    The lookup is a projection of each item, so an item that most candidates type is no hot key.
     """
     items = parse_candidate_skills(candidates)
-    resolved = canonical_lookup(items.select(F.col("skill").alias("item")).distinct(), aliases, catalog)
-    return (items.join(resolved.select(F.col("item").alias("skill"),
-                                       F.lower("canonical").alias("key")), "skill")
-            .select("candidate_id", "key").distinct())
+    return (canonical_lookup(items, aliases, catalog, "skill")
+            .select("candidate_id", F.lower("canonical").alias("key")).distinct())
 
 
 def catalog_keys(catalog: DataFrame, aliases: DataFrame) -> DataFrame:

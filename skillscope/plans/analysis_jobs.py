@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skillscope.operators import analysis, duplicates, gap, graph, learning
 from skillscope.operators.postings import current_postings
+from skillscope.operators.roles import clean_roles
 from skillscope.sources.tables import Tables
 
 
@@ -81,3 +82,13 @@ def recommend_skills_for_candidate(spark: SparkSession, data_dir: str) -> DataFr
 def skill_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     t, cur = _current(spark, data_dir)
     return analysis.skill_demand_trend(cur, t.skill_catalog)
+
+
+def skill_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, cur = _current(spark, data_dir)
+    return analysis.skill_demand_forecast(cur, t.skill_catalog)
+
+
+def role_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, cur = _current(spark, data_dir)
+    return duplicates.role_openings(cur, clean_roles(t.target_roles))

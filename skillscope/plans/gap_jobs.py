@@ -90,5 +90,9 @@ def candidate_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.candidate_report(gap_inputs(spark, data_dir), work_path(spark, "gap-report"))
 
 
+def next_skill_to_learn(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gap.next_skill_to_learn(gap_inputs(spark, data_dir))
+
+
 def candidate_cohort_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return gap.candidate_cohort_gaps(gap_inputs(spark, data_dir))

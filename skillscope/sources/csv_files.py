@@ -12,10 +12,13 @@ trailing spaces and encoding array columns as JSON.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skillscope.functions.money import pay_lenient
 from skillscope.sources.tables import POSTINGS_DDL
 
 # Field texts read as missing values (besides the empty field).
@@ -46,6 +49,8 @@ CSV_WRITE_OPTIONS = {
     "emptyValue": "",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    # Files with line breaks inside fields are read whole by one task each, so they stay small.
+    "maxRecordsPerFile": "50000",
 }
 
 
@@ -96,6 +101,22 @@ def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType | str =
     return typed_from_text(raw, schema, missing_tokens)
 
 
+def merge_exports(spark: SparkSession, folders: dict[str, str], numeric_pay: set[str] = frozenset()) -> DataFrame:
+    """All rows of several posting exports as one typed table, with the name of their source.
+
+    ``folders`` gives the CSV folder of each source. Columns are found by header name and are null where a
+    source lacks them. Pay becomes a number: sources in ``numeric_pay`` write one already, which stays
+    as it is; text of the others is read by the lenient parser.
+    """
+    def export(source: str, path: str) -> DataFrame:
+        schema = T.StructType([T.StructField(f.name, T.DoubleType()) if f.name == "compensation" and source in numeric_pay else f
+                               for f in T.StructType.fromDDL(POSTINGS_DDL).fields])
+        rows = read_csv_folder(spark, path, schema)
+        return rows.withColumn("compensation", pay_lenient("compensation")).select(F.lit(source).alias("source"), *rows.columns)
+
+    return reduce(DataFrame.unionByName, [export(source, path) for source, path in folders.items()])
+
+
 def write_csv_folder(df: DataFrame, path: str) -> None:
     """Write a new headed CSV folder; arrays become JSON text."""
     exprs = []
