@@ -19,7 +19,7 @@ GRAM = 3
 WINNOW = 3
 LEAST_COVERAGE = 0.8
 
-# Public license notices, as their stewards word them.
+# Public license notices, as their stewards word them, and the plain reservation of rights.
 LICENSES = {
     "MIT notice": "Released under the MIT License.",
     "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0.",
@@ -27,6 +27,7 @@ LICENSES = {
     "CC-BY-4.0 notice": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "CC-BY-SA-4.0 notice": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     "GPL-3.0 notice": "This work is licensed under the GNU General Public License, version 3.",
+    "All rights reserved": "All rights reserved.",
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
 to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to

@@ -171,6 +171,12 @@ def test_license_notices(spark):
     assert texts[3][found[3].start:found[3].end] == notice.rstrip(".") and 0.9 < found[3].coverage < 1
 
 
+def test_reserved_rights_are_a_notice(spark):
+    texts = ["Some words.\nAll rights reserved.", "All seats are reserved, and all rights too."]
+    found = license_scan.find_licenses(frame(spark, [(i, t, "mine", 1) for i, t in enumerate(texts)])).collect()
+    assert [tuple(r) for r in found] == [(0, "All rights reserved", 1.0, 12, 31)]
+
+
 def test_quality_counts_and_verdicts(spark):
     rows = odd_texts() + [(99, " ".join(f"good{i}" for i in range(60)), "", 0), (98, " ".join(f"bad{i}###" for i in range(60)), "", 0)]
     want = []
