@@ -177,6 +177,18 @@ def test_reserved_rights_are_a_notice(spark):
     assert [tuple(r) for r in found] == [(0, "All rights reserved", 1.0, 12, 31)]
 
 
+@pytest.mark.parametrize("name", ["MIT", "ISC", "BSD", "BSD-3-Clause", "Apache-2.0 header", "GPL header"])
+def test_coverage_and_end_refer_to_the_whole_license(name):
+    index = license_scan.LicenseIndex(license_scan.LICENSES)
+    whole = license_scan.LICENSES[name]
+    opening = whole.split("\n\n")[0]
+    last = {"MIT": "IN THE SOFTWARE", "ISC": "PERFORMANCE OF THIS SOFTWARE", "Apache-2.0 header": "under the License", "GPL header": "gnu.org/licenses"}
+    (found, coverage, start, end), = index.scan(f"Before it.\n{whole}\nAfter it.", 0.8)
+    assert (found, coverage, start) == (name, 1, 11) and f"Before it.\n{whole}"[:end].endswith(last.get(name, "SUCH DAMAGE"))
+    (found, coverage, start, end), = index.scan(f"Before it.\n{opening}\nAfter it.", 0.8)
+    assert found == name.removesuffix("-3-Clause") and coverage < 0.7 and (start, end) == (11, 11 + len(opening.rstrip(".,")))
+
+
 def test_quality_counts_and_verdicts(spark):
     rows = odd_texts() + [(99, " ".join(f"good{i}" for i in range(60)), "", 0), (98, " ".join(f"bad{i}###" for i in range(60)), "", 0)]
     want = []
