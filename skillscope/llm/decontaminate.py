@@ -3,11 +3,14 @@
 An item that may differ in e characters is split into e + 1 pieces: by the
 pigeonhole principle, one of them stands unchanged in every copy within that
 budget. One pass over a text finds all pieces of all items, and Myers'
-bit-parallel edit distance verifies the place around each hit.
+bit-parallel edit distance verifies the place around each hit. Short items
+are found as whole words without edits: with edits, or inside longer words,
+they would match by chance.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import reduce
 
@@ -19,9 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ERROR_RATE = 0.05
-LEAST_CHARS = 40       # shorter items say too little to be evidence
+LEAST_CHARS = 40       # shorter items must stand unchanged and between word boundaries
 LEAST_PIECE = 14
 BLOCK_CHARS = 8_000_000  # of items held by a worker at once
+# Letters and digits of scripts that part words; Thai, Lao, Burmese, Khmer, Chinese and Japanese do not.
+WORD = re.compile(r"[^\W\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 LEAK = "item_id long, start long, end long, distance long"
 
 
@@ -37,6 +42,11 @@ def error_budget(length: int, rate: float) -> int:
     return max(0, min(int(length * rate), length // LEAST_PIECE - 1))
 
 
+def inside_word(text: str, at: int) -> bool:
+    """Whether the characters before and after position ``at`` belong to one word."""
+    return 0 < at < len(text) and bool(WORD.match(text, at - 1) and WORD.match(text, at))
+
+
 def closest(pattern: str, text: str) -> tuple[int, int]:
     """(distance, end) of the substring of text closest to the pattern, the first end if several tie.
 
@@ -64,8 +74,10 @@ class ItemFinder:
     """All pieces of a block of items in one automaton."""
 
     def __init__(self, items: list[tuple[int, str]], rate: float):
-        self.items = [(item_id, normalized(text)) for item_id, text in items]
-        self.budgets = [error_budget(len(text), rate) for _, text in self.items]
+        texts = [(item_id, normalized(text)) for item_id, text in items]
+        texts = [(item_id, text if len(text) >= LEAST_CHARS else text.strip()) for item_id, text in texts]
+        self.items = [(item_id, text) for item_id, text in texts if text]
+        self.budgets = [error_budget(len(text), rate) if len(text) >= LEAST_CHARS else 0 for _, text in self.items]
         self.pieces = ahocorasick.Automaton()
         for n, ((_, text), errors) in enumerate(zip(self.items, self.budgets)):
             cuts = np.linspace(0, len(text), errors + 2).astype(int).tolist()
@@ -87,6 +99,8 @@ class ItemFinder:
                 errors, at = self.budgets[n], last + 1 - piece_end
                 if last < done.get(n, 0):
                     continue
+                if len(item) < LEAST_CHARS and (inside_word(text, at) or inside_word(text, last + 1)):
+                    continue
                 if at >= 0 and text.startswith(item, at):
                     done[n] = at + len(item)
                     yield item_id, at, at + len(item), 0
@@ -102,7 +116,7 @@ class ItemFinder:
 
 def item_blocks(items: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]]]:
     """The items in blocks of about ``block_chars`` characters, each small enough to broadcast."""
-    items = items.select("item_id", "text").where(F.char_length("text") >= LEAST_CHARS)
+    items = items.select("item_id", "text").where("text is not null")
     blocks = 1 + (items.agg(F.sum(F.char_length("text"))).first()[0] or 0) // block_chars
     for block in range(blocks):
         yield [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().orderBy("item_id", "text").collect()]
@@ -112,8 +126,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, rate: float = ERROR_RATE, bloc
     """Every place of docs (doc_id, text) that holds an item (item_id, text): (doc_id, item_id, start, end, distance).
 
     An item may differ in up to ``rate`` of its characters; upper and lower case
-    and kinds of white space count as equal. Items under 40 characters, null texts and other
-    columns are ignored. Repeated documents and items each give their own rows.
+    and kinds of white space count as equal. Items under 40 characters are found only unchanged
+    and as whole words. Null and blank items, null texts and other columns are ignored.
+    Repeated documents and items each give their own rows.
     """
     def found_in(block):
         def scan(batches):

@@ -162,6 +162,15 @@ def test_items_are_found_with_edits_and_nothing_else(spark):
     assert decontaminate.without_leaks(docs, items.limit(0)).count() == len(texts)
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    texts = ["Quiz: what is\n2+2? Four.", "what is 2+2", "Concatenate a cat, cat", "我问中国的首都是哪里？他说", "catalog", None]
+    docs = frame(spark, [(i, t, "mine", 1) for i, t in enumerate(texts)])
+    items = spark.createDataFrame([(1, "What is 2+2?\n"), (2, "cat"), (3, "中国的首都是哪里"), (4, " "), (5, "")], "item_id long, text string")
+    found = sorted(map(tuple, decontaminate.find_leaks(docs, items).collect()))
+    assert found == [(0, 1, 6, 18, 0), (2, 2, 14, 17, 0), (2, 2, 19, 22, 0), (3, 3, 2, 10, 0)]
+    assert sorted(r.doc_id for r in decontaminate.without_leaks(docs, items).collect()) == [1, 4, 5]
+
+
 def test_license_notices(spark):
     notice = license_scan.LICENSES["MIT"].replace("free of charge, ", "").replace("merge", "mix")
     texts = [None, "", "Some words.\nReleased under the MIT License.", "Copyright someone.\n" + notice + "\nThe end.", "A license to write about any license."]
