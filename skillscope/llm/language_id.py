@@ -62,13 +62,14 @@ def cluster(rows: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
 
 
 def fit(labelled: DataFrame, clusters: int = 4, rows_per_language: int = 800) -> LanguageModel:
-    """Learn from columns text and lang, using about ``rows_per_language`` rows of each language.
+    """Learn from columns text and lang, using about ``rows_per_language`` different texts of each language.
 
-    Rows without a language or text teach nothing. The sample is taken by a hash
-    of the text, so it is the same on every run.
+    Rows without a language or text teach nothing, and copies of a text count once. The
+    sample is taken by a hash of the text, so it is the same on every run.
     """
     labelled = labelled.select("text", "lang").where("lang is not null and text is not null")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    texts = labelled.select("lang", F.xxhash64("text").alias("text")).distinct()
+    sizes = {r["lang"]: r["count"] for r in texts.groupBy("lang").count().collect()}
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, rows_per_language / n))]) if sizes else None
 
     @F.pandas_udf("binary")
@@ -77,7 +78,7 @@ def fit(labelled: DataFrame, clusters: int = 4, rows_per_language: int = 800) ->
 
     if not sizes:
         return LanguageModel([], np.zeros((0, DIMENSIONS), np.float32), np.ones(DIMENSIONS, np.float32))
-    picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).distinct()
     rows = picked.select("lang", counts("text").alias("counts")).toPandas().sort_values(["lang", "counts"])
     matrix = np.stack([np.frombuffer(x, np.float32) for x in rows["counts"]]) if len(rows) else np.zeros((0, DIMENSIONS), np.float32)
     idf = np.log((1 + len(matrix)) / (1 + (matrix > 0).sum(axis=0))).astype(np.float32) + 1

@@ -257,6 +257,14 @@ def test_language_of_held_out_texts(spark):
     assert language_id.predict(docs, model, max_distance=0.9).where("doc_id = 5").first().lang_pred == "und"
 
 
+def test_copies_do_not_hide_a_language(spark):
+    rng = random.Random(8)
+    few = [language_text(rng, "aa") for _ in range(3)]
+    known = [(text, "aa") for text in few * 200] + [(language_text(rng, "oo"), "oo") for _ in range(40)]
+    model = language_id.fit(spark.createDataFrame(known, "text string, lang string"), clusters=50, rows_per_language=5)
+    assert model.languages.count("aa") == 3  # one centroid for each different text
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(7)
 
