@@ -57,10 +57,11 @@ def _batch_path(base: str, batch_id: int) -> str:
 # ---------------------------------------------------------------- current postings
 
 def stream_current_postings(spark: SparkSession, source_dir: str, store_dir: str,
-                            checkpoint_dir: str, trigger: dict | None = None):
+                            checkpoint_dir: str, trigger: dict | None = None,
+                            files_per_batch: int = 1):
     """Keep ``store_dir`` equal to the current postings of all feed rows seen."""
     store = CurrentStore(spark, store_dir)
-    writer = (read_feed(spark, source_dir).writeStream
+    writer = (read_feed(spark, source_dir, files_per_batch).writeStream
               .foreachBatch(lambda df, batch_id: store.merge(df))
               .option("checkpointLocation", checkpoint_dir))
     return _run(writer, trigger)
@@ -80,13 +81,14 @@ def row_digest(cols: list[str]) -> F.Column:
 
 
 def stream_prepare_postings(spark: SparkSession, source_dir: str, out_dir: str,
-                            checkpoint_dir: str, rules: TextRules, trigger: dict | None = None):
+                            checkpoint_dir: str, rules: TextRules, trigger: dict | None = None,
+                            files_per_batch: int = 1):
     """Append cleaned rows to ``out_dir``, dropping exact repeats across the whole feed.
 
     The de-duplication state holds one 32-byte digest per distinct raw row
     (kept in the RocksDB state store), not the rows themselves.
     """
-    feed = read_feed(spark, source_dir)
+    feed = read_feed(spark, source_dir, files_per_batch)
     unique = (feed.withColumn("_row", row_digest(POSTING_COLUMNS))
               .dropDuplicates(["_row"]).drop("_row"))
     writer = (prepare_rows(unique, rules).writeStream.format("parquet")
@@ -99,7 +101,8 @@ def stream_prepare_postings(spark: SparkSession, source_dir: str, out_dir: str,
 
 def stream_role_skill_demand(spark: SparkSession, source_dir: str, store_dir: str, out_dir: str,
                              checkpoint_dir: str, target_roles: DataFrame, catalog: DataFrame,
-                             top_n: int = 10, trigger: dict | None = None):
+                             top_n: int = 10, trigger: dict | None = None,
+                             files_per_batch: int = 1):
     """After each micro-batch, write the target roles' demand over the updated store.
 
     Re-scrapes replace a posting's earlier version because demand is always
@@ -113,7 +116,7 @@ def stream_role_skill_demand(spark: SparkSession, source_dir: str, store_dir: st
         demand = market.skill_demand(store.current(), roles, catalog, top_n)
         demand.write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
 
-    writer = (read_feed(spark, source_dir).writeStream.foreachBatch(apply)
+    writer = (read_feed(spark, source_dir, files_per_batch).writeStream.foreachBatch(apply)
               .option("checkpointLocation", checkpoint_dir))
     return _run(writer, trigger)
 
@@ -142,7 +145,8 @@ def daily_listings(store_raw: DataFrame, late_days: int = 10) -> DataFrame:
 
 
 def stream_daily_listings(spark: SparkSession, source_dir: str, store_dir: str, out_dir: str,
-                          checkpoint_dir: str, trigger: dict | None = None):
+                          checkpoint_dir: str, trigger: dict | None = None,
+                          files_per_batch: int = 1):
     """After each micro-batch, rewrite the day-by-domain counts (late rows update old days)."""
     store = CurrentStore(spark, store_dir)
 
@@ -150,7 +154,7 @@ def stream_daily_listings(spark: SparkSession, source_dir: str, store_dir: str,
         store.merge(df)
         daily_listings(store.raw()).write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
 
-    writer = (read_feed(spark, source_dir).writeStream.foreachBatch(apply)
+    writer = (read_feed(spark, source_dir, files_per_batch).writeStream.foreachBatch(apply)
               .option("checkpointLocation", checkpoint_dir))
     return _run(writer, trigger)
 
@@ -171,7 +175,8 @@ def batch_alerts(rows: DataFrame, roles: DataFrame) -> DataFrame:
 
 
 def stream_role_alerts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                       target_roles: DataFrame, trigger: dict | None = None):
+                       target_roles: DataFrame, trigger: dict | None = None,
+                       files_per_batch: int = 1):
     """Write each (role, job_id) alert once, in the first micro-batch in which it matches.
 
     When an older scrape of it arrives later, a row marked ``correction`` follows with the earlier
@@ -190,7 +195,7 @@ def stream_role_alerts(spark: SparkSession, source_dir: str, out_dir: str, check
                      .withColumn("correction", F.col("_known").isNotNull()).drop("_known"))
         fresh.write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
 
-    writer = (read_feed(spark, source_dir).writeStream.foreachBatch(apply)
+    writer = (read_feed(spark, source_dir, files_per_batch).writeStream.foreachBatch(apply)
               .option("checkpointLocation", checkpoint_dir))
     return _run(writer, trigger)
 
@@ -225,7 +230,8 @@ def all_batches(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def stream_candidate_readiness(spark: SparkSession, source_dir: str, out_dir: str,
                                checkpoint_dir: str, current: DataFrame, catalog: DataFrame,
-                               aliases: DataFrame, top_n: int = 10, trigger: dict | None = None):
+                               aliases: DataFrame, top_n: int = 10, trigger: dict | None = None,
+                               files_per_batch: int = 1):
     """Score candidates as their profiles arrive against a snapshot of the postings.
 
     The snapshot is the per-title skill counts of the current postings,
@@ -241,7 +247,7 @@ def stream_candidate_readiness(spark: SparkSession, source_dir: str, out_dir: st
         s.select("candidate_id", "score", "level", "kind", "match_score") \
             .write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
 
-    writer = (read_feed(spark, source_dir, schema=CANDIDATE_SCHEMA).writeStream.foreachBatch(apply)
+    writer = (read_feed(spark, source_dir, files_per_batch, schema=CANDIDATE_SCHEMA).writeStream.foreachBatch(apply)
               .option("checkpointLocation", checkpoint_dir))
     return _run(writer, trigger)
 
