@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillscope.llm import (
-    byte_bpe, chat_format, decontaminate, language_id, license_scan, quality_classifier, quality_rules, shingle_join, suffix_dedup, url_rules,
+    byte_bpe, centroid_clusters, chat_format, decontaminate, language_id, license_scan, quality_classifier, quality_rules, shingle_join, suffix_dedup,
+    top_matches, url_rules,
 )
 
 
@@ -99,3 +100,14 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages that earlier documents hold."""
     return suffix_dedup.without_repeats(table(spark, data_dir, "documents").select("doc_id", "text")).select(
         "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k-means cluster of every embedding vector, with how tight the clusters are."""
+    return centroid_clusters.with_inertia(centroid_clusters.cluster(table(spark, data_dir, "embeddings")))
+
+
+def vector_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors most similar to each hundredth one, searched among all."""
+    vectors = table(spark, data_dir, "embeddings")
+    return top_matches.top_matches(vectors.where("vec_id % 100 = 0"), vectors)
