@@ -20,6 +20,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skillscope.llm.tables import pieces
+
 # The vocabulary's published split pattern: one match is one pre-token.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 100_000
@@ -62,9 +64,11 @@ def own_part(chunk: str, number: int, overlap: int) -> str:
     return chunk[first:next_break(chunk, overlap) if overlap < len(chunk) else len(chunk)]
 
 
-def encode(docs: DataFrame, ranks: bytes, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+def encode(docs: DataFrame, ranks: bytes, chunk_chars: int = CHUNK_CHARS, and_decode: bool = False) -> DataFrame:
     """Token ids of every text: (doc_id, ids), ids as little-endian unsigned 32-bit integers.
 
+    With ``and_decode`` also ``decoded``, the bytes that the ids stand for, from the same pass over the texts.
+
     One row comes back for each row given, repeated ids included. A null or
     empty text gives no ids. Other columns are ignored. Texts of more than
     ``chunk_chars`` characters are encoded as chunks spread over the cluster,
@@ -78,9 +82,12 @@ def encode(docs: DataFrame, ranks: bytes, chunk_chars: int = CHUNK_CHARS) -> Dat
 
     def encode_rows(batches):
         bpe = encoder()
-        for batch in batches:
-            ids = [bpe.encode_to_numpy(t, disallowed_special=()).astype("<u4").tobytes() for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+        for batch in pieces(batches):
+            ids = [bpe.encode_to_numpy(t, disallowed_special=()).astype("<u4") for t in batch.column("text").to_pylist()]
+            columns = {"doc_id": batch.column("doc_id"), "ids": pa.array([i.tobytes() for i in ids], pa.binary())}
+            if and_decode:
+                columns["decoded"] = pa.array([bpe.decode_bytes(i.tolist()) for i in ids], pa.binary())
+            yield pa.RecordBatch.from_pydict(columns)
 
     def cut(batches):
         for batch in batches:
@@ -108,8 +115,9 @@ def encode(docs: DataFrame, ranks: bytes, chunk_chars: int = CHUNK_CHARS) -> Dat
     whole = (chunks.mapInArrow(encode_chunks, "digest string, number long, part binary")
              .groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("number", "part"))).alias("parts"))
              .select("digest", joined("parts.part").alias("ids")))
-    return (docs.where(~long).mapInArrow(encode_rows, "doc_id long, ids binary")
-            .unionByName(long_docs.select("doc_id", "digest").join(whole, "digest").select("doc_id", "ids")))
+    short = docs.where(~long).mapInArrow(encode_rows, "doc_id long, ids binary" + (", decoded binary" if and_decode else ""))
+    joined_docs = long_docs.select("doc_id", "digest").join(whole, "digest").select("doc_id", "ids")
+    return short.unionByName(decode(joined_docs, ranks) if and_decode else joined_docs)
 
 
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
@@ -118,7 +126,7 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
 
     def decode_rows(batches):
         tokens = {rank: token for token, rank in parse_ranks(sent.value).items()}
-        for batch in batches:
+        for batch in pieces(batches):
             texts = [b"".join(map(tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist())) for ids in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])
 

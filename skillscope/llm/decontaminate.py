@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 
 ERROR_RATE = 0.05
 LEAST_CHARS = 40       # shorter items must stand unchanged and between word boundaries
-LEAST_PIECE = 14
-BLOCK_CHARS = 8_000_000  # of items held by a worker at once
+BLOCK_CHARS = 2_000_000  # of items held by a worker at once
 # Letters and digits of scripts that part words; Thai, Lao, Burmese, Khmer, Chinese and Japanese do not.
 WORD = re.compile(r"[^\W\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 LEAK = "item_id long, start long, end long, distance long"
@@ -39,7 +38,8 @@ def normalized(text: str) -> str:
 
 
 def error_budget(length: int, rate: float) -> int:
-    return max(0, min(int(length * rate), length // LEAST_PIECE - 1))
+    """Edits allowed in an item; at least one character is left for each piece."""
+    return max(0, min(int(length * rate), length - 1))
 
 
 def inside_word(text: str, at: int) -> bool:
@@ -146,9 +146,10 @@ def without_leaks(docs: DataFrame, items: DataFrame, rate: float = ERROR_RATE, b
     """The rows of docs, all columns kept, whose text holds no item."""
     def clean(block) -> Column:
         @F.pandas_udf("boolean")
-        def free(texts: pd.Series) -> pd.Series:
+        def free(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             finder = ItemFinder(block, rate)
-            return pd.Series([next(finder.leaks(t), None) is None for t in texts], dtype=bool)
+            for texts in batches:
+                yield pd.Series([next(finder.leaks(t), None) is None for t in texts], dtype=bool)
         return free("text")
 
     return reduce(DataFrame.where, map(clean, item_blocks(items, block_chars)), docs)

@@ -50,12 +50,17 @@ def statistics(text: str | None) -> tuple[float, ...]:
     )
 
 
-def with_statistics(docs: DataFrame, *keep: str) -> DataFrame:
-    """The kept columns and one double column per statistic of the column text."""
+def measured(text: str) -> Column:
+    """The statistics of a text column as a struct of doubles."""
     @F.pandas_udf(", ".join(f"{name} double" for name in STATISTICS))
-    def measured(texts: pd.Series) -> pd.DataFrame:
+    def measure(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([statistics(t) for t in texts], columns=STATISTICS, dtype=float)
 
+    return measure(text)
+
+
+def with_statistics(docs: DataFrame, *keep: str) -> DataFrame:
+    """The kept columns and one double column per statistic of the column text."""
     return docs.select(*keep, measured("text").alias("measured")).select(*keep, "measured.*")
 
 
@@ -72,8 +77,8 @@ def tree_paths(printed: str) -> set[Rule]:
     return rules
 
 
-def holds(rule: Rule) -> Column:
-    parts = [F.col(STATISTICS[i]) <= at if sign == "<=" else F.col(STATISTICS[i]) > at for i, sign, at in rule]
+def holds(rule: Rule, within: str = "") -> Column:
+    parts = [F.col(within + STATISTICS[i]) <= at if sign == "<=" else F.col(within + STATISTICS[i]) > at for i, sign, at in rule]
     return reduce(Column.__and__, parts)
 
 
@@ -107,9 +112,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 6000, trees: int = 1
         rows.unpersist()
 
 
-def score_column(model: RuleModel) -> Column:
-    """The model as a column expression over the statistics: the chance of label 1."""
-    total = reduce(Column.__add__, [F.when(holds(rule), weight).otherwise(0.0) for rule, weight in model.rules], F.lit(model.intercept))
+def score_column(model: RuleModel, within: str = "") -> Column:
+    """The model as a column expression over the statistics: the chance of label 1. ``within`` is the prefix of their names."""
+    total = reduce(Column.__add__, [F.when(holds(rule, within), weight).otherwise(0.0) for rule, weight in model.rules], F.lit(model.intercept))
     return 1 / (1 + F.exp(-total))
 
 
@@ -121,5 +126,5 @@ def score(docs: DataFrame, model: RuleModel, threshold: float = 0.3) -> DataFram
 
 def keep_good(docs: DataFrame, model: RuleModel, threshold: float = 0.3) -> DataFrame:
     """The rows of docs, all columns kept, whose text scores at least ``threshold``."""
-    own = with_statistics(docs.select(F.struct("*").alias("row"), "text"), "row")
-    return own.where(score_column(model) >= threshold).select("row.*")
+    spare = "measured_" + "_".join(docs.columns)  # no column has this name
+    return docs.withColumn(spare, measured("text")).where(score_column(model, f"`{spare}`.") >= threshold).drop(spare)

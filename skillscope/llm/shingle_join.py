@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillscope.llm.shingles import RATIO, mixed, shingle_set
-from skillscope.llm.tables import connected_components, rows_with_ids
+from skillscope.llm.tables import connected_components, pieces, rows_with_ids
 from skillscope.session import written
 
 PERCENT = 75
@@ -128,14 +128,14 @@ def batched(rows: Iterator[tuple[np.ndarray, ...]], names: list[str], size: int
 
 
 def texts_of(batches) -> Iterator[tuple[int, str | None]]:
-    for batch in batches:
+    for batch in pieces(batches):
         yield from zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
 
 
 def set_table(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, low, high): size and 128-bit digest of every document's set."""
     def digest(batches):
-        for batch in batches:
+        for batch in pieces(batches):
             sets = [shingle_set(t) for t in batch.column("text").to_pylist()]
             low, high = ([int(s.sum() if not k else mixed(s * RATIO).sum()) - (1 << 63) for s in sets] for k in (0, 1))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64())],
@@ -158,7 +158,8 @@ def families(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
 
     Documents that share enough keys with the first document under these keys come
     together at once. After that, a document joins every other group that shares enough keys with it.
-    The work follows the number of keys, not of pairs.
+    Documents that share too few keys with all others together, such as those that only have one passage in
+    common, cannot be similar to any and leave before groups meet.
     """
     sent = docs.sparkSession.sparkContext.broadcast(common)
 
@@ -174,7 +175,9 @@ def families(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
     near = met.where("doc_id <> first").groupBy("first", "doc_id", "demand").agg(enough.alias("enough")).where("enough").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
     near = written(near, "near")
     group = connected_components(near)
-    grouped = met.join(group, met["doc_id"] == group["node"], "left").select("key", "doc_id", "demand", F.coalesce("component", "doc_id").alias("group"))
+    own_keys = Window.partitionBy("doc_id", "demand")
+    grouped = met.join(group, met["doc_id"] == group["node"], "left").select(
+        "key", "doc_id", "demand", F.coalesce("component", "doc_id").alias("group"), F.count("*").over(own_keys).alias("shared")).where("shared >= floor(demand / 1024)").drop("shared")
     others = grouped.groupBy("key").agg(F.collect_set("group").alias("groups")).where(F.size("groups") > 1)
     across = grouped.join(others, "key").select("doc_id", "demand", "group", F.explode("groups").alias("other")).where("group <> other").groupBy(
         "doc_id", "demand", "other").agg(enough.alias("enough")).where("enough").select(F.col("other").alias("a"), F.col("doc_id").alias("b"))
@@ -187,7 +190,7 @@ def verified_links(docs: DataFrame, family: DataFrame, percent: int, block_bytes
     A family too large for one task is dealt into blocks, and every two blocks are compared in a task of their own.
     """
     def shingle_sets(batches):
-        for batch in batches:
+        for batch in pieces(batches):
             sets = [shingle_set(t).tobytes() for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 

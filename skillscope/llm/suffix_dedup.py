@@ -112,6 +112,13 @@ def repeated_starts(owners: np.ndarray, pieces: list[bytes]) -> np.ndarray:
     return np.sort(order[smallest < owner])
 
 
+def character_edge(text: bytes, at: int, step: int) -> int:
+    """The nearest position from ``at`` on, in steps of 1 or -1, that parts two characters of UTF-8 text."""
+    while at < len(text) and text[at] & 0xC0 == 0x80:
+        at += step
+    return at
+
+
 def joined_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of sorted spans as disjoint spans that do not touch."""
     reach = np.maximum.accumulate(ends)
@@ -223,9 +230,8 @@ def without_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFram
         for text, bounds in zip(raws, cuts):
             starts, ends = joined_spans(np.array(bounds[::2]), np.array(bounds[1::2]))
             if whole_characters:
-                inner = [b & 0xC0 == 0x80 for b in text] + [False]
-                starts = np.array([next(i for i in range(a, len(inner)) if not inner[i]) for a in starts.tolist()])
-                ends = np.array([next(i for i in range(b, -1, -1) if not inner[i]) for b in ends.tolist()])
+                starts = np.array([character_edge(text, at, 1) for at in starts.tolist()])
+                ends = np.array([character_edge(text, at, -1) for at in ends.tolist()])
             rows.append((b"".join(text[a:b] for a, b in zip([0, *ends.tolist()], [*starts.tolist(), len(text)])), len(starts)))
         return pd.DataFrame(rows, columns=["kept", "n_spans"])
 

@@ -295,3 +295,46 @@ def test_empty_tables(spark):
         url_rules.judge(spark.createDataFrame([], "page_id long, url string"), spark.createDataFrame([], "host string, path string, verdict string")),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_items_just_long_enough_for_edits_have_their_whole_budget(spark):
+    item = "how many of the seven bridges were closed"
+    assert len(item) == 41
+    changed = item.replace("many", "mxny").replace("bridges", "brxdges")
+    docs = spark.createDataFrame([(1, f"so {changed} then"), (2, f"so {changed.replace('closed', 'clxsed')} then")], "doc_id long, text string")
+    items = spark.createDataFrame([(5, item)], "item_id long, text string")
+    assert [tuple(r) for r in decontaminate.find_leaks(docs, items).collect()] == [(1, 5, 3, 44, 2)]
+
+
+def test_leaks_equal_comparing_every_place(spark):
+    rng = random.Random(8)
+    items = [(i, " ".join(random_words(rng, rng.randrange(9, 14), 60))) for i in range(12)]
+    texts = []
+    for n in range(60):
+        copy = list(items[n % 12][1])
+        for _ in range(n % 5):
+            copy[rng.randrange(len(copy))] = rng.choice("ab ")
+        texts.append((n, " ".join(random_words(rng, 15, 60)) + " " + "".join(copy) + " " + " ".join(random_words(rng, 15, 60))))
+
+    def near(item, text):  # the least edits from the item to any part of the text, by the plain table
+        row = [0] * (len(text) + 1)
+        for i, a in enumerate(item, 1):
+            last, row = row, [i]
+            for j, b in enumerate(text, 1):
+                row.append(min(last[j - 1] + (a != b), last[j] + 1, row[-1] + 1))
+        return min(row)
+
+    want = {(n, i) for n, text in texts for i, item in items if near(item, text) <= int(len(item) * 0.05)}
+    found = decontaminate.find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want and len(want) > 20
+
+
+def test_documents_with_one_passage_in_common_are_no_family(spark):
+    sizes = []
+    for n in (100, 200):
+        rng = random.Random(n)
+        passage = " ".join(random_words(rng, 60, 9999))
+        docs = spark.createDataFrame([(i, " ".join(random_words(rng, 200, 10**6)) + " " + passage) for i in range(n)], "doc_id long, text string")
+        families = shingle_join.families(docs, np.zeros(0, np.uint64), 75)
+        sizes.append(families.count())
+    assert sizes == [0, 0]
