@@ -8,6 +8,9 @@ shipped to every task.
 
 from __future__ import annotations
 
+import json
+from zlib import crc32
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,12 +58,36 @@ def first_rows(catalog: DataFrame) -> list:
     return out
 
 
-def literal_map(pairs: list[tuple]) -> Column:
-    """A map literal from (key, value) pairs; lookups use ``try_element_at``."""
-    if not pairs:
-        return F.create_map().cast("map<string,string>")
-    return F.create_map(*[F.lit(x) for kv in pairs for x in kv])
+class HashIndex:
+    """Entries of a vocabulary as one literal, from which expressions take those of a key.
+
+    The literal is a list of buckets, and a key's hash names its bucket, so a lookup costs the
+    same for a hundred entries as for a hundred thousand, without a join. (A map literal is
+    searched from its start for every row.)
+    """
+
+    def __init__(self, entries: list[tuple], fields: str):
+        """``fields`` declares the entries, ``key string`` first."""
+        names = [f.split()[0] for f in fields.split(", ")]
+        self.size = 1 << len(entries).bit_length()
+        buckets: list[list[dict]] = [[] for _ in range(self.size)]
+        for entry in entries:
+            buckets[crc32(entry[0].encode()) % self.size].append(dict(zip(names, entry)))
+        self.buckets = F.from_json(F.lit(json.dumps(buckets)), f"array<array<struct<{fields.replace(' ', ':').replace(',:', ',')}>>>")
+
+    def entries(self, key: Column) -> Column:
+        """The entries with this key, as an array."""
+        bucket = F.get(self.buckets, (F.crc32(key.cast("binary")) % self.size).cast("int"))
+        return F.filter(bucket, lambda entry: entry["key"] == key)
+
+
+def literal_map(pairs: list[tuple]) -> HashIndex:
+    """Text keys with values of one type, for ``lookup``. Of several values for a key, the first counts."""
+    kind = {int: "bigint" if any(abs(v) >= 1 << 31 for _, v in pairs if isinstance(v, int)) else "int", float: "double"}.get(
+        type(pairs[0][1]) if pairs else str, "string")
+    return HashIndex(pairs, f"key string, value {kind}")
 
 
-def lookup(mapping: Column, key: Column) -> Column:
-    return F.try_element_at(mapping, key)
+def lookup(mapping: HashIndex, key: Column) -> Column:
+    """The key's value, or null."""
+    return F.get(mapping.entries(key), F.lit(0))["value"]

@@ -514,7 +514,7 @@ def next_skill_to_learn(inputs: GapInputs) -> DataFrame:
     order = literal_map([(key, -ordinal) for key, (ordinal, _) in labels.items()])
     zero = F.lit(0).cast("long")
     gains = F.transform(F.array_except(F.array_union(F.map_keys(near), F.map_keys(alone)), F.col("held")), lambda k: F.struct(
-        (F.coalesce(lookup(near, k), zero) + F.coalesce(lookup(alone, k), zero)).alias("n"), lookup(order, k).alias("order"), k.alias("key")))
+        (F.coalesce(F.try_element_at(near, k), zero) + F.coalesce(F.try_element_at(alone, k), zero)).alias("n"), lookup(order, k).alias("order"), k.alias("key")))
     best = solved.select("role_key", "held", "n_open", F.array_max(gains).alias("best"))
     names = literal_map([(key, skill) for key, (_, skill) in labels.items()])
     return people.join(best, ["role_key", "held"], "left").select(

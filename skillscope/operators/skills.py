@@ -9,21 +9,21 @@ Two matchers exist on purpose:
 * substring tagging (corpus report): a short-list term counts when it occurs
   anywhere in the cleaned text, so 'java' is found inside 'javascript'.
 
-Both are projections of JVM expressions. Boundary tagging first indexes each
-description's letter/digit tokens against the catalog's tokens, so the exact
-regex runs only for the few terms whose tokens all occur in the posting.
+Both are projections of JVM expressions. Boundary tagging looks each
+letter/digit token of a description up in an index of the catalog's terms, so
+the exact regex runs only for the few terms that share such a token.
 """
 
 from __future__ import annotations
 
 import re
-from functools import reduce
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillscope.functions.text import col_of, regex_quote, strip
-from skillscope.functions.vocab import catalog_skills, first_rows, literal_map, lookup
+from skillscope.functions.vocab import HashIndex, catalog_skills, first_rows, literal_map, lookup
 from skillscope.sources.tables import collect_vocabulary
 
 ASCII_ALNUM_BOUNDARY = ("(?<![a-z0-9])", "(?![a-z0-9])")
@@ -40,43 +40,32 @@ def term_tokens(term: str) -> list[str]:
     return ALNUM_RUN.findall(term)
 
 
-def text_tokens(lowered: Column, vocabulary: list[str]) -> Column:
-    """Distinct ASCII letter/digit runs of the text that occur in ``vocabulary``.
-
-    One split pass over the text and one hash intersection with the term
-    vocabulary; the result is a handful of tokens per posting.
-    """
-    return F.array_intersect(F.split(lowered, "[^a-z0-9]+"),
-                             F.array(*[F.lit(t) for t in vocabulary]).cast("array<string>"))
+def index_token(term: str, uses: Counter) -> str | None:
+    """The token that a term is looked up by: the one fewest terms have, of these the longest."""
+    return min(term_tokens(term), key=lambda t: (uses[t], -len(t), t), default=None)
 
 
-def boundary_tags(lowered: str | Column, skills: list[tuple[str, int]],
-                  present: str | Column | None = None) -> Column:
-    """Array of the skills named in already lower-cased text, in catalog order.
+def named_skills(lowered: str | Column, names: list[tuple[str, str]]) -> Column:
+    """The skills whose names stand in already lower-cased text as whole terms, in the order of ``names`` (name, skill).
 
-    A term occurring with no ASCII letter or digit on either side has each of
-    its letter/digit runs as a whole token of the text. So a term is tested
-    only when all its tokens are ``present`` (see ``text_tokens``); a term that
-    is a single token needs no further test, and others are confirmed with
-    their boundary regex. Terms without any letter or digit fall back to a
-    ``contains`` guard.
+    A name with no ASCII letter or digit on either side has each of its letter/digit runs as a whole token of
+    the text. So names are indexed by one of their tokens, and only those found under a token of the text are
+    tested with their boundary regex; one that is a single token needs no test. The cost follows the text and what it
+    names, not the number of names. Names without any letter or digit are tested on every text.
     """
     text = col_of(lowered)
-    tokens_present = col_of(present) if present is not None else None
-    hits = [F.when(term_named(text, skill.lower(), tokens_present), F.lit(skill)) for skill, _ in skills]
-    if not hits:
-        return F.array().cast("array<string>")
-    return F.array_compact(F.array(*hits))
-
-
-def term_named(text: Column, term: str, tokens_present: Column | None = None) -> Column:
-    """Whether lower-cased text holds the lower-case term as a whole term."""
-    toks = term_tokens(term)
-    regex = text.rlike(boundary_pattern(term))
-    if not toks or tokens_present is None:
-        return text.contains(term) & regex
-    guard = reduce(Column.__and__, [F.array_contains(tokens_present, tok) for tok in dict.fromkeys(toks)])
-    return guard if toks == [term] else guard & regex
+    names = [(position, name.lower(), skill) for position, (name, skill) in enumerate(names)]
+    uses = Counter(t for _, name, _ in names for t in set(term_tokens(name)))
+    index = HashIndex([(index_token(name, uses), position, skill, None if term_tokens(name) == [name] else boundary_pattern(name))
+                       for position, name, skill in names if term_tokens(name)], "key string, position int, skill string, pattern string")
+    tokens = F.array_distinct(F.split(text, "[^a-z0-9]+"))
+    found = F.filter(F.flatten(F.transform(tokens, index.entries)), lambda e: e["pattern"].isNull() | F.rlike(text, e["pattern"]))
+    ranked = F.transform(found, lambda e: F.struct(e["position"].alias("position"), e["skill"].alias("skill")))
+    marks = [F.when(text.contains(name) & text.rlike(boundary_pattern(name)), F.struct(F.lit(position).alias("position"), F.lit(skill).alias("skill")))
+             for position, name, skill in names if not term_tokens(name)]
+    if marks:
+        ranked = F.concat(ranked, F.array_compact(F.array(*marks)))
+    return F.coalesce(F.array_distinct(F.array_sort(ranked)["skill"]), F.array().cast("array<string>"))
 
 
 def resume_skills(resumes: DataFrame, catalog: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -89,24 +78,16 @@ def resume_skills(resumes: DataFrame, catalog: DataFrame, aliases: DataFrame) ->
     for row in collect_vocabulary(aliases.select("alias", "skill"), ["alias"]):
         if row["skill"] in terms:
             terms[row["skill"]].add(row["alias"].lower())
-    vocabulary = sorted({t for names in terms.values() for name in names for t in term_tokens(name)})
     keep = [c for c in resumes.columns if c != "resume"]
     lowered = resumes.select(*keep, F.lower(F.coalesce("resume", F.lit(""))).alias("_text"))
-    indexed = lowered.select(*keep, "_text", text_tokens(F.col("_text"), vocabulary).alias("_tok"))
-    hits = [F.when(reduce(Column.__or__, [term_named(F.col("_text"), name, F.col("_tok")) for name in sorted(names)]), F.lit(skill))
-            for skill, names in terms.items()]
-    return indexed.select(*keep, F.array_compact(F.array(*hits).cast("array<string>")).alias("skills"))
+    return lowered.select(*keep, named_skills("_text", [(name, skill) for skill, names in terms.items() for name in sorted(names)]).alias("skills"))
 
 
 def tag_postings(postings: DataFrame, catalog: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Add ``skills`` (array in catalog order) to postings from their description."""
-    skills = catalog_skills(catalog)
-    vocabulary = sorted({t for s, _ in skills for t in term_tokens(s.lower())})
     keep = keep if keep is not None else [c for c in postings.columns if c != "description"]
     lowered = postings.select(*keep, F.lower(F.col("description")).alias("_dl"))
-    indexed = lowered.select(*keep, "_dl", text_tokens(F.col("_dl"), vocabulary).alias("_tok"))
-    tags = boundary_tags("_dl", skills, "_tok")
-    return indexed.select(*keep, F.coalesce(tags, F.array().cast("array<string>")).alias("skills"))
+    return lowered.select(*keep, named_skills("_dl", [(skill, skill) for skill, _ in catalog_skills(catalog)]).alias("skills"))
 
 
 def tag_skills_boundary(current: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -151,8 +132,8 @@ def canonical_lookup(items: DataFrame, aliases: DataFrame, catalog: DataFrame,
     Order of resolution: alias equal to the lower-cased stripped item, alias
     equal to that text without '.', '-' and '_', catalog skill with the same
     compacted lower-case form (lowest ordinal), else the stripped item. The
-    vocabularies are small and size-checked, so they become map literals and
-    the lookup is one projection (no join, no shuffle).
+    vocabularies become hashed literals, so the lookup is one projection (no
+    join, no shuffle) that takes the same time for any number of aliases.
     """
     alias_rows = collect_vocabulary(aliases.select("alias", "skill"), ["alias"])
     by_alias = literal_map([(r["alias"], r["skill"]) for r in alias_rows])
@@ -160,13 +141,13 @@ def canonical_lookup(items: DataFrame, aliases: DataFrame, catalog: DataFrame,
     for r in first_rows(catalog):
         compact_keys.setdefault(re.sub(r"[._\-]", "", r["skill"].lower()), r["skill"])
     by_compact = literal_map(sorted(compact_keys.items()))
-    names = sorted({r["skill"] for r in first_rows(catalog)})
+    names = literal_map([(r["skill"], r["skill"]) for r in first_rows(catalog)])
     raw = strip(F.lower(F.col(item_col)))
     compact = _compact(raw)
-    canonical = F.coalesce(lookup(by_alias, raw), lookup(by_alias, compact),
-                           lookup(by_compact, compact), strip(F.col(item_col)))
+    aliased = F.array_compact(F.transform(F.array(raw, compact), lambda text: lookup(by_alias, text)))
+    canonical = F.coalesce(F.get(aliased, F.lit(0)), lookup(by_compact, compact), strip(F.col(item_col)))
     return (items.withColumn("canonical", canonical)
-            .withColumn("in_catalog", F.coalesce(F.col("canonical").isin(names), F.lit(False))))
+            .withColumn("in_catalog", lookup(names, F.col("canonical")).isNotNull()))
 
 
 def parse_candidate_skills(candidates: DataFrame) -> DataFrame:

@@ -1,14 +1,17 @@
 """Unit cases for the column rules: whitespace, placeholders, pay parsing,
 boundary and substring tagging, text cleaning, canonical names, rounding."""
 
+import random
+import re
+
 from pyspark.sql import functions as F
 
 from skillscope.functions.money import pay_lenient, pay_strict
 from skillscope.functions.text import normalize_field, strip
 from skillscope.operators.gap import percent
 from skillscope.operators.prepare import TextRules, clean_text, rewrite_terms
-from skillscope.operators.skills import boundary_tags, canonical_lookup, parse_candidate_skills, \
-    substring_tags, term_tokens, text_tokens
+from skillscope.operators.skills import boundary_pattern, canonical_lookup, named_skills, parse_candidate_skills, \
+    substring_tags
 
 
 def one_col(spark, values, expr, dtype="string"):
@@ -38,13 +41,11 @@ def test_pay_parsers(spark):
     assert lenient == [cases[v][1] for v in vals]
 
 
-SKILLS = [(s, i + 1) for i, s in enumerate(
-    ["Python", "Ruby", "SQL", "SQL Server", "Ruby on Rails", "CSS", "Tailwind CSS", "C++", "C#",
-     ".NET", "React", "Node.js", "JavaScript", "MySQL", "Excel", "Machine Learning", "R", "ASP.NET"])]
+SKILLS = ["Python", "Ruby", "SQL", "SQL Server", "Ruby on Rails", "CSS", "Tailwind CSS", "C++", "C#",
+          ".NET", "React", "Node.js", "JavaScript", "MySQL", "Excel", "Machine Learning", "R", "ASP.NET"]
 
 
-def test_boundary_tags_cases(spark):
-    vocab = sorted({t for s, _ in SKILLS for t in term_tokens(s.lower())})
+def test_named_skills_cases(spark):
     cases = {
         "React.js and Node.js": ["React", "Node.js"],
         "ReactJS, k8s, postgres": [],
@@ -61,15 +62,23 @@ def test_boundary_tags_cases(spark):
         "": [],
     }
     df = spark.createDataFrame([(k,) for k in cases], "d string").select(F.lower("d").alias("d"))
-    df = df.select("d", text_tokens(F.col("d"), vocab).alias("t"))
-    got = [r[0] for r in df.select(boundary_tags("d", SKILLS, "t")).collect()]
-    order = {s: i for s, i in SKILLS}
+    got = [r[0] for r in df.select(named_skills("d", [(s, s) for s in SKILLS])).collect()]
     for (text, want), have in zip(cases.items(), got):
-        assert have == sorted(want, key=order.get), text
-    # Same result without the token index.
-    plain = [r[0] for r in spark.createDataFrame([(k.lower(),) for k in cases], "d string")
-             .select(boundary_tags("d", SKILLS)).collect()]
-    assert plain == got
+        assert have == sorted(want, key=SKILLS.index), text
+
+
+def test_thousands_of_terms_are_tagged_like_one_regex_each(spark):
+    rng = random.Random(6)
+    words = [f"{a}{b}" for a in ("data", "web", "c", "sql", "é", "x") for b in ("", "2", "-ops", "++", " lab", ".js", "/ci")]
+    terms = list(dict.fromkeys(f"{rng.choice(words)} {rng.choice(words)}".strip() for _ in range(900)))[:500] + words + ["++", "§"]
+    terms += [f"made-up term {n}" for n in range(4000)]
+    texts = [" ".join(rng.choice([*words, "++", "§", "made-up term 17", "and", ","]) for _ in range(30)) for _ in range(60)] + ["", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "n int, d string")
+    got = dict(df.select("n", named_skills("d", [(t, t) for t in terms])).collect())
+    # The pattern has only constructs that both regex languages share.
+    tests = [(t, re.compile(boundary_pattern(t))) for t in terms]
+    for n, text in enumerate(texts):
+        assert got[n] == [t for t, pattern in tests if pattern.search(text or "")], text
 
 
 def test_clean_and_substring(spark):
