@@ -27,6 +27,7 @@ from skillscope.session import ensure_checkpoint_dir, written
 
 AREAS = ["Frontend", "Backend", "Database", "Cloud", "Tools", "Soft Skills"]
 DEFAULT_AREA = "Tools"
+ROLE_BLOCK = 1000
 WEIGHTS = {"High": 3, "Medium": 2, "Low": 1}
 
 
@@ -62,7 +63,9 @@ class GapInputs:
     """Shared building blocks of the gap jobs, built lazily from the input tables."""
 
     def __init__(self, candidates: DataFrame, current: DataFrame, catalog: DataFrame,
-                 aliases: DataFrame, top_n: int = 10, title_counts: DataFrame | None = None):
+                 aliases: DataFrame, top_n: int = 10, title_counts: DataFrame | None = None,
+                 titles: DataFrame | None = None):
+        """``titles`` may give the column title of the current postings where that is cheaper to read by itself."""
         self.candidates = candidates
         self.current = current
         self.catalog = catalog
@@ -71,6 +74,7 @@ class GapInputs:
         self._demand: DataFrame | None = None
         self._gap: DataFrame | None = None
         self.title_counts = title_counts
+        self.titles = current if titles is None else titles
 
     def people(self) -> DataFrame:
         """candidate_id, stripped role and its lower-case key."""
@@ -269,11 +273,12 @@ def role_market(inputs: GapInputs) -> DataFrame:
 def gap_report(inputs: GapInputs) -> DataFrame:
     """One row per candidate: status, held and missing skills, scores and advice."""
     s = inputs.scores()
-    market = role_market(inputs).select("role_key", "num_postings")
+    titles = inputs.titles.select(F.lower("title").alias("title_key")).distinct()
+    posted = join_roles(titles, inputs.role_keys()).select(F.col("role").alias("role_key"), F.lit(True).alias("_posted")).distinct()
     n_items = parse_candidate_skills(inputs.candidates).groupBy("candidate_id").agg(
         F.count(F.lit(1)).alias("_items"))
-    out = s.join(market, "role_key", "left").join(n_items, "candidate_id", "left")
-    status = (F.when(F.coalesce("num_postings", F.lit(0)) == 0, F.lit("no_postings"))
+    out = s.join(posted, "role_key", "left").join(n_items, "candidate_id", "left")
+    status = (F.when(F.col("_posted").isNull(), F.lit("no_postings"))
               .when(F.coalesce("_items", F.lit(0)) == 0, F.lit("no_candidate_skills"))
               .when(F.col("n_required") == 0, F.lit("no_required_skills"))
               .otherwise(F.lit("ok")))
@@ -323,28 +328,23 @@ def coaching_briefings(inputs: GapInputs) -> DataFrame:
 def role_fit(inputs: GapInputs, target_roles: DataFrame) -> DataFrame:
     """Every candidate scored against every target role that has required skills.
 
-    Target roles are a bounded vocabulary: each candidate row is expanded over
-    that list, and held skills are matched per (candidate, role) by an
-    equi-join on the canonical key.
+    The result has a row for each candidate and role by definition. Held skills
+    are matched per (candidate, role) by an equi-join on the canonical key.
     """
     roles = clean_roles(target_roles)
     demand = (skill_demand(inputs.current, roles, inputs.catalog, inputs.top_n)
               .join(inputs.required_keys(), "skill", "left").checkpoint())
     totals = demand.groupBy("role").agg(F.count(F.lit(1)).alias("n_required"),
                                         F.sum(weight_of(F.col("priority"))).alias("w_total"))
-    role_names = [r["role"] for r in collect_vocabulary(totals.select("role"), ["role"])]
+    # Candidates meet the roles block by block, so no task or row holds the whole role table.
+    blocks = 1 + totals.count() // ROLE_BLOCK
+    totals = totals.withColumn("_block", F.pmod(F.xxhash64("role"), F.lit(blocks)))
     hits = (inputs.held().join(demand, "key")
             .groupBy("candidate_id", "role").agg(
                 F.count(F.lit(1)).alias("n_have"),
                 F.sum(weight_of(F.col("priority"))).alias("w_have")))
-    if not role_names:
-        return hits.limit(0).select(
-            "candidate_id", "role", F.lit(0).alias("match_score"),
-            F.lit(0).alias("readiness_score"), F.lit("Beginner").alias("readiness_level"))
-    grid = inputs.candidates.select(
-        "candidate_id", F.explode(F.array(*[F.lit(r) for r in role_names])).alias("role"))
-    # One row per role in the size-checked role list above.
-    out = (grid.join(F.broadcast(totals), "role")
+    grid = inputs.candidates.select("candidate_id", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("_block"))
+    out = (grid.join(bounded_broadcast(totals), "_block").drop("_block")
            .join(hits, ["candidate_id", "role"], "left"))
     score = percent(F.coalesce("w_have", F.lit(0)), F.col("w_total"))
     return out.select(
@@ -434,7 +434,9 @@ def posting_matches(inputs: GapInputs, top_n: int = 10) -> DataFrame:
 
     Postings with the same role key and the same set of named skills are
     interchangeable except for job_id, so each such group is cut to its
-    ``top_n`` smallest job_ids before candidates are paired with it.
+    ``top_n`` smallest job_ids before candidates are paired with it. In the same way,
+    candidates of one role who hold the same catalog skills are solved once, as the
+    first of them.
     """
     tagged = tag_postings(inputs.current.select("job_id", "title", "description"),
                           inputs.catalog, keep=["job_id", "title"])
@@ -450,8 +452,11 @@ def posting_matches(inputs: GapInputs, top_n: int = 10) -> DataFrame:
               .checkpoint())
     group_keys = (groups.select("role_key", "skills", F.explode("skills").alias("skill"))
                   .join(inputs.required_keys(), "skill"))
-    people = inputs.people().where(F.col("role_key").isNotNull()).select("candidate_id", "role_key")
-    held = inputs.held().join(people, "candidate_id")
+    known = inputs.held().join(inputs.required_keys().select("key"), "key", "left_semi").groupBy("candidate_id").agg(
+        F.array_sort(F.collect_list("key")).alias("held"))
+    people = written(inputs.people().where(F.col("role_key").isNotNull()).select("candidate_id", "role_key").join(known, "candidate_id"), "skill-holders")
+    firsts = written(people.groupBy("role_key", "held").agg(F.min("candidate_id").alias("first")), "first-holders")
+    held = firsts.select(F.col("first").alias("candidate_id"), "role_key", F.explode("held").alias("key"))
     # A held key matches at most one named skill row of a group, so a plain
     # count is the number of named skills the candidate holds.
     overlap = (held.join(group_keys, ["role_key", "key"])
@@ -466,8 +471,8 @@ def posting_matches(inputs: GapInputs, top_n: int = 10) -> DataFrame:
                         [F.col("overlap").desc(), F.col("_first_job").asc()], top_n, "_gr")
     pairs = best_groups.select("candidate_id", "overlap", F.size("skills").alias("n_named"),
                                F.explode("job_ids").alias("job_id"))
-    ranked = top_k(pairs, ["candidate_id"], [F.col("overlap").desc(), F.col("job_id").asc()], top_n)
-    return ranked.select("candidate_id", "rank", "job_id", F.col("overlap").cast("int").alias("overlap"),
+    ranked = top_k(pairs, ["candidate_id"], [F.col("overlap").desc(), F.col("job_id").asc()], top_n).withColumnRenamed("candidate_id", "first")
+    return people.join(firsts, ["role_key", "held"]).select("candidate_id", "first").join(ranked, "first").select("candidate_id", "rank", "job_id", F.col("overlap").cast("int").alias("overlap"),
                          F.col("n_named").cast("int").alias("n_named"),
                          (F.col("overlap") / F.col("n_named")).alias("coverage"))
 

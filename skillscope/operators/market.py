@@ -50,18 +50,15 @@ def title_skill_counts(current: DataFrame, catalog: DataFrame) -> DataFrame:
             .groupBy("title_key", "skill").agg(F.count(F.lit(1)).alias("n_postings")))
 
 
-def skill_demand(current: DataFrame, roles: DataFrame, catalog: DataFrame, top_n: int = 10,
-                 small_role_set: int | None = None) -> DataFrame:
+def skill_demand(current: DataFrame, roles: DataFrame, catalog: DataFrame, top_n: int = 10) -> DataFrame:
     """Per role: the ``top_n`` catalog skills named by most matching postings, with priority."""
     per_title = title_skill_counts(current, catalog)
-    return demand_from_counts(per_title, roles, catalog, top_n, small_role_set)
+    return demand_from_counts(per_title, roles, catalog, top_n)
 
 
-def demand_from_counts(per_title: DataFrame, roles: DataFrame, catalog: DataFrame,
-                       top_n: int = 10, small_role_set: int | None = None) -> DataFrame:
+def demand_from_counts(per_title: DataFrame, roles: DataFrame, catalog: DataFrame, top_n: int = 10) -> DataFrame:
     """Skill demand per role from (title_key, skill, n_postings) counts."""
-    kwargs = {} if small_role_set is None else {"small_role_set": small_role_set}
-    per_role = (join_roles(per_title, roles, "title_key", **kwargs)
+    per_role = (join_roles(per_title, roles)
                 .groupBy("role", "skill").agg(F.sum("n_postings").alias("n_postings")))
     return rank_demand(per_role, "role", catalog, top_n)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skillscope.functions.money import pay_lenient, pay_strict
 from skillscope.functions.text import is_blank, is_placeholder, normalize_field, strip
-from skillscope.sources.tables import POSTING_COLUMNS
+from skillscope.sources.tables import POSTING_COLUMNS, VOCABULARY_LIMIT, bounded_count
 
 NORMALIZED_TEXT = ["title", "description", "pay_period", "work_type", "job_location",
                    "level", "job_domain"]
@@ -42,10 +42,10 @@ def latest_scrape(feed: DataFrame) -> DataFrame:
             .where(F.col("_rn") == 1).drop("_rn"))
 
 
-def normalize_current(rows: DataFrame) -> DataFrame:
-    """Project raw feed rows to the current-postings schema (normalized text, numeric pay)."""
+def normalize_current(rows: DataFrame, columns: list[str] = CURRENT_COLUMNS) -> DataFrame:
+    """Project raw feed rows to columns of the current-postings schema (normalized text, numeric pay)."""
     exprs = []
-    for c in CURRENT_COLUMNS:
+    for c in columns:
         if c in NORMALIZED_TEXT:
             exprs.append(normalize_field(c).alias(c))
         elif c == "pay":
@@ -55,9 +55,29 @@ def normalize_current(rows: DataFrame) -> DataFrame:
     return rows.select(*exprs)
 
 
-def current_postings(feed: DataFrame) -> DataFrame:
-    """One normalized row per job_id from its latest scrape."""
-    return normalize_current(latest_scrape(feed.select(*POSTING_COLUMNS)))
+def current_postings(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One normalized row per job_id from its latest scrape, with all columns or only those given.
+
+    With ``columns``, the others are neither read nor shuffled: scrapes of one job_id at the same time nearly always
+    agree in what is asked for. Only where they do not, whole rows decide which scrape counts.
+    """
+    if columns is None:
+        return normalize_current(latest_scrape(feed.select(*POSTING_COLUMNS)))
+    needed = dict.fromkeys(["job_id", "scraped_at", *("compensation" if c == "pay" else c for c in columns)])
+    by_time = Window.partitionBy("job_id").orderBy(F.col("scraped_at").desc())
+    latest = feed.select(*needed).withColumn("_rank", F.rank().over(by_time)).where(F.col("_rank") == 1)
+    state = F.struct(*columns)
+    # The same partitioning serves the window and the groups.
+    seen = normalize_current(latest, list(dict.fromkeys(["job_id", *columns]))).groupBy("job_id").agg(
+        F.min(state).alias("least"), F.max(state).alias("most"))
+    agree = F.col("least").eqNullSafe(F.col("most"))
+    agreed, open_ids = seen.where(agree).select("least.*"), seen.where(~agree).select("job_id")
+    n_open = bounded_count(open_ids, VOCABULARY_LIMIT)
+    if not n_open:
+        return agreed
+    ids = F.broadcast(open_ids) if n_open <= VOCABULARY_LIMIT else open_ids
+    decided = latest_scrape(feed.select(*POSTING_COLUMNS).join(ids, "job_id", "left_semi"))
+    return agreed.unionByName(normalize_current(decided, columns))
 
 
 def posting_history(feed: DataFrame) -> DataFrame:

@@ -1,17 +1,12 @@
 """Matching postings to roles by title text.
 
 A role is a search text; a posting belongs to a role when its normalized title,
-lower-cased, contains the lower-cased role literally. Two exact strategies:
-
-* few roles (counted, at most ``SMALL_ROLE_SET``): broadcast the roles and test
-  ``contains`` against each row's title key in the same pass that reads the
-  rows (a broadcast nested-loop join with the role list as the small side);
-* many roles (for example every title taken as a role): match the distinct
-  title keys by n-gram blocking, then equi-join the (title, role) pairs back.
-  A title containing a role contains each of the role's n-grams (n = 3, or
-  the role's length when shorter), so each role is probed only under its
-  rarest n-gram and candidates are verified with ``contains``. No cross
-  product.
+lower-cased, contains the lower-cased role literally. Roles meet the distinct
+titles, which are far fewer than postings, and the (title, role) pairs are
+joined back. A title containing a role contains each of the role's n-grams
+(n = 3, or the role's length when shorter), so each role is probed only under
+its rarest n-gram and candidates are verified with ``contains``. There is no
+cross product, for one role or for every title taken as a role.
 """
 
 from __future__ import annotations
@@ -20,9 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillscope.functions.text import strip
-from skillscope.sources.tables import bounded_count
 
-SMALL_ROLE_SET = 5_000
 GRAM = 3
 
 
@@ -40,7 +33,7 @@ def _grams(col: str, n: int) -> F.Column:
         f"i -> substring({col}, i, {n})), g -> length(g) = {n})")
 
 
-def _match_blocked(title_keys: DataFrame, role_keys: DataFrame) -> DataFrame:
+def _match_titles(title_keys: DataFrame, role_keys: DataFrame) -> DataFrame:
     title_grams = title_keys.select(
         "title_key",
         F.explode(F.array_distinct(F.concat(*[_grams("title_key", n) for n in range(1, GRAM + 1)])))
@@ -61,32 +54,20 @@ def _match_blocked(title_keys: DataFrame, role_keys: DataFrame) -> DataFrame:
             .select("title_key", "role_key"))
 
 
-def join_roles(df: DataFrame, roles: DataFrame, key_col: str = "title_key",
-               small_role_set: int = SMALL_ROLE_SET) -> DataFrame:
-    """Pair each row of ``df`` with every role its lower-case ``key_col`` contains.
-
-    Few roles are broadcast and tested against each row directly, in the same
-    pass that reads ``df``. Many roles are matched on the distinct keys of
-    ``df`` with n-gram blocking and the pairs equi-joined back.
-    """
-    n_roles = bounded_count(roles, small_role_set)
-    if n_roles <= small_role_set:
-        return (df.join(F.broadcast(roles.select("role", "role_key")),
-                        F.col(key_col).contains(F.col("role_key")))
-                .select(*df.columns, "role"))
+def join_roles(df: DataFrame, roles: DataFrame, key_col: str = "title_key") -> DataFrame:
+    """Pair each row of ``df`` with every role its lower-case ``key_col`` contains."""
     keys = df.select(F.col(key_col).alias("title_key")).distinct()
-    pairs = _match_blocked(keys, roles.select("role_key").distinct())
+    pairs = _match_titles(keys, roles.select("role_key").distinct())
     mapping = pairs.join(roles.select("role", "role_key"), "role_key").select(
         F.col("title_key").alias(key_col), "role")
     return df.join(mapping, key_col).select(*df.columns, "role")
 
 
-def role_postings(current: DataFrame, roles: DataFrame, columns: list[str] | None = None,
-                  small_role_set: int = SMALL_ROLE_SET) -> DataFrame:
+def role_postings(current: DataFrame, roles: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per role and matching current posting, with the requested posting columns."""
     cols = columns or current.columns
     keyed = current.select(*cols, F.lower("title").alias("title_key"))
-    return join_roles(keyed, roles, "title_key", small_role_set).select("role", *cols)
+    return join_roles(keyed, roles).select("role", *cols)
 
 
 def match_roles(current: DataFrame, target_roles: DataFrame) -> DataFrame:

@@ -18,6 +18,13 @@ def gap_inputs(spark: SparkSession, data_dir: str) -> gap.GapInputs:
                          t.skill_aliases)
 
 
+def report_inputs(spark: SparkSession, data_dir: str) -> gap.GapInputs:
+    """The same, with the titles read by themselves to see which roles have postings."""
+    inputs = gap_inputs(spark, data_dir)
+    inputs.titles = current_postings(Tables(spark, data_dir).job_postings, ["title"])
+    return inputs
+
+
 def parse_candidate_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     return skills.parse_candidate_skills(Tables(spark, data_dir).candidates)
 
@@ -52,7 +59,7 @@ def recommendation_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coaching_briefings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gap.coaching_briefings(gap_inputs(spark, data_dir))
+    return gap.coaching_briefings(report_inputs(spark, data_dir))
 
 
 def candidate_role_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +94,7 @@ def skill_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap view for every candidate; detail tables go to a new work folder."""
-    return reports.candidate_report(gap_inputs(spark, data_dir), work_path(spark, "gap-report"))
+    return reports.candidate_report(report_inputs(spark, data_dir), work_path(spark, "gap-report"))
 
 
 def next_skill_to_learn(spark: SparkSession, data_dir: str) -> DataFrame:

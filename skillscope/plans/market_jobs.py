@@ -16,9 +16,10 @@ from skillscope.session import work_path
 from skillscope.sources.tables import Tables
 
 
-def _inputs(spark: SparkSession, data_dir: str):
+def _inputs(spark: SparkSession, data_dir: str, *columns: str):
+    """The tables, and the current postings with all columns or only those named."""
     t = Tables(spark, data_dir)
-    current = postings.current_postings(t.job_postings)
+    current = postings.current_postings(t.job_postings, list(columns) or None)
     return t, current
 
 
@@ -45,7 +46,7 @@ def tag_skills_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    t, current = _inputs(spark, data_dir)
+    t, current = _inputs(spark, data_dir, "job_id", "title")
     return roles.match_roles(current, t.target_roles)
 
 
@@ -54,32 +55,32 @@ def filter_by_title(spark: SparkSession, data_dir: str, search: str = "Data Anal
 
 
 def role_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    t, current = _inputs(spark, data_dir)
+    t, current = _inputs(spark, data_dir, "job_id", "title", "pay", "work_type", "level", "job_location")
     return market.role_summary(current, _target_roles(t))
 
 
 def salary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    t, current = _inputs(spark, data_dir)
+    t, current = _inputs(spark, data_dir, "job_id", "title", "pay")
     return market.salary_stats(current, _target_roles(t))
 
 
 def work_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    t, current = _inputs(spark, data_dir)
+    t, current = _inputs(spark, data_dir, "job_id", "title", "work_type")
     return market.work_type_distribution(current, _target_roles(t))
 
 
 def level_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    t, current = _inputs(spark, data_dir)
+    t, current = _inputs(spark, data_dir, "job_id", "title", "level")
     return market.level_distribution(current, _target_roles(t))
 
 
 def top_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    t, current = _inputs(spark, data_dir)
+    t, current = _inputs(spark, data_dir, "job_id", "title", "job_domain")
     return market.top_domains(current, _target_roles(t))
 
 
 def top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    t, current = _inputs(spark, data_dir)
+    t, current = _inputs(spark, data_dir, "job_id", "title", "company_id")
     return market.top_companies(current, _target_roles(t))
 
 
@@ -95,17 +96,17 @@ def classify_skill_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    t, current = _inputs(spark, data_dir)
+    t, current = _inputs(spark, data_dir, "job_id", "title", "work_type", "level", "job_location", "pay", "pay_period")
     return market.sample_postings(current, _target_roles(t))
 
 
 def pay_by_role_and_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    t, current = _inputs(spark, data_dir)
+    t, current = _inputs(spark, data_dir, "job_id", "title", "level", "pay")
     return market.pay_by_role_and_level(current, _target_roles(t))
 
 
 def pay_percentiles_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
-    t, current = _inputs(spark, data_dir)
+    t, current = _inputs(spark, data_dir, "job_id", "title", "pay")
     return market.pay_percentiles_by_role(current, _target_roles(t))
 
 
@@ -115,12 +116,12 @@ def remote_and_engagement_by_role(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def approx_distinct_companies_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
-    t, current = _inputs(spark, data_dir)
+    t, current = _inputs(spark, data_dir, "job_id", "title", "company_id")
     return market.distinct_company_estimate(current, _target_roles(t))
 
 
 def approx_pay_quantiles_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
-    t, current = _inputs(spark, data_dir)
+    t, current = _inputs(spark, data_dir, "job_id", "title", "pay")
     return market.approx_pay_quantiles(current, _target_roles(t))
 
 
@@ -128,7 +129,7 @@ def role_demand_all_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Required skills for every distinct non-blank title taken as a role."""
     t, current = _inputs(spark, data_dir)
     title_roles = roles.clean_roles(current.select("title").where(F.col("title") != ""), "title")
-    return market.skill_demand(current, title_roles, t.skill_catalog, small_role_set=0)
+    return market.skill_demand(current, title_roles, t.skill_catalog)
 
 
 def market_report_by_role(spark: SparkSession, data_dir: str) -> DataFrame:

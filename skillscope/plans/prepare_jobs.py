@@ -9,6 +9,7 @@ from skillscope.operators.postings import current_postings
 from skillscope.session import work_path
 from skillscope.sources.csv_files import read_csv_folder, write_csv_folder
 from skillscope.sources.tables import Tables
+from skillscope.sources.versions import next_version, version_path
 
 PREPARED_DDL = (
     "job_id bigint, title string, description string, pay_period string, work_type string, "
@@ -29,30 +30,33 @@ def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_prepared(feed: DataFrame, rules: prepare.TextRules, out_dir: str) -> DataFrame:
-    """Write the cleaned table and its row counts; return it.
+    """Write the cleaned table and its row counts, in place of earlier ones; return it.
 
-    The output folder must be new. ``out_dir/postings`` holds the cleaned rows and ``out_dir/counts`` one row
-    with the raw, repeated and kept row counts.
+    ``out_dir/postings`` holds the cleaned rows and ``out_dir/counts`` one row with the raw, repeated and kept row
+    counts, each in its newest version folder (see ``sources.versions``). A failed write leaves the earlier ones in force.
     """
     spark = feed.sparkSession
-    table = f"{out_dir.rstrip('/')}/postings"
+    out_dir = out_dir.rstrip("/")
+    version = next_version(spark, f"{out_dir}/postings")
+    table = version_path(f"{out_dir}/postings", version)
     prepare.prepare_postings(feed, rules).write.parquet(table)
     written = spark.read.parquet(table)
     raw_rows, kept_rows = feed.count(), written.count()
     counts = spark.createDataFrame([(raw_rows, raw_rows - kept_rows, kept_rows)],
                                    "raw_rows bigint, repeated_rows bigint, kept_rows bigint")
-    counts.write.parquet(f"{out_dir.rstrip('/')}/counts")
+    counts.write.parquet(version_path(f"{out_dir}/counts", version))
     return written
 
 
-def prepare_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the cleaned postings to ``out_dir`` (a new work folder by default), replacing earlier ones."""
     t = Tables(spark, data_dir)
-    return write_prepared(t.job_postings, text_rules(t), work_path(spark, "prepared"))
+    return write_prepared(t.job_postings, text_rules(t), out_dir or work_path(spark, "prepared"))
 
 
-def export_postings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the cleaned postings as headed CSV and return the folder read back."""
-    out = work_path(spark, "postings-csv")
+def export_postings_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the cleaned postings as headed CSV, replacing an earlier export, and return them read back."""
+    out = out_dir or work_path(spark, "postings-csv")
     write_csv_folder(prepared(spark, data_dir), out)
     return read_csv_folder(spark, out, PREPARED_DDL, missing_tokens=[])
 
@@ -97,8 +101,8 @@ def duplicate_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return profiling.dataset_overview(current_postings(t.job_postings), t.skill_catalog)
+    return profiling.dataset_overview(current_postings(t.job_postings, ["job_id", "title"]), t.skill_catalog)
 
 
 def distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.distinct_titles(current_postings(Tables(spark, data_dir).job_postings))
+    return profiling.distinct_titles(current_postings(Tables(spark, data_dir).job_postings, ["job_id", "title"]))

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from skillscope.functions.money import pay_lenient
 from skillscope.sources.tables import POSTINGS_DDL
+from skillscope.sources.versions import newest, next_version, version_path
 
 # Field texts read as missing values (besides the empty field).
 MISSING_TOKENS = [
@@ -87,8 +88,9 @@ def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType | str =
     declared are ignored, and those missing are null. All files of a folder must share one header.
 
     ``missing_tokens`` defaults to ``MISSING_TOKENS``; pass [] to null only
-    empty fields (a read-back of our own export).
+    empty fields (a read-back of our own export). Of a folder with versions, the newest is read.
     """
+    path = newest(spark, path) or path
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
     reader = spark.read.options(**CSV_READ_OPTIONS)
@@ -117,8 +119,14 @@ def merge_exports(spark: SparkSession, folders: dict[str, str], numeric_pay: set
     return reduce(DataFrame.unionByName, [export(source, path) for source, path in folders.items()])
 
 
-def write_csv_folder(df: DataFrame, path: str) -> None:
-    """Write a new headed CSV folder; arrays become JSON text."""
+def write_csv_folder(df: DataFrame, path: str) -> str:
+    """Write headed CSV files that replace what ``path`` held; arrays become JSON text.
+
+    The files go to a new version subfolder, which is returned. ``read_csv_folder`` reads the newest
+    complete one, so a failed export leaves the earlier one in force.
+    """
+    spark = df.sparkSession
+    target = version_path(path, next_version(spark, path))
     exprs = []
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
@@ -126,4 +134,5 @@ def write_csv_folder(df: DataFrame, path: str) -> None:
             exprs.append(F.to_json(c).alias(f.name))
         else:
             exprs.append(c)
-    df.select(*exprs).write.options(**CSV_WRITE_OPTIONS).csv(path)
+    df.select(*exprs).write.options(**CSV_WRITE_OPTIONS).csv(target)
+    return target

@@ -18,32 +18,14 @@ merged again, which changes nothing.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skillscope.operators.postings import TIE_BREAK, normalize_current
 from skillscope.sources.tables import POSTING_COLUMNS, POSTINGS_DDL, schema_of
+from skillscope.sources.versions import next_version, version_path, versions
 
 STORE_SCHEMA = schema_of(POSTINGS_DDL + ", first_scraped_at timestamp_ntz")
-VERSION = re.compile(r"^v(\d{12})$")
-
-
-def _versions(spark: SparkSession, path: str, committed: bool = True) -> list[int]:
-    """Version numbers under ``path`` (through the Hadoop file system), by default only committed ones."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return []
-    found = []
-    for status in fs.listStatus(p):
-        m = VERSION.match(status.getPath().getName())
-        if m and (not committed or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
-            found.append(int(m.group(1)))
-    return sorted(found)
 
 
 def latest_rows(rows: DataFrame) -> DataFrame:
@@ -64,7 +46,7 @@ class CurrentStore:
         self.path = path.rstrip("/")
 
     def version(self) -> int | None:
-        v = _versions(self.spark, self.path)
+        v = versions(self.spark, self.path)
         return v[-1] if v else None
 
     def raw(self) -> DataFrame:
@@ -72,7 +54,7 @@ class CurrentStore:
         v = self.version()
         if v is None:
             return self.spark.createDataFrame([], STORE_SCHEMA)
-        return self.spark.read.schema(STORE_SCHEMA).parquet(f"{self.path}/v{v:012d}")
+        return self.spark.read.schema(STORE_SCHEMA).parquet(version_path(self.path, v))
 
     def current(self) -> DataFrame:
         """The stored table in the current-postings schema."""
@@ -86,6 +68,6 @@ class CurrentStore:
         """
         incoming = batch.select(*POSTING_COLUMNS, F.col("scraped_at").alias("first_scraped_at"))
         merged = latest_rows(self.raw().unionByName(incoming))
-        target = max(_versions(self.spark, self.path, committed=False), default=0) + 1
-        merged.write.parquet(f"{self.path}/v{target:012d}")
+        target = next_version(self.spark, self.path)
+        merged.write.parquet(version_path(self.path, target))
         return target

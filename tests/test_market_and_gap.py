@@ -1,10 +1,12 @@
 """The Spark jobs against the row-by-row versions in ``brute`` on real tables."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 import brute
-from skillscope.operators import gap, market, roles, skills
+from skillscope.operators import gap, market, postings, roles, skills
 from skillscope.operators.postings import current_postings
 from skillscope.sources.tables import Tables
 
@@ -50,17 +52,30 @@ def test_tags_and_role_demand(case):
     assert len(got) > 0
 
 
-def test_blocked_matching_equals_broadcast(case):
+def test_roles_match_the_titles_that_contain_them(case):
     d, t, cur = case
-    title_roles = roles.clean_roles(cur.select("title").where(F.col("title") != ""), "title")
-    small = market.skill_demand(cur, title_roles, t.skill_catalog)
-    blocked = market.skill_demand(cur, title_roles, t.skill_catalog, small_role_set=0)
-    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, blocked.collect()))
-    target = roles.clean_roles(t.target_roles)
-    a = roles.join_roles(cur.select("job_id", F.lower("title").alias("title_key")), target)
-    b = roles.join_roles(cur.select("job_id", F.lower("title").alias("title_key")), target,
-                         small_role_set=0)
-    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    titles = cur.select("job_id", F.lower("title").alias("title_key"))
+    every_title = roles.clean_roles(cur.select("title").where(F.col("title") != ""), "title")
+    few = [(r, r.lower()) for r in ("an", "C", "Data Analyst", "no such title", "É")]
+    for table in (every_title, titles.sparkSession.createDataFrame(few, "role string, role_key string")):
+        keys, wanted = titles.collect(), table.collect()
+        want = sorted((r["job_id"], role) for r in keys for role, key in wanted if key in r["title_key"])
+        assert sorted((r["job_id"], r["role"]) for r in roles.join_roles(titles, table).collect()) == want
+
+
+def test_current_postings_with_few_columns_equal_whole_ones(case):
+    d, t, cur = case
+    for columns in (["job_id", "title", "pay"], ["level", "work_type", "company_id"]):
+        few = postings.current_postings(t.job_postings, columns)
+        scans = re.findall(r"ReadSchema: (.*)", few._jdf.queryExecution().executedPlan().toString())
+        # Whole rows are read only where scrapes disagree.
+        assert "description" not in scans[0] and sum("description" in s for s in scans) == (len(scans) > 1)
+        assert sorted(map(repr, few.collect())) == sorted(map(repr, cur.select(*columns).collect()))
+    # Made-up scrapes at one time that differ: the whole row decides.
+    rows = t.job_postings.limit(1)
+    torn = rows.withColumns({"description": F.lit("b"), "level": F.lit("Director")}).unionByName(
+        rows.withColumns({"description": F.lit("a"), "level": F.lit("Executive")}))
+    assert postings.current_postings(torn, ["level"]).collect() == [("Executive",)]
 
 
 def test_match_roles_equals_filter_by_title(case):
