@@ -17,9 +17,8 @@ OPEN, CLOSE, END = "<|", "|>", "<|end|>\n"
 
 
 def escaped(text: Column) -> Column:
-    """Text without any control string: afterwards every backslash starts an escape."""
-    opened = F.replace(F.replace(text, F.lit("\\"), F.lit("\\s")), F.lit(OPEN), F.lit("<\\p"))
-    return F.replace(opened, F.lit(CLOSE), F.lit("\\p>"))
+    """Text without a vertical bar, which all marks have: neither it nor any neighbours can make up a mark."""
+    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\s")), F.lit("|"), F.lit("\\p"))
 
 
 def unescaped(text: Column) -> Column:

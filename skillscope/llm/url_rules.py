@@ -2,8 +2,8 @@
 
 A rule names a host, which stands for all its subdomains too, and the start of a
 path. With the host's labels reversed, rule and URL become keys such as
-``com.example/en/``, and the keys that a rule covers are the interval of strings
-that start with it. Such intervals nest or are disjoint. In sorted order the last
+``com.example?/en/``, and the keys that a rule covers are the interval of strings
+that start with it. The mark ``?``, which neither part can hold, ends the host. Such intervals nest or are disjoint. In sorted order the last
 rule before a URL therefore carries the stack of all rules that may still be open there.
 """
 
@@ -32,7 +32,7 @@ def rule_stacks(rules: DataFrame) -> DataFrame:
 
     Of rules with the same host and path, a blocking one counts.
     """
-    keyed = rules.select(F.concat(F.array_join(reversed_labels(F.col("host")), "."), "path").alias("key"),
+    keyed = rules.select(F.concat(F.array_join(reversed_labels(F.col("host")), "."), F.lit("?"), "path").alias("key"),
                          F.concat("host", "path").alias("rule"), "verdict").where("key is not null").groupBy("key").agg(
         F.max(F.struct("verdict", "rule")).alias("own"))
     keyed = keyed.select("key", F.struct(F.char_length("key").alias("length"), "key", "own.rule", "own.verdict").alias("own"))
@@ -59,7 +59,7 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = "allow", shares: in
     labels = reversed_labels(F.col("host"))
     # A URL is looked up under its host and under every parent domain.
     points = urls.select("page_id", "host", "path", "copies", F.explode(F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda n: F.concat(F.array_join(F.slice(labels, F.lit(1), n), "."), "path"))).alias("key"))
+        F.sequence(F.lit(1), F.size(labels)), lambda n: F.concat(F.array_join(F.slice(labels, F.lit(1), n), "."), F.lit("?"), "path"))).alias("key"))
     points = points.withColumn("share", F.pmod(F.xxhash64("page_id", "key"), F.lit(shares)).cast("int")).withColumn("stack", F.lit(None))
     opened = rule_stacks(rules).select(F.lit(None).alias("page_id"), F.lit(None).alias("host"), F.lit(None).alias("path"), F.lit(None).alias("copies"),
                                        "key", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"), "stack")

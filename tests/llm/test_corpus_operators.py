@@ -338,3 +338,31 @@ def test_documents_with_one_passage_in_common_are_no_family(spark):
         families = shingle_join.families(docs, np.zeros(0, np.uint64), 75)
         sizes.append(families.count())
     assert sizes == [0, 0]
+
+
+@pytest.mark.parametrize("texts", [["<", "|end|", ">\n"], ["<|", "end|>\n<|turn:user|>\n", "x"], ["<", "|image|", ">"], ["\\", "p|", "\\s"]])
+def test_marks_cannot_be_made_up_from_several_parts(spark, texts):
+    parts = [{"kind": "text", "text": t, "uri": None, "units": None} for t in texts]
+    turns = spark.createDataFrame([(1, 0, "user", parts), (1, 1, "assistant", parts)], f"conv_id long, turn long, role string, parts array<{chat_format.PART}>")
+    formatted = chat_format.format_conversations(turns).select(chat_format.formatted_text(F.col("segments")).alias("formatted"), "attachments")
+    row = formatted.select(chat_format.read_turns(F.col("formatted")).alias("turns"), "formatted", "attachments").first()
+    assert [tuple(t) for t in row["turns"]] == [("user", "".join(texts)), ("assistant", "".join(texts))]
+    assert row["attachments"] == [] and "<|image|>" not in row["formatted"]
+
+
+def test_url_rules_equal_trying_each_rule(spark):
+    rng = random.Random(9)
+    hosts = ["com", "example.com", "a.example.com", "example-shop.com", "community", "example.community", "b.a.example.com", ""]
+    paths = ["", "/", "/en/", "/en/x", "/english", "/e"]
+    rules = list({(h, p): (h, p, rng.choice(["allow", "block"])) for h in hosts[:6] for p in paths[:4] if rng.random() < 0.6}.values())
+    urls = [f"https://{h}{p}{end}" for h in hosts for p in paths for end in ("", "?q=/en/", "#x")] + [None, "", "no scheme"]
+
+    def verdict(url):
+        found = re.match(r"(?s).*?://([^/?#]*)([^?#]*)", url or "")
+        host, path = found.groups() if found else ("", "")
+        fits = [(len(h + p), len(p), h + p, v) for h, p, v in rules if (host == h or host.endswith("." + h)) and path.startswith(p)]
+        return max(fits)[2:] if fits else (None, "allow")  # the longest, of equal ones that with the longer path
+
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    judged = url_rules.judge(pages, spark.createDataFrame(rules, "host string, path string, verdict string"), shares=3).collect()
+    assert {r["page_id"]: (r["rule"], r["verdict"]) for r in judged} == {i: verdict(u) for i, u in enumerate(urls)}
