@@ -106,7 +106,7 @@ def pay_by_role_and_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pay_percentiles_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
-    t, current = _inputs(spark, data_dir, "job_id", "title", "pay")
+    t, current = _inputs(spark, data_dir, "job_id", "title", "pay", "pay_period")
     return market.pay_percentiles_by_role(current, _target_roles(t))
 
 
