@@ -94,11 +94,15 @@ def role_summary(current: DataFrame, roles: DataFrame) -> DataFrame:
 
 def salary_stats(current: DataFrame, roles: DataFrame) -> DataFrame:
     """Per role: count, mean, max and min of parseable pay; nulls when none."""
-    rp = role_postings(current.where(F.col("pay").isNotNull()), roles, ["job_id", "pay"])
-    stats = rp.groupBy("role").agg(F.count(F.lit(1)).alias("n_with_pay"),
-                                   F.avg("pay").alias("average_pay"),
-                                   F.max("pay").alias("highest_pay"),
-                                   F.min("pay").alias("lowest_pay"))
+    return pay_stats(role_postings(current.where(F.col("pay").isNotNull()), roles, ["job_id", "pay"]), roles)
+
+
+def pay_stats(role_pay: DataFrame, roles: DataFrame) -> DataFrame:
+    """The same from rows of role and pay."""
+    stats = role_pay.groupBy("role").agg(F.count(F.lit(1)).alias("n_with_pay"),
+                                         F.avg("pay").alias("average_pay"),
+                                         F.max("pay").alias("highest_pay"),
+                                         F.min("pay").alias("lowest_pay"))
     return (_role_frame(roles).join(stats, "role", "left")
             .select("role", F.coalesce("n_with_pay", F.lit(0)).cast("long").alias("n_with_pay"),
                     "average_pay", "highest_pay", "lowest_pay"))

@@ -8,7 +8,7 @@ text normalized and pay parsed to a number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillscope.functions.money import pay_lenient, pay_strict
@@ -101,14 +101,18 @@ def posting_history(feed: DataFrame) -> DataFrame:
         "job_id", "version", F.col("scraped_at").alias("valid_from"), F.lead("scraped_at").over(in_time).alias("valid_to"), *kept, "n_scrapes")
 
 
+def bad_pay() -> Column:
+    """True for raw rows that state pay which cannot be read."""
+    comp = strip("compensation")
+    return comp.isNotNull() & (comp != "") & pay_strict("compensation").isNull()
+
+
 def with_reasons(feed: DataFrame) -> DataFrame:
     """The feed with ``reasons``: why the market and gap jobs cannot use a row fully; empty for clean rows."""
-    comp = strip("compensation")
-    bad_pay = comp.isNotNull() & (comp != "") & pay_strict("compensation").isNull()
     no_desc = is_blank("description")
     no_title = is_blank("title") | is_placeholder("title")
     reasons = F.array_compact(F.array(
-        F.when(bad_pay, F.lit("bad_pay")),
+        F.when(bad_pay(), F.lit("bad_pay")),
         F.when(no_desc, F.lit("no_description")),
         F.when(no_title, F.lit("no_title")),
     ))

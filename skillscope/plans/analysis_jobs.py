@@ -4,8 +4,9 @@ each a function of (spark, data_dir)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skillscope.operators import analysis, duplicates, gap, graph, learning
+from skillscope.operators import analysis, bundles, duplicates, gap, graph, learning, new_terms, pay_premium, search
 from skillscope.operators.postings import current_postings
 from skillscope.operators.roles import clean_roles
 from skillscope.sources.tables import Tables
@@ -92,3 +93,24 @@ def skill_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def role_openings(spark: SparkSession, data_dir: str) -> DataFrame:
     t, cur = _current(spark, data_dir)
     return duplicates.role_openings(cur, clean_roles(t.target_roles))
+
+
+def search_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings for each role text that candidates typed."""
+    t, cur = _current(spark, data_dir)
+    return search.search_postings(cur, t.candidates.select(F.col("role").alias("search")))
+
+
+def new_skill_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, cur = _current(spark, data_dir)
+    return new_terms.new_skill_terms(cur, t.skill_catalog, t.skill_aliases)
+
+
+def skill_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, cur = _current(spark, data_dir)
+    return bundles.skill_bundles(cur, t.skill_catalog)
+
+
+def skill_pay_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, cur = _current(spark, data_dir)
+    return pay_premium.skill_pay_premium(cur, t.skill_catalog)

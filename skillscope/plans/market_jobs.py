@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillscope.operators import market, postings, roles, skills
+from skillscope.operators import audit, market, postings, roles, skills
 from skillscope.operators.gap import with_area
 from skillscope.plans import reports
 from skillscope.session import work_path
@@ -156,3 +156,13 @@ def posting_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def role_pay_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     t, current = _inputs(spark, data_dir)
     return market.role_pay_by_period(current, _target_roles(t))
+
+
+def daily_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.daily_feed_audit(Tables(spark, data_dir).job_postings)
+
+
+def suspect_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suspect pay per role; pay figures without it go to a new work folder."""
+    t, current = _inputs(spark, data_dir, "job_id", "title", "pay", "pay_period")
+    return audit.suspect_pay(current, _target_roles(t), work_path(spark, "usual-salary-stats"))

@@ -43,3 +43,9 @@ def newest(spark: SparkSession, path: str) -> str | None:
 def next_version(spark: SparkSession, path: str) -> int:
     """A number after all others, those of failed writes included."""
     return max(versions(spark, path, committed=False), default=0) + 1
+
+
+def commit(spark: SparkSession, folder: str) -> None:
+    """Mark a version complete that holds several tables."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p).close()
