@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from skillscope.functions.ranking import global_row_number, top_k
 from skillscope.functions.text import strip
-from skillscope.functions.vocab import bounded_broadcast, collect_vocabulary, first_rows, literal_map, lookup
+from skillscope.functions.vocab import bounded_broadcast, catalog_skills, collect_vocabulary, first_rows, literal_map, lookup
+from skillscope.operators.coverage import best_covered
 from skillscope.operators.market import demand_from_counts, role_summary, skill_demand
 from skillscope.operators.roles import clean_roles, join_roles
 from skillscope.operators.skills import canonical_lookup, candidate_skill_keys, catalog_keys, \
@@ -434,47 +435,28 @@ def posting_matches(inputs: GapInputs, top_n: int = 10) -> DataFrame:
 
     Postings with the same role key and the same set of named skills are
     interchangeable except for job_id, so each such group is cut to its
-    ``top_n`` smallest job_ids before candidates are paired with it. In the same way,
+    ``top_n`` smallest job_ids before candidates meet it. In the same way,
     candidates of one role who hold the same catalog skills are solved once, as the
     first of them.
     """
+    number = literal_map([(skill, i) for i, (skill, _) in enumerate(catalog_skills(inputs.catalog))])
     tagged = tag_postings(inputs.current.select("job_id", "title", "description"),
                           inputs.catalog, keep=["job_id", "title"])
-    tagged = tagged.withColumn("title_key", F.lower("title"))
-    roles = inputs.role_keys()
-    by_role = join_roles(tagged.select("job_id", "title_key", "skills"), roles, "title_key") \
-        .withColumnRenamed("role", "role_key")
-    # Postings naming no skill form groups that no candidate overlaps; they
-    # are not filtered here, because that filter would be pushed below the
-    # tagging projection with the matcher inlined.
-    groups = (top_k(by_role, ["role_key", "skills"], [F.col("job_id").asc()], top_n, "_jr")
-              .groupBy("role_key", "skills").agg(F.collect_list("job_id").alias("job_ids"))
-              .checkpoint())
-    group_keys = (groups.select("role_key", "skills", F.explode("skills").alias("skill"))
-                  .join(inputs.required_keys(), "skill"))
-    known = inputs.held().join(inputs.required_keys().select("key"), "key", "left_semi").groupBy("candidate_id").agg(
-        F.array_sort(F.collect_list("key")).alias("held"))
-    people = written(inputs.people().where(F.col("role_key").isNotNull()).select("candidate_id", "role_key").join(known, "candidate_id"), "skill-holders")
-    firsts = written(people.groupBy("role_key", "held").agg(F.min("candidate_id").alias("first")), "first-holders")
-    held = firsts.select(F.col("first").alias("candidate_id"), "role_key", F.explode("held").alias("key"))
-    # A held key matches at most one named skill row of a group, so a plain
-    # count is the number of named skills the candidate holds.
-    overlap = (held.join(group_keys, ["role_key", "key"])
-               .groupBy("candidate_id", "role_key", "skills")
-               .agg(F.count(F.lit(1)).alias("overlap")))
-    # Only a candidate's first top_n groups by (overlap desc, smallest job_id)
-    # can hold its top_n postings: each earlier group contributes at least one
-    # posting that ranks before any posting of a later group.
-    scored = (overlap.join(groups, ["role_key", "skills"])
-              .withColumn("_first_job", F.array_min("job_ids")))
-    best_groups = top_k(scored, ["candidate_id"],
-                        [F.col("overlap").desc(), F.col("_first_job").asc()], top_n, "_gr")
-    pairs = best_groups.select("candidate_id", "overlap", F.size("skills").alias("n_named"),
-                               F.explode("job_ids").alias("job_id"))
-    ranked = top_k(pairs, ["candidate_id"], [F.col("overlap").desc(), F.col("job_id").asc()], top_n).withColumnRenamed("candidate_id", "first")
-    return people.join(firsts, ["role_key", "held"]).select("candidate_id", "first").join(ranked, "first").select("candidate_id", "rank", "job_id", F.col("overlap").cast("int").alias("overlap"),
-                         F.col("n_named").cast("int").alias("n_named"),
-                         (F.col("overlap") / F.col("n_named")).alias("coverage"))
+    named = tagged.select("job_id", F.lower("title").alias("title_key"), F.transform("skills", lambda s: lookup(number, s)).alias("named"))
+    # Written before use, because a filter on the skills would repeat the tagging, and titles are read apart.
+    named = written(named, "named-skills").where(F.size("named") > 0)
+    by_role = join_roles(named, inputs.role_keys()).withColumnRenamed("role", "role_key")
+    postings = written(top_k(by_role, ["role_key", "named"], [F.col("job_id").asc()], top_n).select("role_key", "job_id", "named"), "role-postings")
+
+    known = inputs.held().join(inputs.required_keys(), "key").groupBy("candidate_id").agg(
+        F.array_sort(F.collect_set(lookup(number, F.col("skill")))).alias("held"))
+    alike = Window.partitionBy("role_key", "held")
+    people = written(inputs.people().where(F.col("role_key").isNotNull()).join(known, "candidate_id").select(
+        "candidate_id", "role_key", "held", F.min("candidate_id").over(alike).alias("holder")), "skill-holders")
+    holders = people.where(F.col("candidate_id") == F.col("holder")).select("holder", "role_key", "held").distinct()
+    best = best_covered(holders, postings, top_n)
+    return people.select("candidate_id", "holder").join(best, "holder").select(
+        "candidate_id", "rank", "job_id", "overlap", "n_named", (F.col("overlap") / F.col("n_named")).alias("coverage"))
 
 
 def next_skill_to_learn(inputs: GapInputs) -> DataFrame:
