@@ -153,13 +153,27 @@ def common_shingles(docs: DataFrame, total: int) -> np.ndarray:
     return np.sort(np.array([r["shingle"] for r in counted.select("shingle").collect()], np.int64).view(np.uint64))
 
 
+def links_across(grouped: DataFrame) -> DataFrame:
+    """Links (a, b) that join all groups with similar documents, from the keys of documents (key, doc_id, demand, group).
+
+    Of the keys that two similar documents share, the rarest has ``least`` - 1 others behind it in both documents.
+    So under each key only those documents meet that have as many behind it, and there all groups are linked to
+    the lowest: no pair of groups is ever a row.
+    """
+    same, own_keys, least = Window.partitionBy("key"), Window.partitionBy("doc_id", "demand"), F.floor(F.col("demand") / 1024)
+    # Only keys under which several groups meet can link one group to another.
+    across = grouped.select("*", F.min("group").over(same).alias("lowest"), F.max("group").over(same).alias("highest"), F.count("*").over(same).alias("uses")).where("lowest <> highest")
+    ordered = across.select("key", "group", F.count("*").over(own_keys).alias("shared"), F.row_number().over(own_keys.orderBy("uses", "key")).alias("place"), least.alias("least"))
+    rarest = ordered.where("place <= shared - least + 1")
+    return rarest.select(F.min("group").over(same).alias("a"), F.col("group").alias("b")).where("a <> b").distinct()
+
+
 def families(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
     """(node, component): groups of documents that hold every similar pair, before verification.
 
     Documents that share enough keys with the first document under these keys come
-    together at once. After that, a document joins every other group that shares enough keys with it.
-    Documents that share too few keys with all others together, such as those that only have one passage in
-    common, cannot be similar to any and leave before groups meet.
+    together at once. After that, groups are linked that meet under the rarest keys of their documents.
+    A passage that many documents have in common is none of these, and brings none together.
     """
     sent = docs.sparkSession.sparkContext.broadcast(common)
 
@@ -171,17 +185,12 @@ def families(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
     same = Window.partitionBy("key")
     met = written(docs.mapInArrow(keys, "key long, doc_id long, demand long").select(
         "key", "doc_id", "demand", F.min("doc_id").over(same).alias("first"), F.max("doc_id").over(same).alias("last")).where("first <> last").drop("last"), "keys")
-    enough = F.count("*") >= F.floor(F.col("demand") / 1024)
-    near = met.where("doc_id <> first").groupBy("first", "doc_id", "demand").agg(enough.alias("enough")).where("enough").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
+    least = F.floor(F.col("demand") / 1024)
+    near = met.where("doc_id <> first").groupBy("first", "doc_id", "demand").agg((F.count("*") >= least).alias("enough")).where("enough").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
     near = written(near, "near")
     group = connected_components(near)
-    own_keys = Window.partitionBy("doc_id", "demand")
-    grouped = met.join(group, met["doc_id"] == group["node"], "left").select(
-        "key", "doc_id", "demand", F.coalesce("component", "doc_id").alias("group"), F.count("*").over(own_keys).alias("shared")).where("shared >= floor(demand / 1024)").drop("shared")
-    others = grouped.groupBy("key").agg(F.collect_set("group").alias("groups")).where(F.size("groups") > 1)
-    across = grouped.join(others, "key").select("doc_id", "demand", "group", F.explode("groups").alias("other")).where("group <> other").groupBy(
-        "doc_id", "demand", "other").agg(enough.alias("enough")).where("enough").select(F.col("other").alias("a"), F.col("doc_id").alias("b"))
-    return connected_components(near.unionByName(across))
+    grouped = met.join(group, met["doc_id"] == group["node"], "left").select("key", "doc_id", "demand", F.coalesce("component", "doc_id").alias("group"))
+    return connected_components(near.unionByName(links_across(grouped)))
 
 
 def verified_links(docs: DataFrame, family: DataFrame, percent: int, block_bytes: int) -> DataFrame:

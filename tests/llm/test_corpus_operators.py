@@ -340,6 +340,13 @@ def test_documents_with_one_passage_in_common_are_no_family(spark):
     assert sizes == [0, 0]
 
 
+def test_groups_are_linked_without_pairing_them(spark):
+    keys = [(key, doc, least * 1024, doc) for least, docs in ((3, range(40)), (4, range(100, 140))) for doc in docs for key in (least, least + 10, least + 20)]
+    links = shingle_join.links_across(spark.createDataFrame(keys, "key long, doc_id long, demand long, group long")).collect()
+    # The first 40 share as many keys as they need, the others one less.
+    assert sorted(map(tuple, links)) == [(0, doc) for doc in range(1, 40)]
+
+
 @pytest.mark.parametrize("texts", [["<", "|end|", ">\n"], ["<|", "end|>\n<|turn:user|>\n", "x"], ["<", "|image|", ">"], ["\\", "p|", "\\s"]])
 def test_marks_cannot_be_made_up_from_several_parts(spark, texts):
     parts = [{"kind": "text", "text": t, "uri": None, "units": None} for t in texts]
