@@ -35,7 +35,7 @@ class CandidatePlans:
         Whoever was in no earlier version counts as having had no required skills.
         """
         before = newest(self.spark, self.plans)
-        self.store.merge(batch)
+        self.store.merge(batch, whole=True)
         current = self.store.current()
         counts = written(title_skill_counts(current, catalog), "title-skills")
         inputs = gap.GapInputs(candidates, current, catalog, aliases, title_counts=counts)

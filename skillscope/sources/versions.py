@@ -45,7 +45,17 @@ def next_version(spark: SparkSession, path: str) -> int:
     return max(versions(spark, path, committed=False), default=0) + 1
 
 
+def mark(spark: SparkSession, folder: str, name: str) -> None:
+    """Put an empty file ``name`` into a folder."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, name)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p).close()
+
+
+def marked(spark: SparkSession, folder: str, name: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, name)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def commit(spark: SparkSession, folder: str) -> None:
     """Mark a version complete that holds several tables."""
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p).close()
+    mark(spark, folder, "_SUCCESS")

@@ -112,7 +112,7 @@ def stream_role_skill_demand(spark: SparkSession, source_dir: str, store_dir: st
     roles = clean_roles(target_roles)
 
     def apply(df: DataFrame, batch_id: int):
-        store.merge(df)
+        store.merge(df, whole=True)
         demand = market.skill_demand(store.current(), roles, catalog, top_n)
         demand.write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
 

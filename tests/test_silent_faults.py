@@ -32,6 +32,20 @@ def test_streams_add_to_an_existing_store(spark, sf001, tmp_path):
         assert len(ids) == len(set(ids)) and set(ids) == {r["job_id"] for r in postings.select("job_id").distinct().collect()}
 
 
+def test_a_merge_writes_only_its_batch(spark, sf001, tmp_path):
+    postings = Tables(spark, sf001).job_postings.limit(300).persist()
+    # Second scrapes of the same time differ in what the listings need.
+    tied = postings.limit(5).select("*").withColumn("job_domain", F.lit(None).cast("string"))
+    batches = [postings, tied, *[postings.where(f"job_id % 20 = {i}") for i in range(18)]]
+    store, whole = CurrentStore(spark, str(tmp_path / "store")), CurrentStore(spark, str(tmp_path / "whole"))
+    written = [spark.read.parquet(f"{store.path}/v{store.merge(batch):012d}").count() for batch in batches]
+    assert written[1] == 5 and max(written[2:17]) < 100
+    whole.merge(postings.unionByName(tied), whole=True)
+    for columns in (None, ["job_id", "job_domain", "first_scraped_at"]):
+        rows = sorted(map(str, store.raw(columns).collect()))
+        assert rows == sorted(map(str, whole.raw(columns).collect())) and len(rows) == postings.select("job_id").distinct().count()
+
+
 def test_an_edited_vocabulary_counts_at_once(spark, tmp_path):
     path = str(tmp_path / "catalog")
     columns = "ordinal int, skill string"
