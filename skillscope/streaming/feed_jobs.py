@@ -152,7 +152,7 @@ def stream_daily_listings(spark: SparkSession, source_dir: str, store_dir: str,
 
     def apply(df: DataFrame, batch_id: int):
         store.merge(df)
-        daily_listings(store.raw()).write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
+        daily_listings(store.raw(["listed_at", "job_domain", "first_scraped_at"])).write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
 
     writer = (read_feed(spark, source_dir, files_per_batch).writeStream.foreachBatch(apply)
               .option("checkpointLocation", checkpoint_dir))
