@@ -54,9 +54,13 @@ def skill_counts(current: DataFrame, catalog: DataFrame) -> DataFrame:
     posting's tag array, at most the catalog size), then all are counted with
     map-side combining. The result is bounded by the catalog squared.
     """
-    tagged = tag_postings(current.select("job_id", "description"), catalog, keep=["job_id"])
     # Tags come in catalog order, so a < b in the array means a has the lower ordinal.
-    rows = tagged.select(F.explode_outer(F.expr(
+    return pair_counts(tag_postings(current.select("job_id", "description"), catalog, keep=["job_id"]))
+
+
+def pair_counts(sets: DataFrame) -> DataFrame:
+    """The same from any rows with an array ``skills``, whose order is the same in all rows."""
+    rows = sets.select(F.explode_outer(F.expr(
         "concat(transform(skills, s -> named_struct('a', s, 'b', CAST(NULL AS STRING))), "
         "flatten(transform(sequence(1, greatest(size(skills) - 1, 1)), i -> "
         "transform(slice(skills, i + 1, greatest(size(skills) - i, 0)), b -> "
