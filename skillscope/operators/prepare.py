@@ -10,13 +10,16 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillscope.functions.money import pay_strict
-from skillscope.functions.text import PLACEHOLDER, col_of, for_each_text, strip
+from skillscope.functions.text import PLACEHOLDER, col_of, for_texts, strip
 from skillscope.functions.vocab import rewrite_rules, short_list, stop_word_list
-from skillscope.operators.skills import substring_tags
+from skillscope.operators.skills import term_labels
 from skillscope.sources.tables import POSTING_COLUMNS
 
 TRIMMED = ["title", "description", "pay_period", "work_type", "job_location", "level",
@@ -48,26 +51,52 @@ def rewrite_terms(text: str | Column, rules: TextRules) -> Column:
     patterns = [(term, re.compile(rf"{re.escape(term)}(?<!\w{re.escape(term)})(?!\w)"), replacement.replace("\\", r"\\"))
                 for term, replacement in rules.rewrites]
 
+    # One search for many terms finds the texts to rewrite: without any of the terms, a text stays as it is.
+    searches = ["|".join(re.escape(term) for term, _, _ in patterns[i:i + 100]) for i in range(0, len(patterns), 100)]
+
     def rewritten(lowered: str) -> str:
         for term, pattern, replacement in patterns:
             if term in lowered:
                 lowered = pattern.sub(replacement, lowered)
         return lowered
 
-    return for_each_text(F.lower(F.coalesce(col_of(text), F.lit(""))), rewritten)
+    def rewritten_texts(texts: pa.Array) -> pa.Array:
+        found = pa.array(np.zeros(len(texts), bool))
+        for search in searches:
+            found = pc.or_(found, pc.match_substring_regex(texts, search))
+        return pc.replace_with_mask(texts, found, pa.array([rewritten(t) for t in texts.filter(found).to_pylist()], texts.type))
 
+    return for_texts(F.lower(F.coalesce(col_of(text), F.lit(""))), rewritten_texts)
 
-def clean_text(rewritten: str | Column, rules: TextRules) -> Column:
-    """Keep a-z, 0-9, '.' and whitespace; drop stop words; single spaces."""
+
+def clean_and_tag(rewritten: str | Column, rules: TextRules) -> Column:
+    """A struct of the ``cleaned`` text (see ``clean_text``) and its ``skills`` (see ``substring_tags``), from one pass over its words."""
     kept = b"abcdefghijklmnopqrstuvwxyz0123456789."
     spaced = bytes(c if c in kept else 32 for c in range(256))
-    stop_words = frozenset(w.encode() for w in rules.stop_words)
+    # Spaces at the ends of a text leave an empty word there.
+    dropped = pa.array(["", *rules.stop_words], pa.string())
+    labels = term_labels(rules.short_terms)
 
-    def cleaned(text: str) -> str:
+    def cleaned_and_tagged(texts: pa.Array) -> pa.Array:
         # What is not kept becomes a space, so the words are the runs of kept characters.
-        return b" ".join([w for w in text.encode().translate(spaced).split() if w not in stop_words]).decode()
+        _, bounds, data = texts.buffers()
+        text = pa.py_buffer((data.to_pybytes() if data else b"").translate(spaced))
+        split = pc.ascii_split_whitespace(pa.Array.from_buffers(texts.type, len(texts), [None, bounds, text], offset=texts.offset))
+        words = split.flatten()
+        encoded = words.dictionary_encode()
+        stays = ~pc.is_in(encoded.dictionary, value_set=dropped).to_numpy(zero_copy_only=False)
+        stay = stays[encoded.indices.to_numpy()]
+        first = np.concatenate([[0], np.cumsum(stay)])[split.offsets.to_numpy()].astype(np.int32)
+        stay = pa.array(stay)
+        cleaned = pc.binary_join(pa.ListArray.from_arrays(pa.array(first), words.filter(stay)), " ")
+        return pa.StructArray.from_arrays([cleaned, labels(cleaned, encoded.filter(stay), first)], ["cleaned", "skills"])
 
-    return for_each_text(rewritten, cleaned)
+    return for_texts(rewritten, cleaned_and_tagged, "cleaned string, skills array<string>")
+
+
+def clean_text(rewritten: str | Column, rules: TextRules) -> Column:
+    """Keep a-z, 0-9, '.' and whitespace; drop stop words; single spaces."""
+    return clean_and_tag(rewritten, rules)["cleaned"]
 
 
 def drop_exact_repeats(feed: DataFrame) -> DataFrame:
@@ -95,10 +124,9 @@ def prepare_rows(rows: DataFrame, rules: TextRules) -> DataFrame:
         else:
             exprs.append(F.col(c))
     trimmed = rows.select(*exprs)
-    with_clean = trimmed.withColumn(
-        "cleaned_description", clean_text(rewrite_terms("description", rules), rules))
-    return with_clean.withColumn("extracted_skills",
-                                 substring_tags("cleaned_description", rules.short_terms))
+    # Both columns name the same expression, which Spark evaluates once.
+    text = clean_and_tag(rewrite_terms("description", rules), rules)
+    return trimmed.select("*", text["cleaned"].alias("cleaned_description"), text["skills"].alias("extracted_skills"))
 
 
 def distinct_descriptions(feed: DataFrame) -> DataFrame:
@@ -118,9 +146,7 @@ def clean_descriptions(feed: DataFrame, rules: TextRules) -> DataFrame:
 
 def tag_skills_substring(feed: DataFrame, rules: TextRules) -> DataFrame:
     d = distinct_descriptions(feed)
-    cleaned = d.select("description",
-                       clean_text(rewrite_terms("description", rules), rules).alias("_c"))
-    return cleaned.select("description", substring_tags("_c", rules.short_terms).alias("skills"))
+    return d.select("description", clean_and_tag(rewrite_terms("description", rules), rules)["skills"].alias("skills"))
 
 
 def corpus_skill_frequency(prepared: DataFrame, top_n: int = 15) -> DataFrame:
