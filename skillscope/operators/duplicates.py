@@ -17,6 +17,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,16 +60,26 @@ def shingle_sets(texts: DataFrame) -> DataFrame:
 
     Words are those of the lower-cased text, split on runs of Unicode whitespace.
     """
-    k = SHINGLE_WORDS
+    k, space = SHINGLE_WORDS, f"[{WHITESPACE_CLASS}]"
 
     def cut(batches):
         for batch in batches:
             # Shingles take several times the room of their text, so few texts are sent back at a time.
             for start in range(0, batch.num_rows, 200):
                 rows = batch.slice(start, 200)
-                words = [text.split() for text in rows.column(1).to_pylist()]
-                shingles = [[" ".join(s) for s in zip(*[w[i:] for i in range(k)])] for w in words]
-                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(shingles, pa.list_(pa.string()))], ["digest", "shingles"])
+                split = pc.ascii_split_whitespace(pc.replace_substring_regex(rows.column(1), space, " "))
+                words = split.flatten()
+                some = pc.not_equal(words, "")  # spaces at the ends of a text leave empty words
+                words = words.filter(some)
+                first = np.concatenate([[0], np.cumsum(some.to_numpy(zero_copy_only=False))])[split.offsets.to_numpy()]
+                n = max(len(words) - k + 1, 0)
+                shingles = pc.binary_join_element_wise(*[words.slice(i, n) for i in range(k)], " ")
+                # A shingle ends in the text it starts in.
+                sizes = np.diff(first)
+                whole = np.arange(n) + k <= np.repeat(first[1:], sizes)[:n]
+                bounds = np.concatenate([[0], np.cumsum(np.maximum(sizes - k + 1, 0))]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(bounds), shingles.filter(pa.array(whole)))
+                yield pa.RecordBatch.from_arrays([rows.column(0), lists], ["digest", "shingles"])
 
     shingles = texts.select("digest", F.lower("d").alias("d")).mapInArrow(cut, "digest string, shingles array<string>")
     return shingles.select("digest", F.array_distinct(F.transform("shingles", lambda s: F.xxhash64(s))).alias("sh"))
@@ -91,10 +102,12 @@ def minhash_band_udf(bands: int = BANDS, rows: int = ROWS_PER_BAND, seed: int =
     def keys_of(shingles) -> list:
         x = np.asarray(shingles, dtype=np.int64).astype(np.uint64)
         with np.errstate(over="ignore"):
-            h = x[None, :] * a[:, None] + b[:, None]
-            h ^= h >> np.uint64(29)
+            h = x[None, :] * a[:, None]
+            h += b[:, None]
+            shifted = h >> np.uint64(29)
+            h ^= shifted
             h *= np.uint64(0xBF58476D1CE4E5B9)
-            h ^= h >> np.uint64(32)
+            h ^= np.right_shift(h, np.uint64(32), out=shifted)
             sig = h.min(axis=1).reshape(bands, rows)
             keys = (sig * weights[None, :]).sum(axis=1) + offsets
         return keys.view(np.int64).tolist()
@@ -111,7 +124,7 @@ def similar_texts(docs: DataFrame, threshold: float) -> tuple[DataFrame, DataFra
     # Shingle sets feed the signatures, the verification and the membership
     # join; write them once.
     ensure_checkpoint_dir(docs.sparkSession)
-    texts = shingle_sets(docs.where(has_shingles(F.col("d"))).groupBy("digest").agg(F.min("d").alias("d"))).checkpoint()
+    texts = shingle_sets(docs.where(has_shingles(F.col("d"))).select("digest", "d").distinct()).checkpoint()
     banded = texts.select("digest", F.posexplode(minhash_band_udf()(F.col("sh"))).alias("band", "bucket"))
     left = banded.select(F.col("digest").alias("da"), "band", "bucket")
     right = banded.select(F.col("digest").alias("db"), "band", "bucket")

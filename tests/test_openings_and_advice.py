@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skillscope.operators import gap
+from skillscope.functions.text import WHITESPACE
 from skillscope.operators.duplicates import has_shingles, shingle_sets
 from skillscope.operators.postings import current_postings
 from skillscope.plans import analysis_jobs, gap_jobs
@@ -131,3 +132,14 @@ def test_shingles_are_runs_of_five_words(spark):
         return list(spark.range(1).select(*[F.xxhash64(F.lit(s)) for s in shingles]).first())
 
     assert found == {"0": hashed("one two three four five", "two three four five six"), "2": hashed("a b c d e"), "5": hashed("a a a a a")}
+
+
+def test_shingles_stay_inside_their_text(spark):
+    # More texts than are cut at a time, with every kind of space, and some too short for a shingle.
+    texts = [WHITESPACE[i % len(WHITESPACE)].join(f"w{i}x{n}" for n in range(i % 9)) + " " * (i % 3) for i in range(450)]
+    df = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "digest string, d string").coalesce(1)
+    found = {r["digest"]: len(r["sh"]) for r in shingle_sets(df).collect()}
+    assert found == {str(i): max(i % 9 - 4, 0) for i in range(450)}
+    one = shingle_sets(df.where("digest = '448'")).first()["sh"]  # made of seven words
+    words = texts[448].split()
+    assert one == list(spark.range(1).select(*[F.xxhash64(F.lit(" ".join(words[i:i + 5]))) for i in range(3)]).first())
